@@ -517,3 +517,22 @@ SELECT store_id, make_timestamp(w * 1000) AS window_start,
 FROM (SELECT *, time_ms - (((time_ms % 10000) + 10000) % 10000) AS w FROM income_timed)
 GROUP BY store_id, w
 """)
+
+
+def resumable_store_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Income per store totalled by a stream that can stop and resume without double counting."""
+    from ripple.streaming.jobs import run_resumable_totals
+
+    return run_resumable_totals(spark, base)
+
+
+RESUMABLE_STORE_TOTALS_SQL = _with("""
+SELECT store_id, sum(money) AS money, count(*) AS n FROM income_parsed WHERE valid GROUP BY store_id
+""")
+
+
+def stream_window_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per-store 10 s window totals from the line stream, each window emitted once when final."""
+    from ripple.streaming.jobs import run_income_window_totals
+
+    return run_income_window_totals(spark, base)

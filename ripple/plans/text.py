@@ -266,3 +266,16 @@ def word_heavy_hitters(spark: SparkSession, base: str, support: float = 0.001,
     """Frequent white-space tokens of the corpus with estimated counts, in bounded memory."""
     words = _lines(spark, base).select(F.explode(space_tokens(F.col("line"))).alias("word"))
     return heavy_hitters(words, "word", support, error)
+
+
+def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Continuously updated word counts over the line stream; the final count per word."""
+    from ripple.streaming.jobs import run_word_count_stream
+
+    return run_word_count_stream(spark, base)
+
+
+STREAM_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS n FROM (SELECT unnest({WORD_TOKENS_SQL}) AS word FROM text_lines)
+GROUP BY word
+"""

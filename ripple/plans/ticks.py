@@ -193,3 +193,17 @@ def late_side_output(spark: SparkSession, base: str) -> DataFrame:
 LATE_SIDE_OUTPUT_SQL = _with("""
 SELECT seq, name, time_ms, wm, window_start FROM tick_classed WHERE class = 'too_late'
 """)
+
+
+def stream_lateness_routing(spark: SparkSession, base: str) -> DataFrame:
+    """Ticks read as a stream and routed to their window or to the late output."""
+    from ripple.streaming.jobs import run_tick_routing
+
+    return run_tick_routing(spark, base)
+
+
+STREAM_LATENESS_ROUTING_SQL = _with("""
+SELECT seq, name, time_ms, window_start,
+       CASE WHEN class = 'too_late' THEN 'late' ELSE 'window' END AS route
+FROM tick_classed
+""")

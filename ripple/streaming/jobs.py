@@ -2,8 +2,13 @@
 
 Each job reads its table's files as a stream, so the same code runs on a
 folder that receives new files over time; its checkpoint records which
-files were consumed and the operator state. The functions here run the
-stream once over what is present and return the sink read back.
+files were consumed and the operator state. Every ``run_*`` function runs
+the stream over what is present (``availableNow``) and returns its sink read
+back. Called again with the same ``work`` folder it resumes: only new files
+are read, and nothing is counted twice.
+
+Micro-batches follow the order in which files arrive; jobs that depend on
+arrival order assume a later file holds later ``seq`` values.
 """
 
 from __future__ import annotations
@@ -11,11 +16,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripple.functions.parse import parse_income, parse_tick
+from ripple.functions.text import word_tokens
+from ripple.functions.time import ms_to_ts, window_start_ms
+from ripple.operators.ordered import Running, running
 from ripple.session import new_work_dir
-from ripple.sources.tables import stream_table
-from ripple.streaming.runner import append_files
+from ripple.sources.tables import read_table, stream_files, stream_table
+from ripple.streaming.runner import append_files, for_each_batch
+from ripple.streaming.state import (CarriedMax, read_batches, read_upsert_log,
+                                    write_batch)
+
+
+def _source(spark: SparkSession, base: str, table: str, folder: str | None) -> DataFrame:
+    """The stream of ``table``: its file in ``base``, or every file of ``folder``."""
+    if folder is None:
+        return stream_table(spark, base, table)
+    schema = read_table(spark, base, table).schema
+    return stream_files(spark, folder, schema, max_files_per_trigger=1)
+
+
+def _upsert_log_sink(root: str, keys: list[str]):
+    """A ``foreachBatch`` function writing each batch's changed rows under its batch id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, root, batch_id)
+    return write
 
 
+# --- enrichment ------------------------------------------------------------
+
 def enrich_stream(events: DataFrame, students: DataFrame) -> DataFrame:
     """Stream-static enrichment: each micro-batch joins the complete student table."""
     from ripple.plans.kv import enrich, kept_kv
@@ -23,14 +51,226 @@ def enrich_stream(events: DataFrame, students: DataFrame) -> DataFrame:
     return enrich(kept_kv(events), students)
 
 
-def run_enrich_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+def run_enrich_stream(spark: SparkSession, base: str, work: str | None = None,
+                      folder: str | None = None) -> DataFrame:
     """Enrich the ``kv_lines`` stream with students and return the sink's content."""
     from ripple.plans.kv import students_dim
 
     work = work or new_work_dir(spark, "kv_student_enrich")
-    stream = stream_table(spark, base, "kv_lines")
-    out = enrich_stream(stream, students_dim(spark, base))
+    out = enrich_stream(_source(spark, base, "kv_lines", folder), students_dim(spark, base))
     append_files(out, f"{work}/out", f"{work}/checkpoint")
     return spark.read.schema(out.schema).parquet(f"{work}/out")
 
 
+# --- running aggregates with an upsert sink --------------------------------
+
+def run_word_count_stream(spark: SparkSession, base: str, work: str | None = None,
+                          folder: str | None = None) -> DataFrame:
+    """Running counts of word tokens over a line stream; the final count per word.
+
+    The counts live in the stream's state; each micro-batch emits the words
+    whose total changed (update mode) into an upsert log keyed by batch id.
+    """
+    work = work or new_work_dir(spark, "stream_word_count")
+    lines = _source(spark, base, "text_lines", folder)
+    counts = (lines.select(F.explode(word_tokens(F.col("line"))).alias("word"))
+              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    for_each_batch(counts, _upsert_log_sink(f"{work}/log", ["word"]), f"{work}/checkpoint",
+                   output_mode="update")
+    return read_upsert_log(spark, f"{work}/log", ["word"]).select("word", "n")
+
+
+def run_resumable_totals(spark: SparkSession, base: str, work: str | None = None,
+                         folder: str | None = None) -> DataFrame:
+    """Income per store totalled incrementally; stops and restarts never double count."""
+    work = work or new_work_dir(spark, "income_store_totals")
+    parsed = parse_income(_source(spark, base, "income_lines", folder)).where(F.col("valid"))
+    totals = parsed.groupBy("store_id").agg(F.sum("money").alias("money"),
+                                             F.count(F.lit(1)).alias("n"))
+    for_each_batch(totals, _upsert_log_sink(f"{work}/log", ["store_id"]), f"{work}/checkpoint",
+                   output_mode="update")
+    return read_upsert_log(spark, f"{work}/log", ["store_id"]).select("store_id", "money", "n")
+
+
+def run_latest_by_id(spark: SparkSession, base: str, work: str | None = None,
+                     folder: str | None = None) -> DataFrame:
+    """Latest decoded message per id, merged as micro-batches arrive; the final table."""
+    from ripple.plans.kafka import decode_messages, latest_by_id
+
+    work = work or new_work_dir(spark, "kafka_latest_by_id")
+    latest = latest_by_id(decode_messages(_source(spark, base, "kafka_records", folder)))
+    for_each_batch(latest, _upsert_log_sink(f"{work}/log", ["id"]), f"{work}/checkpoint",
+                   output_mode="update")
+    return read_upsert_log(spark, f"{work}/log", ["id"]).select(
+        "id", "data", "time_ms", "topic", "partition", "offset")
+
+
+# --- files partitioned by key ----------------------------------------------
+
+def run_partitioned_files(spark: SparkSession, base: str, work: str | None = None,
+                          folder: str | None = None,
+                          dedup_delay: str = "1 hour") -> DataFrame:
+    """Decoded messages into folders by topic and event date, exactly once.
+
+    Redelivered copies are dropped by a deduplication whose state expires
+    ``dedup_delay`` behind the broker time, copies being identical in it.
+    Corrupt messages go to a quarantine folder. The file sink commits each
+    batch with its progress, so restarts add no duplicates.
+    """
+    from ripple.plans.kafka import MESSAGE_KEY, decode_messages, event_date
+
+    work = work or new_work_dir(spark, "kafka_partitioned_files")
+    messages = (_source(spark, base, "kafka_records", folder)
+                .withWatermark("timestamp", dedup_delay)
+                .dropDuplicates([*MESSAGE_KEY, "timestamp"]))
+    decoded = decode_messages(messages).withColumn("dt", event_date(F.col("time_ms")))
+    good = decoded.where(F.col("status") != "corrupt").select(
+        *MESSAGE_KEY, "id", "data", "time_ms", "dt", "status")
+    bad = decoded.where(F.col("status") == "corrupt").select(*MESSAGE_KEY, "key", "value")
+    append_files(bad, f"{work}/quarantine", f"{work}/checkpoint_quarantine")
+    append_files(good, f"{work}/messages", f"{work}/checkpoint_messages",
+                 partition_by=["topic", "dt"])
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    return spark.read.parquet(f"{work}/messages").select(
+        F.col("topic").cast("string"), "partition", "offset", "id", "data", "time_ms",
+        F.col("dt").cast("string"))
+
+
+# --- SQL over a stream -----------------------------------------------------
+
+def run_student_sql_stream(spark: SparkSession, base: str, work: str | None = None,
+                           folder: str | None = None,
+                           view: str = "student_stream") -> DataFrame:
+    """SQL over students read as a stream, emitted as an append and a retract stream.
+
+    The query result is insert-only, so the retract stream carries each row
+    once with ``is_add`` true. Returns the retract stream's sink.
+    """
+    from ripple.plans.students import AGE_22_QUERY, register_students, retract_flags
+
+    work = work or new_work_dir(spark, "student_stream_sql")
+    register_students(_source(spark, base, "students", folder), view)
+    result = spark.sql(AGE_22_QUERY.format(view=view))
+    append_files(result, f"{work}/append", f"{work}/checkpoint_append")
+    append_files(retract_flags(result), f"{work}/retract", f"{work}/checkpoint_retract")
+    return spark.read.parquet(f"{work}/retract").select("is_add", "id", "name", "gender", "age")
+
+
+# --- a watermark shared by all keys, carried across micro-batches ----------
+
+def seeded_watermark(batch: DataFrame, seq: str, time_col: str, delay_ms: int,
+                     carried) -> DataFrame:
+    """``wm``: largest ``time_col`` among earlier rows (this batch and ``carried``) minus delay."""
+    scanned = running(batch, [], [seq], [Running("_maxb", "max", time_col, False)])
+    prev = F.col("_maxb") if carried is None else F.greatest(F.col("_maxb"), F.lit(carried))
+    return scanned.withColumn("wm", prev - F.lit(delay_ms)).drop("_maxb")
+
+
+def run_tick_routing(spark: SparkSession, base: str, work: str | None = None,
+                     folder: str | None = None) -> DataFrame:
+    """Route each tick to its window or to the late output, the same across batches.
+
+    Each micro-batch classifies its rows against the largest event time of
+    all earlier batches (kept per batch id) and of earlier rows in the batch,
+    then writes window rows and late rows to their own sinks under its batch
+    id, so a replayed batch overwrites its own output.
+    """
+    from ripple.plans.ticks import DELAY_MS, LATENESS_MS, WINDOW_MS
+
+    work = work or new_work_dir(spark, "tick_routing")
+    carried_max = CarriedMax(f"{work}/progress")
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        ticks = parse_tick(batch).where(F.col("valid")).select("seq", "name", "time_ms")
+        ticks = ticks.persist()
+        carried = carried_max.before(session, batch_id)
+        marked = seeded_watermark(ticks, "seq", "time_ms", DELAY_MS, carried)
+        ws = window_start_ms(F.col("time_ms"), WINDOW_MS)
+        too_late = F.col("wm").isNotNull() & (F.col("wm") >= ws + F.lit(WINDOW_MS - 1 + LATENESS_MS))
+        routed = marked.select("seq", "name", "time_ms", ws.alias("window_start"),
+                               F.when(too_late, "late").otherwise("window").alias("route"))
+        routed = routed.persist()
+        write_batch(routed.where(F.col("route") == "window"), f"{work}/window", batch_id)
+        write_batch(routed.where(F.col("route") == "late"), f"{work}/late", batch_id)
+        batch_max = ticks.agg(F.max("time_ms")).first()[0]
+        values = [v for v in (carried, batch_max) if v is not None]
+        carried_max.record(session, batch_id, max(values) if values else None)
+        routed.unpersist()
+        ticks.unpersist()
+
+    for_each_batch(_source(spark, base, "tick_lines", folder), route, f"{work}/checkpoint")
+    schema = "seq bigint, name string, time_ms bigint, window_start bigint, route string"
+    parts = [read_batches(spark, f"{work}/{name}", schema) for name in ("window", "late")]
+    parts = [p for p in parts if p is not None]
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return out.select("seq", "name", "time_ms", "window_start", "route")
+
+
+def run_income_window_totals(spark: SparkSession, base: str, work: str | None = None,
+                             folder: str | None = None, delay_ms: int = 3_000,
+                             size_ms: int = 10_000) -> DataFrame:
+    """Per-store 10 s event-time totals, each window emitted once when final.
+
+    Every micro-batch drops rows that the carried watermark makes late,
+    stores the kept rows under its batch id, and appends the windows whose
+    end the watermark passed during this batch, totalled over all kept rows
+    so far. When the input ends, the windows still open are emitted.
+    """
+    work = work or new_work_dir(spark, "income_window_totals")
+    carried_max = CarriedMax(f"{work}/progress")
+    kept_schema = "store_id int, money double, time_ms bigint, window_start_ms bigint"
+
+    def totals(session: SparkSession, lo, hi, before: int | None) -> DataFrame | None:
+        """Totals of windows whose last millisecond the watermark reached in ``(lo, hi]``."""
+        kept = read_batches(session, f"{work}/kept", kept_schema, before=before)
+        if kept is None:
+            return None
+        last = F.col("window_start_ms") + F.lit(size_ms - 1)
+        closing = F.lit(True)
+        if lo is not None:
+            closing = closing & (last > F.lit(lo))
+        if hi is not None:
+            closing = closing & (last <= F.lit(hi))
+        return (kept.where(closing).groupBy("store_id", "window_start_ms")
+                .agg(F.sum("money").alias("money"), F.count(F.lit(1)).alias("n")))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = parse_income(batch).where(F.col("valid") & F.col("has_time")).select(
+            "seq", "store_id", "money", "time_ms")
+        rows = rows.persist()
+        carried = carried_max.before(session, batch_id)
+        marked = seeded_watermark(rows, "seq", "time_ms", delay_ms, carried)
+        ws = window_start_ms(F.col("time_ms"), size_ms)
+        late = F.col("wm").isNotNull() & (F.col("wm") >= ws + F.lit(size_ms - 1))
+        kept = marked.where(~late).select("store_id", "money", "time_ms", ws.alias("window_start_ms"))
+        write_batch(kept, f"{work}/kept", batch_id)
+        batch_max = rows.agg(F.max("time_ms")).first()[0]
+        values = [v for v in (carried, batch_max) if v is not None]
+        new_max = max(values) if values else None
+        wm_before = None if carried is None else carried - delay_ms
+        wm_after = None if new_max is None else new_max - delay_ms
+        if wm_after is not None:
+            final = totals(session, wm_before, wm_after, before=batch_id + 1)
+            if final is not None:
+                write_batch(final, f"{work}/emitted", batch_id)
+        carried_max.record(session, batch_id, new_max)
+        rows.unpersist()
+
+    for_each_batch(_source(spark, base, "income_lines", folder), step, f"{work}/checkpoint")
+    # End of input: every window still open closes now.
+    progress = read_batches(spark, f"{work}/progress", "max_value bigint")
+    last_max = progress.agg(F.max("max_value")).first()[0] if progress is not None else None
+    flush = totals(spark, None if last_max is None else last_max - delay_ms, None, None)
+    emitted_schema = "store_id int, window_start_ms bigint, money double, n bigint"
+    emitted = read_batches(spark, f"{work}/emitted", emitted_schema)
+    parts = [p.select("store_id", "window_start_ms", "money", "n")
+             for p in (emitted, flush) if p is not None]
+    if not parts:
+        return spark.createDataFrame([], "store_id int, window_start timestamp, "
+                                         "window_end timestamp, money double, n bigint")
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return out.select("store_id", ms_to_ts(F.col("window_start_ms")).alias("window_start"),
+                      ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"),
+                      "money", "n")
