@@ -32,8 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
-# Largest per-key statistics table shipped whole to every task (rows).
-STATS_BROADCAST_LIMIT = 2_000_000
 
 _CHUNK = "_chunk"
 
@@ -77,32 +75,34 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
-def _with_chunks(df: DataFrame, keys: list[str], onum: Column,
-                 rows_per_chunk: int) -> DataFrame:
-    """Add ``_chunk``: the row's slice of its key's order range."""
+def _with_chunks(df: DataFrame, keys: list[str], onum: Column, rows_per_chunk: int,
+                 key_count: str | None) -> DataFrame:
+    """Add ``_chunk``: the row's slice of its key's order range.
+
+    No action runs here; the whole scan stays one lazy plan. Without keys
+    the statistics are a single row, broadcast by construction. With keys
+    their size is only known at run time: adaptive execution measures the
+    statistics stage and broadcasts it when it is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise both sides
+    shuffle on the key and skew-join handling splits a hot key's partition.
+    """
     df = df.withColumn("_onum", onum)
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_onum").alias("_omin"),
         F.max("_onum").alias("_omax"))
     stats = stats.select(
-        *keys, "_omin",
+        *keys, "_omin", "_cnt",
         (F.floor((F.col("_omax") - F.col("_omin")) / F.ceil(F.col("_cnt") / F.lit(rows_per_chunk)))
          + 1).cast("bigint").alias("_width"))
     if not keys:
-        row = stats.first()
-        if row is None or row["_omin"] is None:
-            return df.withColumn(_CHUNK, F.lit(-1).cast("bigint")).drop("_onum")
-        omin, width = row["_omin"], row["_width"]
-        chunk = F.floor((F.col("_onum") - F.lit(omin)) / F.lit(width))
+        df = df.crossJoin(F.broadcast(stats))
     else:
-        stats = stats.persist()
-        n_keys = stats.count()
-        if n_keys <= STATS_BROADCAST_LIMIT:
-            stats = F.broadcast(stats)
         df = _null_safe_join(df, stats, keys, "left")
-        chunk = F.floor((F.col("_onum") - F.col("_omin")) / F.col("_width"))
+    chunk = F.floor((F.col("_onum") - F.col("_omin")) / F.col("_width"))
     out = df.withColumn(_CHUNK, F.coalesce(chunk.cast("bigint"), F.lit(-1).cast("bigint")))
-    return out.drop("_onum", "_omin", "_width")
+    if key_count:
+        out = out.withColumnRenamed("_cnt", key_count)
+    return out.drop("_onum", "_omin", "_width", "_cnt")
 
 
 def _local_expr(agg: Running, frame) -> Column:
@@ -159,7 +159,8 @@ def _combine(agg: Running, local: Column, prev: Column) -> Column:
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
             descending: bool = False,
-            rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+            rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+            key_count: str | None = None) -> DataFrame:
     """Add the running aggregates ``aggs`` per ``keys`` in ``order``.
 
     ``order`` lists columns; the first must be numeric, a timestamp or a
@@ -167,11 +168,16 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running
     ``descending`` the scan runs from the last row backwards, which turns
     "latest before" into "first after". ``keys`` may be empty for a scan
     across all rows; it is then still split into chunks, and only the small
-    chunk summary passes through a single task.
+    chunk summary passes through a single task. ``key_count`` names an
+    optional output column holding the key's total row count.
+
+    The plan references its input more than once (statistics, rows, chunk
+    summary); shuffles shared between the branches are reused. Cut the
+    lineage (``ripple.session.stage_table``) between long chains of scans.
     """
     sign = -1 if descending else 1
     onum = _order_number(df, order[0]) * F.lit(sign)
-    chunked = _with_chunks(df, keys, onum, rows_per_chunk)
+    chunked = _with_chunks(df, keys, onum, rows_per_chunk, key_count)
 
     order_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     part = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols)

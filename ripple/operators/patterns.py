@@ -21,23 +21,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripple.operators.ordered import Running, running
+from ripple.session import stage_table
 
 _MAX_LONG = 9223372036854775807
 
 
-def next_row(df: DataFrame, keys: list[str], order: list[str], fields: list[str],
-             out: str = "_next") -> DataFrame:
-    """Add ``out``: a struct of ``fields`` of the row right after, per key."""
-    return (running(df.withColumn("_row", F.struct(*fields)), keys, order,
-                    [Running(out, "last", "_row", False)], descending=True).drop("_row"))
+def next_row_and_matching(df: DataFrame, keys: list[str], order: list[str],
+                          next_fields: list[str], next_out: str, cond: Column,
+                          match_fields: list[str], match_out: str) -> DataFrame:
+    """Add the row right after (``next_out``) and the first later row satisfying ``cond``.
 
-
-def next_matching(df: DataFrame, keys: list[str], order: list[str], cond: Column,
-                  fields: list[str], out: str) -> DataFrame:
-    """Add ``out``: fields of the first strictly later row satisfying ``cond``."""
-    flagged = df.withColumn("_hit", F.when(F.coalesce(cond, F.lit(False)), F.struct(*fields)))
-    return running(flagged, keys, order, [Running(out, "last", "_hit", False)],
-                   descending=True).drop("_hit")
+    Both come from one backward scan.
+    """
+    flagged = (df.withColumn("_row", F.struct(*next_fields))
+               .withColumn("_hit", F.when(F.coalesce(cond, F.lit(False)),
+                                          F.struct(*match_fields))))
+    scanned = running(flagged, keys, order, [Running(next_out, "last", "_row", False),
+                                             Running(match_out, "last", "_hit", False)],
+                      descending=True)
+    return scanned.drop("_row", "_hit")
 
 
 def matching_rank(df: DataFrame, keys: list[str], order: list[str], cond: Column,
@@ -73,8 +75,8 @@ def next_then_followed_by(df: DataFrame, keys: list[str], order: list[str], id_c
     """
     base = (df.withColumn("_is_mid", F.coalesce(middle, F.lit(False)))
             .withColumn("_is_start", F.coalesce(start, F.lit(False))))
-    scanned = next_row(base, keys, order, [id_col, "_is_mid"], "_nx")
-    scanned = next_matching(scanned, keys, order, end, [id_col], "_end_after")
+    scanned = next_row_and_matching(base, keys, order, [id_col, "_is_mid"], "_nx",
+                                    end, [id_col], "_end_after")
     starts = scanned.where(F.col("_is_start") & F.col("_nx._is_mid")).select(
         *keys, F.col(id_col).alias("start_id"), F.col(f"_nx.{id_col}").alias("middle_id"))
     ends = scanned.select(F.col(id_col).alias("_mid"), F.col(f"_end_after.{id_col}").alias("end_id"))
@@ -105,8 +107,9 @@ def one_or_more_within(df: DataFrame, keys: list[str], time_col: str, id_col: st
     base = (df.withColumn("_is_mid", F.coalesce(middle, F.lit(False)))
             .withColumn("_is_start", F.coalesce(start, F.lit(False))))
     base = matching_rank(base, keys, order, F.col("_is_mid"), "_qrn")
-    base = next_row(base, keys, order, [id_col, "_is_mid", "_qrn"], "_nx")
-    base = next_matching(base, keys, order, end, [id_col, time_col], "_end_after")
+    base = next_row_and_matching(base, keys, order, [id_col, "_is_mid", "_qrn"], "_nx",
+                                 end, [id_col, time_col], "_end_after")
+    base = stage_table(base, "pattern_scan")
 
     starts = base.where(F.col("_is_start") & F.coalesce(F.col("_nx._is_mid"), F.lit(False))).select(
         *keys, F.col(id_col).alias("start_id"), F.col(time_col).alias("_s_time"),

@@ -11,6 +11,9 @@ chunks, and then group by a derived window id, which spreads evenly.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,18 +76,9 @@ def session_agg(df: DataFrame, keys: list[str], time_ms: str, tie: str, gap_ms:
 def number_rows(df: DataFrame, keys: list[str], order: list[str], out: str = "rn",
                 key_count: str | None = None,
                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """1-based row number per key in ``order``; optionally the key's row count.
-
-    The count comes from a backward running count (rows from here to the
-    end), so it needs no join of a per-key total against a hot key.
-    """
-    aggs = [Running(out, "count")]
-    numbered = running(df, keys, order, aggs, rows_per_chunk=rows_per_chunk)
-    if key_count:
-        numbered = running(numbered, keys, order, [Running("_rest", "count")],
-                           descending=True, rows_per_chunk=rows_per_chunk)
-        numbered = numbered.withColumn(key_count, F.col(out) + F.col("_rest") - 1).drop("_rest")
-    return numbered
+    """1-based row number per key in ``order``; optionally the key's row count."""
+    return running(df, keys, order, [Running(out, "count")], rows_per_chunk=rows_per_chunk,
+                   key_count=key_count)
 
 
 def tumbling_count_window(df: DataFrame, keys: list[str], seq: str, value: str, size: int,
@@ -138,3 +132,47 @@ def count_or_timeout_panes(df: DataFrame, keys: list[str], seq: str, max_count:
     return (numbered.withColumn("pane", pane)
             .withColumn("reason", F.when(full, F.lit("count")).otherwise(F.lit("timeout")))
             .drop("_rn", "_total"))
+
+
+def window_apply(df: DataFrame, keys: list[str],
+                 fn: Callable[[tuple, pd.DataFrame], dict | list[dict]],
+                 schema: str, partitions: int | None = None) -> DataFrame:
+    """Give a user function each window's complete records; it returns output rows.
+
+    ``keys`` identify a window (for example a key and a window start).
+    Rows are hash-partitioned by the window, sorted within each partition
+    and streamed through Python in Arrow batches; only the window being
+    read is held in memory, so a hot key's many windows spread over tasks
+    and no task holds more than one window at a time. ``fn(key, records)``
+    returns a dict (one row) or a list of dicts matching ``schema``.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartition(n, *keys).sortWithinPartitions(*keys)
+    columns = [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    def emit(pdf: pd.DataFrame) -> list[dict]:
+        rows: list[dict] = []
+        for key, group in pdf.groupby(keys, sort=False, dropna=False):
+            key = key if isinstance(key, tuple) else (key,)
+            key = tuple(None if isinstance(v, float) and v != v else v for v in key)
+            out = fn(key, group)
+            rows.extend(out if isinstance(out, list) else [out])
+        return rows
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            codes = pdf.groupby(keys, sort=False, dropna=False).ngroup()
+            last = codes.iloc[-1]
+            carry = pdf[codes == last]
+            done = pdf[codes != last]
+            if len(done):
+                yield pd.DataFrame(emit(done), columns=columns)
+        if carry is not None and len(carry):
+            yield pd.DataFrame(emit(carry), columns=columns)
+
+    return ordered.mapInPandas(run, schema)

@@ -8,6 +8,7 @@ Each job takes ``(spark, base)`` where ``base`` is the folder holding the
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ripple.functions.time import day_key, milli_text, ms_to_ts, second_text, wi
 from ripple.operators.ordered import Running, running, shared_watermark
 from ripple.operators.windows import (count_or_timeout_panes, session_agg,
                                       sliding_count_window, time_window_agg,
-                                      tumbling_count_window)
+                                      tumbling_count_window, window_apply)
 from ripple.session import new_work_dir
 from ripple.sources.tables import read_table
 
@@ -480,31 +481,29 @@ FROM classed WHERE NOT is_late GROUP BY store_id, w
 
 # --- user window function --------------------------------------------------
 
-def _median_window(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """User window function: gets one store window's records, returns one row."""
+def median_of_window(key: tuple, records: pd.DataFrame) -> dict:
+    """User window function: one store window's records in, one summary row out."""
     store_id, start_ms = key
-    money = pdf["money"].sort_values().to_numpy()
+    money = np.sort(records["money"].to_numpy())
     n = len(money)
     mid = n // 2
     median = float(money[mid]) if n % 2 else float((money[mid - 1] + money[mid]) / 2.0)
-    return pd.DataFrame({
-        "store_id": [store_id], "window_start_ms": [start_ms], "n": [n],
-        "median_money": [median], "first_seq": [int(pdf["seq"].min())],
-        "last_seq": [int(pdf["seq"].max())]})
+    seqs = records["seq"].to_numpy()
+    return {"store_id": store_id, "window_start_ms": start_ms, "n": n, "median_money": median,
+            "first_seq": int(seqs.min()), "last_seq": int(seqs.max())}
 
 
 def window_median(spark: SparkSession, base: str, size_ms: int = 10_000) -> DataFrame:
     """A user function receives each store's full 10 s window and returns the median amount.
 
-    Only the key, the window and the two needed fields travel to Python; a
-    group is one store's 10 s of records.
+    Only the key, the window and the two needed fields travel to Python.
     """
     timed = timed_income(spark, base).select(
         "store_id", "seq", "money",
         window_start_ms(F.col("time_ms"), size_ms).alias("window_start_ms"))
     schema = ("store_id int, window_start_ms bigint, n bigint, median_money double, "
               "first_seq bigint, last_seq bigint")
-    out = timed.groupBy("store_id", "window_start_ms").applyInPandas(_median_window, schema)
+    out = window_apply(timed, ["store_id", "window_start_ms"], median_of_window, schema)
     return out.select("store_id", ms_to_ts(F.col("window_start_ms")).alias("window_start"),
                       ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"),
                       "n", "median_money", "first_seq", "last_seq")

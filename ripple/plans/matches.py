@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ripple.operators.ordered import Running, running, shared_watermark
 from ripple.operators.patterns import next_then_followed_by, one_or_more_within, times_greedy
+from ripple.session import stage_table
 from ripple.sources.tables import read_table
 
 
@@ -48,7 +49,9 @@ SELECT event_id, source_id, time_ms, wm, (wm IS NOT NULL AND time_ms <= wm) AS i
 
 
 def on_time_events(spark: SparkSession, base: str) -> DataFrame:
-    return late_flags(_events(spark, base)).where(~F.col("is_late")).drop("wm", "is_late")
+    """Events the 2 ms watermark does not mark late, written as a stage table."""
+    kept = late_flags(_events(spark, base)).where(~F.col("is_late")).drop("wm", "is_late")
+    return stage_table(kept, "on_time_match_events")
 
 
 def asof_score_diff(spark: SparkSession, base: str, tolerance_ms: int = 10_000,

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins whose smaller side measures under this size at run time are broadcast.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass":
@@ -50,6 +52,7 @@ def apply_defaults(spark: SparkSession) -> None:
     """Apply the runtime-settable defaults to an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.skewJoin.enabled",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold",
                 "spark.sql.execution.arrow.pyspark.enabled"):
         spark.conf.set(key, SESSION_DEFAULTS[key])
 
@@ -87,3 +90,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def stage_table(df, name: str):
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    Cuts the lineage between stages of a long job: later stages plan against
+    a plain scan, and a lost executor costs a re-read rather than a
+    recomputation of everything before.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
