@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ripple.session import ship_library
+
 
 def _misra_gries(column: str, capacity: int):
     """Per-task frequent-item summary with at most ``capacity`` counters.
@@ -43,6 +45,7 @@ def heavy_hitters(items: DataFrame, column: str, support: float, error: float) -
     sum, which keeps the error bound. Every item above ``support * N`` is
     reported and none below ``(support - error) * N``.
     """
+    ship_library(items.sparkSession)
     capacity = math.ceil(1.0 / error)
     summaries = items.select(column).mapInPandas(
         _misra_gries(column, capacity), f"item {items.schema[column].dataType.simpleString()}, n bigint")
@@ -66,4 +69,5 @@ def group_reduce(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd
     For sums, counts and other built-in aggregates prefer ``groupBy().agg``,
     which combines on the map side; a reducer sees the whole group at once.
     """
+    ship_library(df.sparkSession)
     return df.groupBy(*keys).applyInPandas(fn, schema)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripple.operators.ordered import DEFAULT_ROWS_PER_CHUNK, Running, running
+from ripple.session import ship_library
 
 
 def time_window_agg(df: DataFrame, keys: list[str], ts: str | Column, size: str,
@@ -146,6 +147,7 @@ def window_apply(df: DataFrame, keys: list[str],
     and no task holds more than one window at a time. ``fn(key, records)``
     returns a dict (one row) or a list of dicts matching ``schema``.
     """
+    ship_library(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartition(n, *keys).sortWithinPartitions(*keys)
     columns = [f.strip().split(" ")[0] for f in schema.split(",")]

@@ -15,7 +15,7 @@ from ripple.functions.udfs import prefixer
 from ripple.operators.aggregates import heavy_hitters, records_per_task
 from ripple.operators.ordered import Running, running
 from ripple.operators.windows import time_window_agg
-from ripple.session import new_work_dir
+from ripple.session import new_work_dir, ship_library
 from ripple.sources.files import keyed_text_sink, text_scan
 from ripple.sources.tables import read_table
 
@@ -222,6 +222,7 @@ def partition_record_count(spark: SparkSession, base: str) -> DataFrame:
 
 def prefixed_token_map(spark: SparkSession, base: str, prefix: str = "prefix") -> DataFrame:
     """Every white-space token tagged ``prefix:token`` by a function set up once per task."""
+    ship_library(spark)
     toks = explode_tokens(_lines(spark, base), space_tokens(F.col("line")), ["line_id"], "token")
     return toks.select("line_id", "pos", prefixer(prefix)(F.col("token")).alias("tagged"))
 
