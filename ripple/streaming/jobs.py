@@ -274,3 +274,78 @@ def run_income_window_totals(spark: SparkSession, base: str, work: str | None =
     return out.select("store_id", ms_to_ts(F.col("window_start_ms")).alias("window_start"),
                       ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"),
                       "money", "n")
+
+
+def run_login_alerts(spark: SparkSession, base: str, work: str | None = None,
+                     folder: str | None = None, delay_s: int = 10,
+                     within_ms: int = 1_000) -> DataFrame:
+    """Alerts for two failed logins of a user within 1 s, from the login stream.
+
+    Each micro-batch drops attempts at or below the watermark (largest
+    earlier event time of all users minus ``delay_s``), keeps the failures
+    under its batch id, and emits the alerts whose begin is final: once the
+    watermark has passed ``begin + within``, no attempt still to come can
+    fall between a begin and its partner, so the match cannot change. The
+    begins still open when the input ends are matched and emitted last.
+    """
+    from ripple.plans.logins import fail_pairs
+
+    work = work or new_work_dir(spark, "login_alerts")
+    carried_max = CarriedMax(f"{work}/progress")
+    kept_schema = "login_id bigint, user_id string, ip string, outcome string, ts timestamp"
+    delay_us = delay_s * 1_000_000
+    within_us = within_ms * 1_000
+
+    def alerts(session: SparkSession, lo_us, hi_us, before: int | None) -> DataFrame | None:
+        """Alerts whose begin time plus the bound lies in ``(lo_us, hi_us]``."""
+        kept = read_batches(session, f"{work}/kept", kept_schema, before=before)
+        if kept is None:
+            return None
+        begin_end = F.unix_micros("ts") + F.lit(within_us)
+        if lo_us is not None:
+            kept = kept.where(F.unix_micros("ts") > F.lit(lo_us - within_us))
+        pairs = fail_pairs(kept.drop("batch_id"), ["user_id"], within_ms)
+        begins = kept.select(F.col("login_id").alias("_b"), begin_end.alias("_end"))
+        closing = F.lit(True)
+        if lo_us is not None:
+            closing = closing & (F.col("_end") > F.lit(lo_us))
+        if hi_us is not None:
+            closing = closing & (F.col("_end") <= F.lit(hi_us))
+        return (pairs.join(begins, pairs["begin_id"] == begins["_b"]).where(closing)
+                .select("begin_id", "login_id", "user_id", "ip", "outcome"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.select("login_id", "user_id", "ip", "outcome", "ts",
+                            F.unix_micros("ts").alias("_us")).persist()
+        carried = carried_max.before(session, batch_id)
+        marked = seeded_watermark(rows, "login_id", "_us", delay_us, carried)
+        late = F.col("wm").isNotNull() & (F.col("_us") <= F.col("wm"))
+        kept = marked.where(~late & (F.col("outcome") == "fail")).select(
+            "login_id", "user_id", "ip", "outcome", "ts")
+        write_batch(kept, f"{work}/kept", batch_id)
+        batch_max = rows.agg(F.max("_us")).first()[0]
+        values = [v for v in (carried, batch_max) if v is not None]
+        new_max = max(values) if values else None
+        wm_before = None if carried is None else carried - delay_us
+        wm_after = None if new_max is None else new_max - delay_us
+        if wm_after is not None:
+            final = alerts(session, wm_before, wm_after, before=batch_id + 1)
+            if final is not None:
+                write_batch(final, f"{work}/alerts", batch_id)
+        carried_max.record(session, batch_id, new_max)
+        rows.unpersist()
+
+    for_each_batch(_source(spark, base, "logins", folder), step, f"{work}/checkpoint")
+    progress = read_batches(spark, f"{work}/progress", "max_value bigint")
+    last_max = progress.agg(F.max("max_value")).first()[0] if progress is not None else None
+    flush = alerts(spark, None if last_max is None else last_max - delay_us, None, None)
+    emitted = read_batches(spark, f"{work}/alerts",
+                           "begin_id bigint, login_id bigint, user_id string, ip string, "
+                           "outcome string")
+    parts = [p.select("begin_id", "login_id", "user_id", "ip", "outcome")
+             for p in (emitted, flush) if p is not None]
+    if not parts:
+        return spark.createDataFrame([], "begin_id bigint, login_id bigint, user_id string, "
+                                         "ip string, outcome string")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
