@@ -43,44 +43,67 @@ def as_decimal_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
+def emit_fields(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Project ``keep`` plus computed ``fields``, computing each field once per row.
+
+    The fields come out of a one-row generator. Catalyst pushes a filter on
+    a plain projection's outputs down by substituting their expressions,
+    which would repeat the parsing once per reference (and below any
+    repartition); a filter on generator outputs stays above the generator.
+    """
+    row = F.struct(*[c.alias(n) for n, c in fields.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
+def _fields(df: DataFrame, line: str, sep: str, count: int) -> DataFrame:
+    """Split ``line`` once and add the first ``count`` trimmed fields as ``_f0``..."""
+    parts = df.withColumn("_parts", F.split(F.col(line), sep, -1))
+    return parts.select(
+        "*", F.coalesce(F.size("_parts"), F.lit(0)).alias("_nf"),
+        *[trim_ascii(field(F.col("_parts"), i)).alias(f"_f{i}") for i in range(count)])
+
+
 def parse_income(df: DataFrame, line: str = "line") -> DataFrame:
     """Parse ``store:money[:time_ms]`` lines, replacing a bad record by a default.
 
     Adds ``valid``, ``store_id``, ``money``, ``time_ms`` and ``has_time``. A
     record is valid when store and money both parse; an invalid one becomes
     store 0, money 0.0 and no time, with ``valid`` false, so a real store 0
-    remains distinguishable. Fields after the third are ignored.
+    remains distinguishable. Fields after the third are ignored. Each step
+    is its own projection, so a line is split and matched only once.
     """
-    parts = F.split(F.col(line), ":", -1)
-    store = as_int(trim_ascii(field(parts, 0)))
-    money = as_decimal_double(trim_ascii(field(parts, 1)))
-    time_ms = as_long(trim_ascii(field(parts, 2)))
-    valid = store.isNotNull() & money.isNotNull()
-    return (
-        df.withColumn("valid", valid)
-        .withColumn("store_id", F.when(F.col("valid"), store).otherwise(F.lit(0)))
-        .withColumn("money", F.when(F.col("valid"), money).otherwise(F.lit(0.0)))
-        .withColumn("time_ms", F.when(F.col("valid"), time_ms).otherwise(F.lit(None).cast("bigint")))
-        .withColumn("has_time", F.col("time_ms").isNotNull())
-    )
-
-
-def income_quarantine_reason(line: str = "line") -> Column:
-    """The first failing check of a line when store, money and time are all required.
+    staged = _fields(df, line, ":", 3)
+    staged = staged.select("*", as_int(F.col("_f0")).alias("_s"),
+                           as_decimal_double(F.col("_f1")).alias("_m"),
+                           as_long(F.col("_f2")).alias("_t"))
+    staged = staged.select("*", (F.col("_s").isNotNull() & F.col("_m").isNotNull()).alias("valid"))
+    valid = F.col("valid")
+    return emit_fields(staged, df.columns, {
+        "valid": valid,
+        "store_id": F.when(valid, F.col("_s")).otherwise(F.lit(0)),
+        "money": F.when(valid, F.col("_m")).otherwise(F.lit(0.0)),
+        "time_ms": F.when(valid, F.col("_t")),
+        "has_time": valid & F.col("_t").isNotNull()})
+
+
+def with_quarantine_reason(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``reason``: the first failing check when store, money and time are all required.
 
     ``missing_field`` (fewer than three fields), ``bad_store``, ``bad_money``
-    or ``bad_time``; null for a clean line.
+    or ``bad_time``; null for a clean line. Also adds the parsed
+    ``store_id``, ``money`` and ``time_ms`` (null where they fail).
     """
-    parts = F.split(F.col(line), ":", -1)
-    store = as_int(trim_ascii(field(parts, 0)))
-    money = as_decimal_double(trim_ascii(field(parts, 1)))
-    time_ms = as_long(trim_ascii(field(parts, 2)))
-    return (
-        F.when(F.coalesce(F.size(parts), F.lit(0)) < 3, F.lit("missing_field"))
-        .when(store.isNull(), F.lit("bad_store"))
-        .when(money.isNull(), F.lit("bad_money"))
-        .when(time_ms.isNull(), F.lit("bad_time"))
-    )
+    staged = _fields(df, line, ":", 3)
+    staged = staged.select("*", as_int(F.col("_f0")).alias("store_id"),
+                           as_decimal_double(F.col("_f1")).alias("money"),
+                           as_long(F.col("_f2")).alias("time_ms"))
+    reason = (F.when(F.col("_nf") < 3, F.lit("missing_field"))
+              .when(F.col("store_id").isNull(), F.lit("bad_store"))
+              .when(F.col("money").isNull(), F.lit("bad_money"))
+              .when(F.col("time_ms").isNull(), F.lit("bad_time")))
+    return emit_fields(staged, df.columns, {
+        "store_id": F.col("store_id"), "money": F.col("money"), "time_ms": F.col("time_ms"),
+        "reason": reason})
 
 
 def parse_tick(df: DataFrame, line: str = "line") -> DataFrame:
@@ -89,22 +112,25 @@ def parse_tick(df: DataFrame, line: str = "line") -> DataFrame:
     A line is valid with at least two fields, a non-empty name and a 64-bit
     integer time (trimmed). The name is kept exactly as written.
     """
-    parts = F.split(F.col(line), ":", -1)
-    name = field(parts, 0)
-    time_ms = as_long(trim_ascii(field(parts, 1)))
-    valid = (F.coalesce(F.size(parts), F.lit(0)) >= 2) & (name != "") & time_ms.isNotNull()
-    return (df.withColumn("name", name).withColumn("time_ms", time_ms)
-            .withColumn("valid", F.coalesce(valid, F.lit(False))))
+    parts = df.withColumn("_parts", F.split(F.col(line), ":", -1))
+    staged = parts.select("*", F.coalesce(F.size("_parts"), F.lit(0)).alias("_nf"),
+                          field(F.col("_parts"), 0).alias("name"),
+                          trim_ascii(field(F.col("_parts"), 1)).alias("_f1"))
+    staged = staged.select("*", as_long(F.col("_f1")).alias("time_ms"))
+    valid = (F.col("_nf") >= 2) & (F.col("name") != "") & F.col("time_ms").isNotNull()
+    return emit_fields(staged, df.columns, {
+        "name": F.col("name"), "time_ms": F.col("time_ms"),
+        "valid": F.coalesce(valid, F.lit(False))})
 
 
 def parse_kv(df: DataFrame, line: str = "line") -> DataFrame:
     """Parse ``id,value`` lines; adds ``id`` (bigint), ``value`` (int), ``valid``."""
-    parts = F.split(F.col(line), ",", -1)
-    key = as_long(trim_ascii(field(parts, 0)))
-    value = as_int(trim_ascii(field(parts, 1)))
-    valid = (F.coalesce(F.size(parts), F.lit(0)) >= 2) & key.isNotNull() & value.isNotNull()
-    return (df.withColumn("id", key).withColumn("value", value)
-            .withColumn("valid", F.coalesce(valid, F.lit(False))))
+    staged = _fields(df, line, ",", 2)
+    staged = staged.select("*", as_long(F.col("_f0")).alias("id"),
+                           as_int(F.col("_f1")).alias("value"))
+    valid = (F.col("_nf") >= 2) & F.col("id").isNotNull() & F.col("value").isNotNull()
+    return emit_fields(staged, df.columns, {
+        "id": F.col("id"), "value": F.col("value"), "valid": F.coalesce(valid, F.lit(False))})
 
 
 def require_valid(df: DataFrame, valid: str, what: str, seq: str = "seq") -> DataFrame:

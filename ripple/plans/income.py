@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.functions.parse import income_quarantine_reason, parse_income
+from ripple.functions.parse import parse_income, with_quarantine_reason
 from ripple.functions.time import day_key, milli_text, ms_to_ts, second_text, window_start_ms
 from ripple.operators.ordered import Running, running, shared_watermark
 from ripple.operators.windows import (count_or_timeout_panes, session_agg,
@@ -91,7 +91,7 @@ FROM income_parsed
 
 def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into clean typed records and bad lines with a reason."""
-    checked = parse_income(lines).withColumn("reason", income_quarantine_reason())
+    checked = with_quarantine_reason(lines)
     clean = checked.where(F.col("reason").isNull()).select(
         "seq", "store_id", "money", "time_ms", "received_at")
     bad = checked.where(F.col("reason").isNotNull()).select("seq", "line", "reason")

@@ -16,8 +16,18 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Batch scan of one table."""
-    return spark.read.parquet(table_path(base, name))
+    """Batch scan of one table.
+
+    Parquet is split by row group. A table stored in fewer splits than the
+    session has cores is spread by a round-robin repartition, so parsing and
+    scanning run on every core; a large table already arrives in many splits
+    and is read as it is.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def stream_files(spark: SparkSession, folder: str, schema: StructType,
