@@ -34,6 +34,7 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
 _CHUNK = "_chunk"
+_KEY = "_key"
 
 
 @dataclass(frozen=True)
@@ -60,22 +61,7 @@ def _order_number(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("bigint")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
-                    how: str = "left") -> DataFrame:
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    if not keys:
-        return left.crossJoin(renamed) if how == "inner" else left.join(renamed, how=how)
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    out = left.join(renamed, cond, how)
-    return out.drop(*[f"_r_{k}" for k in keys])
-
-
-def _with_chunks(df: DataFrame, keys: list[str], onum: Column, rows_per_chunk: int,
+def _with_chunks(df: DataFrame, group: list[str], onum: Column, rows_per_chunk: int,
                  key_count: str | None) -> DataFrame:
     """Add ``_chunk``: the row's slice of its key's order range.
 
@@ -87,17 +73,17 @@ def _with_chunks(df: DataFrame, keys: list[str], onum: Column, rows_per_chunk: i
     shuffle on the key and skew-join handling splits a hot key's partition.
     """
     df = df.withColumn("_onum", onum)
-    stats = df.groupBy(*keys).agg(
+    stats = df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_onum").alias("_omin"),
         F.max("_onum").alias("_omax"))
     stats = stats.select(
-        *keys, "_omin", "_cnt",
+        *group, "_omin", "_cnt",
         (F.floor((F.col("_omax") - F.col("_omin")) / F.ceil(F.col("_cnt") / F.lit(rows_per_chunk)))
          + 1).cast("bigint").alias("_width"))
-    if not keys:
+    if not group:
         df = df.crossJoin(F.broadcast(stats))
     else:
-        df = _null_safe_join(df, stats, keys, "left")
+        df = df.join(stats, group, "left")
     chunk = F.floor((F.col("_onum") - F.col("_omin")) / F.col("_width"))
     out = df.withColumn(_CHUNK, F.coalesce(chunk.cast("bigint"), F.lit(-1).cast("bigint")))
     if key_count:
@@ -177,10 +163,15 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running
     """
     sign = -1 if descending else 1
     onum = _order_number(df, order[0]) * F.lit(sign)
-    chunked = _with_chunks(df, keys, onum, rows_per_chunk, key_count)
+    # Keys travel as one struct column: struct equality matches null fields,
+    # so the join back can use plain equality on the window's partitioning
+    # columns and reuse its shuffle.
+    group = [_KEY] if keys else []
+    keyed = df.withColumn(_KEY, F.struct(*keys)) if keys else df
+    chunked = _with_chunks(keyed, group, onum, rows_per_chunk, key_count)
 
     order_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
-    part = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols)
+    part = Window.partitionBy(*group, _CHUNK).orderBy(*order_cols)
     incl = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = part.rowsBetween(Window.unboundedPreceding, -1)
     local = chunked
@@ -193,18 +184,18 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running
                                _is_orderable_number(df, c) else F.col(c)) for c in order])
     if descending and not all(_is_orderable_number(df, c) for c in order):
         raise ValueError("a backward scan needs numeric or time order columns")
-    summary = chunked.groupBy(*keys, _CHUNK).agg(
+    summary = chunked.groupBy(*group, _CHUNK).agg(
         *[_summary_expr(a, order_struct).alias(f"_s_{a.name}") for a in aggs])
-    chunk_frame = (Window.partitionBy(*keys).orderBy(_CHUNK)
+    chunk_frame = (Window.partitionBy(*group).orderBy(_CHUNK)
                    .rowsBetween(Window.unboundedPreceding, -1))
-    prefix = summary.select(*keys, _CHUNK, *[
+    prefix = summary.select(*group, _CHUNK, *[
         _prefix_expr(a, f"_s_{a.name}", chunk_frame).alias(f"_p_{a.name}") for a in aggs])
 
-    joined = _null_safe_join(local, prefix, keys + [_CHUNK], "left")
+    joined = local.join(prefix, [*group, _CHUNK], "left")
     for agg in aggs:
         joined = joined.withColumn(
             agg.name, _combine(agg, F.col(f"_l_{agg.name}"), F.col(f"_p_{agg.name}")))
-    return joined.drop(_CHUNK, *[f"_l_{a.name}" for a in aggs],
+    return joined.drop(_CHUNK, *group, *[f"_l_{a.name}" for a in aggs],
                        *[f"_p_{a.name}" for a in aggs])
 
 
