@@ -135,17 +135,19 @@ def count_or_timeout_panes(df: DataFrame, keys: list[str], seq: str, max_count:
             .drop("_rn", "_total"))
 
 
-def window_apply(df: DataFrame, keys: list[str],
-                 fn: Callable[[tuple, pd.DataFrame], dict | list[dict]],
-                 schema: str, partitions: int | None = None) -> DataFrame:
-    """Give a user function each window's complete records; it returns output rows.
+def window_apply(df: DataFrame, keys: list[str], fn: Callable, schema: str,
+                 partitions: int | None = None, whole_windows: bool = False) -> DataFrame:
+    """Give a user function complete windows of records; it returns output rows.
 
     ``keys`` identify a window (for example a key and a window start).
     Rows are hash-partitioned by the window, sorted within each partition
-    and streamed through Python in Arrow batches; only the window being
-    read is held in memory, so a hot key's many windows spread over tasks
-    and no task holds more than one window at a time. ``fn(key, records)``
-    returns a dict (one row) or a list of dicts matching ``schema``.
+    and streamed through Python in Arrow batches; a window is handed over
+    only once all its rows are read, so a hot key's many windows spread over
+    tasks and no task holds more than a batch plus one window. By default
+    ``fn(key, records)`` sees one window and returns a dict (one row) or a
+    list of dicts matching ``schema``. With ``whole_windows`` it receives a
+    frame of several complete windows at once and returns a frame, which
+    lets it use vectorised pandas operations.
     """
     ship_library(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -161,6 +163,11 @@ def window_apply(df: DataFrame, keys: list[str],
             rows.extend(out if isinstance(out, list) else [out])
         return rows
 
+    def out(pdf: pd.DataFrame) -> pd.DataFrame:
+        if whole_windows:
+            return fn(pdf)[columns]
+        return pd.DataFrame(emit(pdf), columns=columns)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None
         for pdf in batches:
@@ -173,8 +180,8 @@ def window_apply(df: DataFrame, keys: list[str],
             carry = pdf[codes == last]
             done = pdf[codes != last]
             if len(done):
-                yield pd.DataFrame(emit(done), columns=columns)
+                yield out(done)
         if carry is not None and len(carry):
-            yield pd.DataFrame(emit(carry), columns=columns)
+            yield out(carry)
 
     return ordered.mapInPandas(run, schema)

@@ -3,7 +3,9 @@
 Three lookup styles over the same price list: an exact-name broadcast join,
 the first line whose name is a suffix of the weighing's name, and a
 parameter map. The price list is size-checked before it is shipped to every
-task; the weighings are never shuffled for the lookup.
+task, and then the weighings are never shuffled for the lookup; a price list
+beyond the limit is joined by a shuffle instead (for suffixes, an equi-join
+on every suffix of the weighing's name).
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ripple.functions.parse import trim_ascii
 from ripple.functions.time import ms_to_ts, window_start_ms
-from ripple.operators.lookups import (first_match, first_per_key, last_per_key, packed_map,
-                                      packed_rows, require_small)
+from ripple.operators.lookups import (broadcast_if_small, first_match, first_per_key, is_small,
+                                      last_per_key, packed_map, packed_rows)
 from ripple.sources.tables import read_table
 
 
@@ -30,7 +32,7 @@ def price_exact(weights: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``price`` and ``priced``: the first price line (by ``line_no``) with an equal name."""
     dim = first_per_key(prices, "name", "line_no", ["unit_price"]).withColumnRenamed(
         "name", "_pname")
-    joined = weights.join(require_small(dim), weights["name"] == F.col("_pname"), "left")
+    joined = weights.join(broadcast_if_small(dim), weights["name"] == F.col("_pname"), "left")
     return (joined.withColumn("priced", F.col("_pname").isNotNull())
             .withColumnRenamed("unit_price", "price").drop("_pname"))
 
@@ -63,9 +65,14 @@ def cost_parameter_lookup(spark: SparkSession, base: str) -> DataFrame:
     line overwriting an earlier one, and shipped once to every task as a
     single map.
     """
-    params = packed_map(last_per_key(_prices(spark, base), "name", "line_no", ["unit_price"]),
-                        "name", "unit_price")
-    weights = _weights(spark, base).crossJoin(params)
+    latest = last_per_key(_prices(spark, base), "name", "line_no", ["unit_price"])
+    if not is_small(latest):
+        # Too many parameters to ship: the same lookup as a shuffle join.
+        dim = latest.withColumnRenamed("name", "_pname")
+        joined = _weights(spark, base).join(dim, F.col("name") == F.col("_pname"), "left")
+        return joined.select("weigh_id", "name", _cost(F.col("_pname").isNotNull(),
+                                                        F.col("unit_price")).alias("cost"))
+    weights = _weights(spark, base).crossJoin(packed_map(latest, "name", "unit_price"))
     price = F.try_element_at(F.col("_params"), F.col("name"))
     has = F.col("name").isNotNull() & F.map_contains_key(F.col("_params"), F.col("name"))
     return weights.select("weigh_id", "name",
@@ -88,10 +95,14 @@ def cost_suffix_lookup(spark: SparkSession, base: str) -> DataFrame:
     lines = (read_table(spark, base, "fruit_prices")
              .select("line_no", trim_ascii(F.col("name")).alias("pname"), "unit_price")
              .where((F.col("pname") != "") & F.col("unit_price").isNotNull()))
-    packed = packed_rows(lines, ["pname", "unit_price"], "line_no")
-    weights = _weights(spark, base).crossJoin(packed)
-    match = first_match("_dim", lambda p: F.col("name").endswith(p["pname"]))
-    matched = weights.withColumn("_m", F.when(F.col("name").isNotNull(), match))
+    weights = _weights(spark, base)
+    if is_small(lines):
+        packed = packed_rows(lines, ["pname", "unit_price"], "line_no")
+        match = first_match("_dim", lambda p: F.col("name").endswith(p["pname"]))
+        matched = weights.crossJoin(packed).withColumn(
+            "_m", F.when(F.col("name").isNotNull(), match))
+    else:
+        matched = weights.join(suffix_matches(weights, lines), "weigh_id", "left")
     has = F.col("_m").isNotNull()
     return matched.select(
         "weigh_id", F.when(has, F.col("_m.pname")).otherwise(F.col("name")).alias("name"),
@@ -116,6 +127,21 @@ LEFT JOIN p ON p.line_no = m.line_no
 """
 
 
+def suffix_matches(weights: DataFrame, lines: DataFrame) -> DataFrame:
+    """First price line per weighing whose name is a suffix of the weighing's name.
+
+    For a price file too large to ship: every suffix of a weighing's name is
+    one row, equi-joined with the price names, then the smallest line wins.
+    Names are short, so the fan-out is a few rows per weighing.
+    """
+    suffixes = weights.where(F.col("name").isNotNull()).select(
+        "weigh_id", F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.char_length("name"), F.lit(1))),
+                                          lambda i: F.substring("name", i, 1 << 30))).alias("_sfx"))
+    hits = suffixes.join(lines, suffixes["_sfx"] == lines["pname"])
+    return hits.groupBy("weigh_id").agg(
+        F.min_by(F.struct("line_no", "pname", "unit_price"), "line_no").alias("_m"))
+
+
 def store_hourly_cost(spark: SparkSession, base: str) -> DataFrame:
     """Per store and hour: weighings, unpriced weighings, total weight and total cost."""
     priced = price_exact(_weights(spark, base), _prices(spark, base))

@@ -493,6 +493,14 @@ def median_of_window(key: tuple, records: pd.DataFrame) -> dict:
             "first_seq": int(seqs.min()), "last_seq": int(seqs.max())}
 
 
+def median_of_windows(records: pd.DataFrame) -> pd.DataFrame:
+    """User window function over several complete store windows at once."""
+    grouped = records.groupby(["store_id", "window_start_ms"], sort=False)
+    out = grouped.agg(n=("money", "size"), median_money=("money", "median"),
+                      first_seq=("seq", "min"), last_seq=("seq", "max")).reset_index()
+    return out
+
+
 def window_median(spark: SparkSession, base: str, size_ms: int = 10_000) -> DataFrame:
     """A user function receives each store's full 10 s window and returns the median amount.
 
@@ -503,7 +511,8 @@ def window_median(spark: SparkSession, base: str, size_ms: int = 10_000) -> Data
         window_start_ms(F.col("time_ms"), size_ms).alias("window_start_ms"))
     schema = ("store_id int, window_start_ms bigint, n bigint, median_money double, "
               "first_seq bigint, last_seq bigint")
-    out = window_apply(timed, ["store_id", "window_start_ms"], median_of_window, schema)
+    out = window_apply(timed, ["store_id", "window_start_ms"], median_of_windows, schema,
+                       whole_windows=True)
     return out.select("store_id", ms_to_ts(F.col("window_start_ms")).alias("window_start"),
                       ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"),
                       "n", "median_money", "first_seq", "last_seq")

@@ -76,3 +76,18 @@ def test_window_apply_sees_whole_windows(spark):
                        "k string, w int, n long, s long", partitions=3)
     got = sorted(((r.k or ""), r.w, r.n, r.s) for r in out.collect())
     assert got == sorted(((k or ""), w, 50, 1225) for k in ("a", "b", None) for w in (0, 1))
+
+
+def test_window_apply_whole_windows_form(spark):
+    import pandas as pd
+
+    rows = [(k, w, i) for k in ("a", "b") for w in range(3) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, w int, i int").repartition(4)
+
+    def sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf.groupby(["k", "w"]).agg(n=("i", "size"), s=("i", "sum")).reset_index()
+
+    out = window_apply(df, ["k", "w"], sums, "k string, w int, n long, s long", partitions=2,
+                       whole_windows=True)
+    assert sorted((r.k, r.w, r.n, r.s) for r in out.collect()) == \
+        sorted((k, w, 40, 780) for k in ("a", "b") for w in range(3))

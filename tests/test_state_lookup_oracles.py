@@ -39,3 +39,16 @@ def test_matches_reference_sql(spark, con, name):
 def test_strict_parse_fails_naming_a_line(spark):
     with pytest.raises(Exception, match="malformed id,value line at seq"):
         kv.line_parse_strict(spark, data_dir("sf0.01")).collect()
+
+
+def test_lookups_beyond_the_broadcast_limit(spark, con, monkeypatch):
+    import ripple.plans.fruit as fruit_plans
+
+    # Treat every dimension as too large to ship, so the shuffle forms run.
+    monkeypatch.setattr(fruit_plans, "is_small", lambda dim: False)
+    monkeypatch.setattr(fruit_plans, "broadcast_if_small", lambda dim: dim)
+    base = data_dir("sf0.01")
+    assert assert_same(fruit.cost_suffix_lookup(spark, base), con, fruit.COST_SUFFIX_LOOKUP_SQL)
+    assert assert_same(fruit.cost_parameter_lookup(spark, base), con,
+                       fruit.COST_PARAMETER_LOOKUP_SQL)
+    assert assert_same(fruit.cost_broadcast(spark, base), con, fruit.COST_BROADCAST_SQL)
