@@ -216,3 +216,25 @@ def shared_watermark(df: DataFrame, seq: str, time_ms: str, delay_ms: int,
     scanned = running(df, [], [seq], [Running("_maxb", "max", time_ms, inclusive=False)],
                       rows_per_chunk=rows_per_chunk)
     return scanned.withColumn(out, F.col("_maxb") - F.lit(delay_ms)).drop("_maxb")
+
+
+def change_log(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """The retract stream of a running sum: each update retracts the old value, then adds the new.
+
+    For every row (per ``keys`` in ``order``) the key's running sum of
+    ``value`` changes; the result has a retraction of the previous sum
+    (``is_add`` false, absent for a key's first row) followed by the new
+    sum (``is_add`` true). ``change`` numbers the two messages 0 and 1 so
+    the retraction sorts first.
+    """
+    totals = running(df, keys, order, [Running("_new", "sum", value), Running("_rank", "count")],
+                     rows_per_chunk=rows_per_chunk)
+    totals = totals.withColumn("_old", F.col("_new") - F.col(value))
+    messages = F.array(
+        F.struct(F.lit(0).alias("change"), F.lit(False).alias("is_add"),
+                 F.col("_old").alias(out), (F.col("_rank") > 1).alias("_keep")),
+        F.struct(F.lit(1).alias("change"), F.lit(True).alias("is_add"),
+                 F.col("_new").alias(out), F.lit(True).alias("_keep")))
+    exploded = totals.select(*df.columns, F.inline(messages))
+    return exploded.where(F.col("_keep")).drop("_keep")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ripple.functions.parse import parse_income, with_quarantine_reason
 from ripple.functions.time import day_key, milli_text, ms_to_ts, second_text, window_start_ms
-from ripple.operators.ordered import Running, running, shared_watermark
+from ripple.operators.ordered import Running, change_log, running, shared_watermark
 from ripple.operators.windows import (count_or_timeout_panes, session_agg,
                                       sliding_count_window, time_window_agg,
                                       tumbling_count_window, window_apply)
@@ -544,3 +544,30 @@ def stream_window_totals(spark: SparkSession, base: str) -> DataFrame:
     from ripple.streaming.jobs import run_income_window_totals
 
     return run_income_window_totals(spark, base)
+
+
+def store_total_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per-store running income as a retract stream: retract the old total, add the new one.
+
+    Every valid line updates its store's total; consumers of an updating
+    result (a keyed table, a dashboard) apply the retraction before the new
+    value, ordered by ``(seq, change)``.
+    """
+    df = parsed_income(spark, base).where(F.col("valid")).select("seq", "store_id", "money")
+    changes = change_log(df, ["store_id"], ["seq"], "money", "total")
+    return changes.select("seq", "change", "is_add", "store_id", "total")
+
+
+STORE_TOTAL_CHANGES_SQL = _with("""
+, totals AS (
+  SELECT seq, store_id, money,
+         sum(money) OVER (PARTITION BY store_id ORDER BY seq
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS new_total,
+         row_number() OVER (PARTITION BY store_id ORDER BY seq) AS rn
+  FROM income_parsed WHERE valid
+)
+SELECT seq, 0 AS change, false AS is_add, store_id, new_total - money AS total
+FROM totals WHERE rn > 1
+UNION ALL
+SELECT seq, 1 AS change, true AS is_add, store_id, new_total AS total FROM totals
+""")

@@ -25,6 +25,7 @@ CASES = {
     "ascending_violations": (income.ascending_violations, income.ASCENDING_VIOLATIONS_SQL),
     "late_reconciliation": (income.late_reconciliation, income.LATE_RECONCILIATION_SQL),
     "window_median": (income.window_median, income.WINDOW_MEDIAN_SQL),
+    "store_total_changes": (income.store_total_changes, income.STORE_TOTAL_CHANGES_SQL),
     "daily_user_over_threshold": (events.daily_user_over_threshold,
                                   events.DAILY_USER_OVER_THRESHOLD_SQL),
 }
