@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ripple.session import apply_defaults
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -26,7 +28,10 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     than the session has cores is spread by a round-robin repartition, so
     parsing runs on every core; a large table normally arrives in many
     splits and is read as it is, and a small one is not worth a shuffle.
+    The session gets the library's defaults first (UTC clock, adaptive
+    execution), since every job renders and windows times in UTC.
     """
+    apply_defaults(spark)
     df = spark.read.parquet(table_path(base, name))
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
