@@ -52,3 +52,12 @@ def test_lookups_beyond_the_broadcast_limit(spark, con, monkeypatch):
     assert assert_same(fruit.cost_parameter_lookup(spark, base), con,
                        fruit.COST_PARAMETER_LOOKUP_SQL)
     assert assert_same(fruit.cost_broadcast(spark, base), con, fruit.COST_BROADCAST_SQL)
+
+
+def test_async_results_arrive_in_seq_order(spark):
+    from ripple.plans.kv import async_multiply, multiply_service
+
+    rows = async_multiply(spark, data_dir("sf0.001"), multiply_service(delay_s=0.0)).collect()
+    seqs = [r.seq for r in rows]
+    assert seqs == sorted(seqs)
+    assert all(r.result == r.value * 20 for r in rows)
