@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
+# Session setting that overrides the chunk size of every running scan.
+ROWS_PER_CHUNK_CONF = "ripple.scan.rowsPerChunk"
 
 _CHUNK = "_chunk"
 _KEY = "_key"
@@ -143,9 +145,16 @@ def _combine(agg: Running, local: Column, prev: Column) -> Column:
     return F.coalesce(local, prev)
 
 
+def rows_per_chunk_of(df: DataFrame, rows_per_chunk: int | None) -> int:
+    """The chunk size to use: the argument, else the session setting, else the default."""
+    if rows_per_chunk:
+        return rows_per_chunk
+    return int(df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
+
+
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
             descending: bool = False,
-            rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+            rows_per_chunk: int | None = None,
             key_count: str | None = None) -> DataFrame:
     """Add the running aggregates ``aggs`` per ``keys`` in ``order``.
 
@@ -161,6 +170,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running
     summary); shuffles shared between the branches are reused. Cut the
     lineage (``ripple.session.stage_table``) between long chains of scans.
     """
+    rows_per_chunk = rows_per_chunk_of(df, rows_per_chunk)
     sign = -1 if descending else 1
     onum = _order_number(df, order[0]) * F.lit(sign)
     # Keys travel as one struct column: struct equality matches null fields,
@@ -207,7 +217,7 @@ def _is_orderable_number(df: DataFrame, col: str) -> bool:
 
 def shared_watermark(df: DataFrame, seq: str, time_ms: str, delay_ms: int,
                      out: str = "wm",
-                     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                     rows_per_chunk: int | None = None) -> DataFrame:
     """The watermark each row meets on arrival, shared by all keys.
 
     ``out`` is the largest ``time_ms`` among rows with a smaller ``seq``
@@ -219,7 +229,7 @@ def shared_watermark(df: DataFrame, seq: str, time_ms: str, delay_ms: int,
 
 
 def change_log(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+               rows_per_chunk: int | None = None) -> DataFrame:
     """The retract stream of a running sum: each update retracts the old value, then adds the new.
 
     For every row (per ``keys`` in ``order``) the key's running sum of

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripple.operators.ordered import DEFAULT_ROWS_PER_CHUNK, Running, running
+from ripple.operators.ordered import Running, running
 from ripple.session import ship_library
 
 
@@ -38,7 +38,7 @@ def time_window_agg(df: DataFrame, keys: list[str], ts: str | Column, size: str,
 
 def session_ids(df: DataFrame, keys: list[str], time_ms: str, tie: str, gap_ms: int,
                 out: str = "session_no",
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                rows_per_chunk: int | None = None) -> DataFrame:
     """Number the sessions of each key: a new one starts after a gap over ``gap_ms``.
 
     Rows exactly ``gap_ms`` apart share a session, as do equal times. Rows
@@ -56,7 +56,7 @@ def session_ids(df: DataFrame, keys: list[str], time_ms: str, tie: str, gap_ms:
 
 def session_agg(df: DataFrame, keys: list[str], time_ms: str, tie: str, gap_ms: int,
                 aggs: list[Column],
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                rows_per_chunk: int | None = None) -> DataFrame:
     """Aggregate per key and event-time session (gap ``gap_ms``).
 
     Returns ``keys``, ``session_start`` (earliest time), ``session_end``
@@ -76,14 +76,14 @@ def session_agg(df: DataFrame, keys: list[str], time_ms: str, tie: str, gap_ms:
 
 def number_rows(df: DataFrame, keys: list[str], order: list[str], out: str = "rn",
                 key_count: str | None = None,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                rows_per_chunk: int | None = None) -> DataFrame:
     """1-based row number per key in ``order``; optionally the key's row count."""
     return running(df, keys, order, [Running(out, "count")], rows_per_chunk=rows_per_chunk,
                    key_count=key_count)
 
 
 def tumbling_count_window(df: DataFrame, keys: list[str], seq: str, value: str, size: int,
-                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                          rows_per_chunk: int | None = None) -> DataFrame:
     """Sum ``value`` over consecutive runs of ``size`` rows per key in ``seq`` order.
 
     A key's unfinished last run emits nothing. Returns ``keys``,
@@ -100,7 +100,7 @@ def tumbling_count_window(df: DataFrame, keys: list[str], seq: str, value: str,
 
 def sliding_count_window(df: DataFrame, keys: list[str], seq: str, value: str,
                          size: int, slide: int,
-                         rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                         rows_per_chunk: int | None = None) -> DataFrame:
     """At every ``slide``-th row of a key, sum that key's last ``size`` rows.
 
     The first windows may be short and are still emitted. Each row is sent to
@@ -119,7 +119,7 @@ def sliding_count_window(df: DataFrame, keys: list[str], seq: str, value: str,
 
 
 def count_or_timeout_panes(df: DataFrame, keys: list[str], seq: str, max_count: int,
-                           rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                           rows_per_chunk: int | None = None) -> DataFrame:
     """Cut each key's rows (``seq`` order) into panes of ``max_count``.
 
     A full pane fired on ``count``; a short last pane fired when its window
