@@ -163,7 +163,7 @@ FROM income_timed
 
 def tumbling_sum_over_threshold(spark: SparkSession, base: str,
                                 threshold: float = 5.0) -> DataFrame:
-    """Processing-time 10 s windows per store whose income exceeds ``threshold``.
+    """Processing-time 10 s windows per store whose income exceeds ``threshold``, as a batch.
 
     Bad lines count as store 0 with money 0.0, as the default-record parser
     makes them; the line's own time is ignored.
@@ -171,10 +171,15 @@ def tumbling_sum_over_threshold(spark: SparkSession, base: str,
     return over_threshold(parsed_income(spark, base), threshold)
 
 
+def tumbling_sum_over_threshold_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The same windows computed by a stream over the line table; the passing windows."""
+    from ripple.streaming.jobs import run_over_threshold_stream
+
+    return run_over_threshold_stream(spark, base)
+
+
 def over_threshold(parsed: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Window sums on ``received_at``; works on a batch table or a stream."""
-    if parsed.isStreaming:
-        parsed = parsed.withWatermark("received_at", "0 seconds")
+    """Window sums on ``received_at`` over a batch table, kept when above ``threshold``."""
     sums = time_window_agg(parsed, ["store_id"], "received_at", "10 seconds",
                            [F.sum("money").alias("money")])
     return sums.where(F.col("money") > threshold)

@@ -349,3 +349,27 @@ def run_login_alerts(spark: SparkSession, base: str, work: str | None = None,
         return spark.createDataFrame([], "begin_id bigint, login_id bigint, user_id string, "
                                          "ip string, outcome string")
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def run_over_threshold_stream(spark: SparkSession, base: str, work: str | None = None,
+                              folder: str | None = None, threshold: float = 5.0,
+                              lateness: str = "10 seconds") -> DataFrame:
+    """Store income per 10 s window of arrival time, from the line stream; windows over the threshold.
+
+    Bad lines count as store 0 with money 0.0. Window sums live in the
+    stream's state (dropped once arrival time is ``lateness`` past a
+    window) and every change is written to an upsert log; amounts can be
+    negative, so the threshold is applied to each window's final sum.
+    """
+    work = work or new_work_dir(spark, "income_over_threshold")
+    parsed = parse_income(_source(spark, base, "income_lines", folder))
+    sums = (parsed.withWatermark("received_at", lateness)
+            .groupBy("store_id", F.window("received_at", "10 seconds").alias("_w"))
+            .agg(F.sum("money").alias("money"))
+            .select("store_id", F.col("_w.start").alias("window_start"),
+                    F.col("_w.end").alias("window_end"), "money"))
+    for_each_batch(sums, _upsert_log_sink(f"{work}/log", ["store_id", "window_start"]),
+                   f"{work}/checkpoint", output_mode="update")
+    final = read_upsert_log(spark, f"{work}/log", ["store_id", "window_start"])
+    return final.where(F.col("money") > threshold).select(
+        "store_id", "window_start", "window_end", "money")

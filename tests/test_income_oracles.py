@@ -41,3 +41,19 @@ def test_matches_reference_sql(spark, con, name):
     fn, sql = CASES[name]
     n = assert_same(fn(spark, data_dir("sf0.01")), con, sql)
     assert n > 0
+
+
+def test_hourly_report_rerun_replaces_hours(spark):
+    from ripple.session import new_work_dir
+
+    timed = income.timed_income(spark, data_dir("sf0.01"))
+    path = new_work_dir(spark, "hourly_rerun")
+    report = income.hourly_report(timed)
+    income.write_hourly_report(report, path)
+    first = spark.read.parquet(path).count()
+    # Rewriting only the earliest hour leaves the other hours as they were.
+    earliest = report.agg({"hour_start": "min"}).first()[0]
+    income.write_hourly_report(report.where(report.hour_start == earliest), path)
+    income.write_hourly_report(report, path)
+    assert spark.read.parquet(path).count() == first
+    assert first == report.count()
