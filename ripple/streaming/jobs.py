@@ -373,3 +373,56 @@ def run_over_threshold_stream(spark: SparkSession, base: str, work: str | None =
     final = read_upsert_log(spark, f"{work}/log", ["store_id", "window_start"])
     return final.where(F.col("money") > threshold).select(
         "store_id", "window_start", "window_end", "money")
+
+
+# --- keyed state across micro-batches --------------------------------------
+
+JUMP_SCHEMA = "seq long, id long, previous int, current int"
+JUMP_STATE_SCHEMA = "last_seq long, last_value int"
+
+
+def _jumps_with_state(threshold: int):
+    """Per key: sort the batch's rows by seq, compare each with the previous value, keep the last."""
+    import pandas as pd
+
+    def step(key, batches, state):
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+        prev_seq, prev_value = state.get if state.exists else (None, None)
+        rows = rows[rows["seq"] > prev_seq] if prev_seq is not None else rows
+        if rows.empty:
+            return
+        values = rows["value"].astype("int64")
+        previous = values.shift(1)
+        if prev_value is not None:
+            previous.iloc[0] = prev_value
+        jump = (values - previous).abs() > threshold
+        out = pd.DataFrame({"seq": rows["seq"].to_numpy(), "id": rows["id"].to_numpy(),
+                            "previous": previous, "current": values})[jump.fillna(False)]
+        state.update((int(rows["seq"].iloc[-1]), int(values.iloc[-1])))
+        if len(out):
+            yield out.astype({"previous": "int32", "current": "int32"})
+
+    return step
+
+
+def value_jump_stream(records: DataFrame, threshold: int = 10) -> DataFrame:
+    """Value jumps of each key over a stream, the previous value held in keyed state."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from ripple.session import ship_library
+
+    ship_library(records.sparkSession)
+    return records.groupBy("id").applyInPandasWithState(
+        _jumps_with_state(threshold), JUMP_SCHEMA, JUMP_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def run_value_jump_stream(spark: SparkSession, base: str, work: str | None = None,
+                          folder: str | None = None) -> DataFrame:
+    """Value jumps over 10 from the ``id,value`` stream, appended to a sink and read back."""
+    from ripple.plans.kv import kept_kv
+
+    work = work or new_work_dir(spark, "kv_value_jump_stream")
+    records = kept_kv(_source(spark, base, "kv_lines", folder)).select("seq", "id", "value")
+    append_files(value_jump_stream(records), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.schema(JUMP_SCHEMA).parquet(f"{work}/out")
