@@ -68,15 +68,14 @@ def line_parse_drop_invalid(spark: SparkSession, base: str) -> DataFrame:
 LINE_PARSE_DROP_INVALID_SQL = _with("SELECT seq, name, time_ms FROM tick_valid")
 
 
-def classify(ticks: DataFrame, delay_ms: int = DELAY_MS, window_ms: int = WINDOW_MS,
-             lateness_ms: int = LATENESS_MS) -> DataFrame:
-    """Add ``wm``, ``window_start`` (epoch ms) and ``class`` to ticks.
+def with_class(marked: DataFrame, window_ms: int = WINDOW_MS,
+               lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """Add ``window_start`` (epoch ms) and ``class`` to rows carrying their watermark ``wm``.
 
     ``on_time`` when the watermark has not reached the window's last
     millisecond, ``allowed`` within the allowed lateness after it, else
     ``too_late``.
     """
-    marked = shared_watermark(ticks, "seq", "time_ms", delay_ms)
     ws = window_start_ms(F.col("time_ms"), window_ms)
     last = ws + F.lit(window_ms - 1)
     cls = (F.when(F.col("wm").isNull() | (F.col("wm") < last), F.lit("on_time"))
@@ -85,6 +84,13 @@ def classify(ticks: DataFrame, delay_ms: int = DELAY_MS, window_ms: int = WINDOW
     return marked.withColumn("window_start", ws).withColumn("class", cls)
 
 
+def classify(ticks: DataFrame, delay_ms: int = DELAY_MS, window_ms: int = WINDOW_MS,
+             lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """Add ``wm``, ``window_start`` (epoch ms) and ``class`` to ticks."""
+    marked = shared_watermark(ticks, "seq", "time_ms", delay_ms)
+    return with_class(marked, window_ms, lateness_ms)
+
+
 def lateness_classes(spark: SparkSession, base: str) -> DataFrame:
     """Each valid tick with the shared watermark it met and its lateness class."""
     ticks = valid_ticks(read_table(spark, base, "tick_lines"))
@@ -207,3 +213,10 @@ SELECT seq, name, time_ms, window_start,
        CASE WHEN class = 'too_late' THEN 'late' ELSE 'window' END AS route
 FROM tick_classed
 """)
+
+
+def allowed_lateness_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Window firings and refirings emitted by a stream as ticks arrive."""
+    from ripple.streaming.jobs import run_tick_firings
+
+    return run_tick_firings(spark, base)

@@ -426,3 +426,75 @@ def run_value_jump_stream(spark: SparkSession, base: str, work: str | None = Non
     records = kept_kv(_source(spark, base, "kv_lines", folder)).select("seq", "id", "value")
     append_files(value_jump_stream(records), f"{work}/out", f"{work}/checkpoint")
     return spark.read.schema(JUMP_SCHEMA).parquet(f"{work}/out")
+
+
+def run_tick_firings(spark: SparkSession, base: str, work: str | None = None,
+                     folder: str | None = None) -> DataFrame:
+    """Allowed-lateness firings emitted by a stream, the same whatever the batch boundaries.
+
+    Each micro-batch classifies its ticks against the carried watermark and
+    stores them. It then emits the firings it triggered: the first firing of
+    every window whose last millisecond the watermark passed during the
+    batch, and one refiring per allowed row of the batch. Only the windows it
+    touched are read back. Windows still open when the input ends fire last.
+    """
+    from ripple.plans.ticks import DELAY_MS, WINDOW_MS, lateness_firings, with_class
+
+    work = work or new_work_dir(spark, "tick_firings")
+    carried_max = CarriedMax(f"{work}/progress")
+    classed_schema = "seq long, name string, time_ms long, window_start long, class string"
+
+    def firings_of(session: SparkSession, windows: DataFrame, before: int | None) -> DataFrame:
+        rows = read_batches(session, f"{work}/classed", classed_schema, before=before)
+        rows = rows.drop("batch_id").join(windows, ["name", "window_start"], "left_semi")
+        return lateness_firings(rows)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        ticks = parse_tick(batch).where(F.col("valid")).select("seq", "name", "time_ms").persist()
+        carried = carried_max.before(session, batch_id)
+        classed = with_class(seeded_watermark(ticks, "seq", "time_ms", DELAY_MS, carried))
+        classed = classed.select("seq", "name", "time_ms", "window_start", "class").persist()
+        write_batch(classed, f"{work}/classed", batch_id)
+        batch_max = ticks.agg(F.max("time_ms")).first()[0]
+        values = [v for v in (carried, batch_max) if v is not None]
+        new_max = max(values) if values else None
+        wm_before = None if carried is None else carried - DELAY_MS
+        wm_after = None if new_max is None else new_max - DELAY_MS
+        last = F.col("window_start") + F.lit(WINDOW_MS - 1)
+        closing = F.lit(False) if wm_after is None else (last <= F.lit(wm_after))
+        if wm_before is not None:
+            closing = closing & (last > F.lit(wm_before))
+        stored = read_batches(session, f"{work}/classed", classed_schema, before=batch_id + 1)
+        closed = stored.where(closing).select("name", "window_start").distinct()
+        allowed = classed.where(F.col("class") == "allowed")
+        touched = closed.unionByName(allowed.select("name", "window_start")).distinct()
+        fired = firings_of(session, touched, batch_id + 1)
+        firsts = (fired.where(F.col("trigger_seq").isNull())
+                  .withColumn("_wsm", F.unix_millis("window_start"))
+                  .join(closed.withColumnRenamed("window_start", "_wsm"), ["name", "_wsm"],
+                        "left_semi").drop("_wsm"))
+        refires = fired.join(allowed.select(F.col("seq").alias("trigger_seq")), "trigger_seq",
+                             "left_semi").select(*firsts.columns)
+        write_batch(firsts.unionByName(refires), f"{work}/firings", batch_id)
+        carried_max.record(session, batch_id, new_max)
+        classed.unpersist()
+        ticks.unpersist()
+
+    for_each_batch(_source(spark, base, "tick_lines", folder), step, f"{work}/checkpoint")
+    progress = read_batches(spark, f"{work}/progress", "max_value bigint")
+    last_max = progress.agg(F.max("max_value")).first()[0] if progress is not None else None
+    stored = read_batches(spark, f"{work}/classed", classed_schema)
+    out_schema = ("name string, window_start timestamp, firing int, n long, trigger_seq long, "
+                  "times array<long>")
+    if stored is None:
+        return spark.createDataFrame([], out_schema)
+    final_wm = None if last_max is None else last_max - DELAY_MS
+    still_open = F.lit(True) if final_wm is None else (
+        F.col("window_start") + F.lit(WINDOW_MS - 1) > F.lit(final_wm))
+    open_windows = stored.where(still_open).select("name", "window_start").distinct()
+    flush = firings_of(spark, open_windows, None).where(F.col("trigger_seq").isNull())
+    emitted = read_batches(spark, f"{work}/firings", out_schema)
+    parts = [p.select("name", "window_start", "firing", "n", "trigger_seq", "times")
+             for p in (emitted, flush) if p is not None]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
