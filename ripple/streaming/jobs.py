@@ -498,3 +498,81 @@ def run_tick_firings(spark: SparkSession, base: str, work: str | None = None,
     parts = [p.select("name", "window_start", "firing", "n", "trigger_seq", "times")
              for p in (emitted, flush) if p is not None]
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def run_timer_expiry_stream(spark: SparkSession, base: str, work: str | None = None,
+                            folder: str | None = None, timeout_s: int = 10) -> DataFrame:
+    """Validity intervals of keyed writes under a 10 s timer, emitted by a stream.
+
+    Arrival time (``received_at``) is the clock. A write's interval is final
+    once the key's next write has arrived or the clock has passed the write
+    plus ``timeout_s``; it is emitted in the batch where that happens. Each
+    batch re-reads only writes whose timer had not yet fired (the last
+    ``timeout_s`` of arrivals). Writes still open when the input ends are
+    closed by their timers.
+    """
+    from ripple.plans.kv import kept_kv
+
+    work = work or new_work_dir(spark, "kv_timer_expiry_stream")
+    carried_max = CarriedMax(f"{work}/progress")
+    rows_schema = "seq long, id long, value int, received_at timestamp"
+    timeout_us = timeout_s * 1_000_000
+
+    def intervals(session: SparkSession, cutoff_us, before: int | None) -> DataFrame | None:
+        stored = read_batches(session, f"{work}/rows", rows_schema, before=before)
+        if stored is None:
+            return None
+        if cutoff_us is not None:
+            stored = stored.where(
+                F.unix_micros("received_at") + F.lit(timeout_us) >= F.lit(cutoff_us))
+        nxt = running(stored.withColumn("_n", F.struct("received_at", "batch_id")), ["id"],
+                      ["received_at", "seq"], [Running("_next", "last", "_n", False)],
+                      descending=True)
+        bound = F.col("received_at") + F.make_dt_interval(secs=F.lit(timeout_s))
+        expired = F.col("_next").isNull() | (bound < F.col("_next.received_at"))
+        return nxt.select("seq", "id", "value", F.col("received_at").alias("valid_from"),
+                          F.when(expired, bound).otherwise(F.col("_next.received_at"))
+                          .alias("valid_to"), expired.alias("expired"),
+                          F.col("_next.batch_id").alias("_next_batch"),
+                          (F.unix_micros("received_at") + F.lit(timeout_us)).alias("_bound_us"))
+
+    def final_by(batch_id_col, clock_us):
+        done = F.col("_next_batch").isNotNull() & (F.col("_next_batch") <= batch_id_col)
+        if clock_us is not None:
+            done = done | (F.lit(clock_us) > F.col("_bound_us"))
+        return done
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = kept_kv(batch).select("seq", "id", "value", "received_at").persist()
+        write_batch(rows, f"{work}/rows", batch_id)
+        carried = carried_max.before(session, batch_id)
+        batch_max = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        values = [v for v in (carried, batch_max) if v is not None]
+        clock = max(values) if values else None
+        got = intervals(session, carried, batch_id + 1)
+        if got is not None:
+            now = final_by(F.lit(batch_id), clock)
+            before = final_by(F.lit(batch_id - 1), carried)
+            write_batch(got.where(now & ~before).drop("_next_batch", "_bound_us"),
+                        f"{work}/out", batch_id)
+        carried_max.record(session, batch_id, clock)
+        rows.unpersist()
+
+    for_each_batch(_source(spark, base, "kv_lines", folder), step, f"{work}/checkpoint")
+    out_schema = ("seq long, id long, value int, valid_from timestamp, valid_to timestamp, "
+                  "expired boolean")
+    progress = read_batches(spark, f"{work}/progress", "max_value bigint")
+    clock = progress.agg(F.max("max_value")).first()[0] if progress is not None else None
+    rest = intervals(spark, clock, None)
+    emitted = read_batches(spark, f"{work}/out", out_schema)
+    parts = []
+    if emitted is not None:
+        parts.append(emitted.drop("batch_id"))
+    if rest is not None:
+        open_now = F.col("_next_batch").isNull() & ~(F.lit(clock if clock is not None else -1)
+                                                      > F.col("_bound_us"))
+        parts.append(rest.where(open_now).drop("_next_batch", "_bound_us"))
+    if not parts:
+        return spark.createDataFrame([], out_schema)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
