@@ -61,23 +61,30 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# Folders picked for local sessions that had no checkpoint setting, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``. A local session without the setting
-    gets a new folder under the system temp dir, which is then recorded as the
-    session's checkpoint dir. A cluster session without it is an error: a
+    gets a new folder under the system temp dir, which becomes the context's
+    checkpoint dir for the rest of the application. A cluster session
+    without it is an error: a
     machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root:
+        root = _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
     if not root:
         if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
         root = tempfile.mkdtemp(prefix="ripple-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
