@@ -58,9 +58,20 @@ def stream_files(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it lives."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one table that sits as ``<name>.parquet`` in ``base``."""
-    schema = read_table(spark, base, name).schema
+    """Stream one table stored as ``<name>.parquet`` in ``base``: a file, or a folder of files."""
+    path = table_path(base, name)
+    schema = spark.read.parquet(path).schema
+    if _is_folder(spark, path):
+        return stream_files(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     return stream_files(spark, base, schema, glob=f"{name}.parquet",
                         max_files_per_trigger=max_files_per_trigger)

@@ -27,3 +27,24 @@ def test_text_scan_keeps_carriage_returns(spark):
     back = sorted((r.k, r.value) for r in text_scan(spark, path, "k").collect())
     assert back == sorted([("a", "x\r"), ("a", ""), ("b c", "tab\there"), ("a", "x\r")])
     assert {d for d in os.listdir(path) if d.startswith("k=")} == {"k=a", "k=b c"}
+
+
+def test_stream_table_reads_a_table_folder(spark):
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from ripple.streaming import jobs
+    from tests.oracle import assert_same, data_dir, duck
+    from ripple.plans import income
+
+    base = tempfile.mkdtemp(prefix="ripple-folder-table-")
+    folder = os.path.join(base, "income_lines.parquet")
+    os.makedirs(folder)
+    table = pq.read_table(os.path.join(data_dir("sf0.01"), "income_lines.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(folder, "part-0.parquet"))
+    pq.write_table(table.slice(half), os.path.join(folder, "part-1.parquet"))
+    got = jobs.run_resumable_totals(spark, base)
+    assert assert_same(got, duck(data_dir("sf0.01")), income.RESUMABLE_STORE_TOTALS_SQL) > 0
