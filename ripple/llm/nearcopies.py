@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.llm.batches import Piece, pieces
+from ripple.llm.bitmap import bitmap, marked
 from ripple.llm.graph import components
 from ripple.llm.rolling import BYTE_VALUES, SpanHash, mix
 from ripple.session import ship_library, stage_table
@@ -41,8 +42,6 @@ from ripple.session import ship_library, stage_table
 BINS, ROWS = 512, 8
 # Differing sketch bits of two sets of similarity 0.8 number 51 on average, 7 as their deviation.
 SKETCH_BITS = 110
-# Bits of the filter that keeps documents without candidates out of the confirming joins.
-FILTER_BITS = 1 << 24
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -116,8 +115,7 @@ def _sketches(words: int):
 def _full_sets(words: int, marks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = batch.column(2).to_numpy(zero_copy_only=False)
-            batch = batch.filter(pa.array(marks[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1))
+            batch = batch.filter(pa.array(marked(marks, batch.column(0).to_numpy(zero_copy_only=False))))
             for piece in pieces(batch.column(1)):
                 sets = [s.view(np.int64) for s in shingle_sets(piece, words)]
                 yield pa.RecordBatch.from_arrays(
@@ -126,27 +124,12 @@ def _full_sets(words: int, marks: np.ndarray):
     return run
 
 
-def _slot(column) -> F.Column:
-    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).cast("int")
-
-
-def _marks(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which every id has its bit set; others are set by chance."""
-    marks = np.zeros(FILTER_BITS // 8, np.uint8)
-    slots = ids.select(_slot(ids.columns[0]).alias("s")).groupBy(F.shiftright("s", 5).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1, s & 31)")).alias("bits"))
-    words = marks.view("<i4")
-    for word, bits in slots.toLocalIterator():
-        words[word] = bits
-    return marks
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     spark = pairs.sparkSession
     ids = pairs.select("a").union(pairs.select("b"))
-    marks = _marks(ids)
-    sets = texts.select("id", "text", _slot("id").alias("slot")).mapInArrow(
+    marks = bitmap(ids)
+    sets = texts.where("id is not null").mapInArrow(
         _full_sets(words, marks), "id long, shingles array<long>")
     sets = stage_table(sets, "shingle-sets")
     shared = F.size(F.array_intersect("x", "y"))
