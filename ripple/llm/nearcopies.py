@@ -7,8 +7,9 @@ densification), so short documents compare fairly too. Eight bins at a time
 make 64 banded buckets.
 
 1. Documents with equal sets become one class, represented by its smallest id.
-2. In every bucket each class is paired with the smallest one only: a star,
-   so pairs grow with the members and not with their square.
+2. In every bucket each class is paired with one centre only: a star, so pairs
+   grow with the members and not with their square. The centre is the class that
+   shares most places in buckets, as the text does from which copies were made.
 3. The pairs are confirmed on the full sets, and the links give components.
 4. A star misses a link between two members that both differ from its centre.
    So members that are not in their centre's component are compared with the
@@ -41,7 +42,7 @@ from ripple.session import ship_library, stage_table
 
 BINS, ROWS = 512, 8
 # Differing sketch bits of two sets of similarity 0.8 number 51 on average, 7 as their deviation.
-SKETCH_BITS = 110
+SKETCH_BITS = 80
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -155,16 +156,22 @@ def classes(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_
         F.min("id").alias("node"))
     nodes = found.join(same_set, ["set_a", "set_b", "n_shingles"]).where("id = node")
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    stars = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-    members = stage_table(members.join(stars.where("centre < last").drop("last"), "bucket").distinct(), "buckets")
-    pairs = stage_table(members.where("node > centre").select(
-        F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), "near-pairs")
+    shared = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("size"))
+    members = stage_table(members.join(shared.where("a < b").select("bucket", "size"), "bucket").distinct(), "buckets")
+    # What copies were made from is in more and larger buckets than any copy: it makes the best centre.
+    company = members.groupBy("node").agg(F.sum("size").alias("company"))
+    centres = stage_table(members.join(company, "node").groupBy("bucket").agg(
+        F.max(F.struct("company", (-F.col("node")).alias("minus"))).alias("top")).select(
+        "bucket", (-F.col("top")["minus"]).alias("centre")), "centres")
+    pairs = stage_table(members.join(centres, "bucket").where("node <> centre").select(
+        F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct(), "near-pairs")
     links = _confirmed(pairs, texts, words, percent)
     parts = components(links)
 
     placed = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    centres = placed.where("node = centre").select("bucket", F.col("component").alias("main"))
-    apart = placed.join(centres, "bucket").where("component <> main")
+    mains = placed.join(centres.withColumnRenamed("centre", "node"), ["bucket", "node"]).select(
+        "bucket", F.col("component").alias("main"))
+    apart = placed.join(mains, "bucket").where("component <> main")
     if not apart.isEmpty():
         sketch = nodes.select("node", "sketch", "n_shingles")
         open_buckets = apart.select("bucket").distinct()
