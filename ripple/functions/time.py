@@ -15,11 +15,6 @@ def ms_to_ts(ms: Column) -> Column:
     return F.when(ms.between(MIN_TS_MS, MAX_TS_MS), F.timestamp_millis(ms))
 
 
-def ts_to_ms(ts: Column) -> Column:
-    """A timestamp as epoch milliseconds."""
-    return F.unix_millis(ts)
-
-
 def window_start_ms(ms: Column, size_ms: int) -> Column:
     """Start of the epoch-aligned window of ``size_ms`` holding ``ms``."""
     return ms - F.pmod(ms, F.lit(size_ms).cast("bigint"))
@@ -38,8 +33,3 @@ def second_text(ms: Column) -> Column:
 def milli_text(ms: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss:SSS`` of an epoch-millisecond time."""
     return F.date_format(ms_to_ts(ms), "yyyy-MM-dd HH:mm:ss:SSS")
-
-
-def current_time_text(fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """The query's current time as text; one value per query or micro-batch."""
-    return F.date_format(F.current_timestamp(), fmt)

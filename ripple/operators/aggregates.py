@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripple.session import ship_library
+from ripple.session import ship_library, stage_table
 
 
 def _misra_gries(column: str, capacity: int):
@@ -49,7 +49,8 @@ def heavy_hitters(items: DataFrame, column: str, support: float, error: float) -
     capacity = math.ceil(1.0 / error)
     summaries = items.select(column).mapInPandas(
         _misra_gries(column, capacity), f"item {items.schema[column].dataType.simpleString()}, n bigint")
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("n"))
+    # The merged summaries are small and read twice: written once, so the items are scanned once.
+    merged = stage_table(summaries.groupBy("item").agg(F.sum("n").alias("n")), "frequent-items")
     total = merged.where(F.col("item").isNull()).select(F.col("n").alias("_total"))
     found = merged.where(F.col("item").isNotNull()).crossJoin(F.broadcast(total))
     return (found.where(F.col("n") > F.lit(support - error) * F.col("_total"))
@@ -60,14 +61,3 @@ def records_per_task(df: DataFrame) -> DataFrame:
     """Rows read by each task (non-empty partitions only): ``task``, ``n``."""
     return (df.select(F.spark_partition_id().alias("task")).groupBy("task")
             .agg(F.count(F.lit(1)).alias("n")))
-
-
-def group_reduce(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-                 schema: str) -> DataFrame:
-    """Hand each group to ``fn`` as a pandas frame.
-
-    For sums, counts and other built-in aggregates prefer ``groupBy().agg``,
-    which combines on the map side; a reducer sees the whole group at once.
-    """
-    ship_library(df.sparkSession)
-    return df.groupBy(*keys).applyInPandas(fn, schema)

@@ -467,16 +467,6 @@ FROM classed GROUP BY store_id, w
 """)
 
 
-def final_window_totals(timed: DataFrame) -> DataFrame:
-    """Per store and 10 s window, the totals of rows a 3 s watermark keeps."""
-    marked = classify_window_lateness(timed)
-    kept = marked.where(~F.col("is_late"))
-    return kept.groupBy("store_id", "window_start_ms").agg(
-        F.sum("money").alias("money"), F.count(F.lit(1)).alias("n")).select(
-        "store_id", ms_to_ts(F.col("window_start_ms")).alias("window_start"),
-        ms_to_ts(F.col("window_start_ms") + 10_000).alias("window_end"), "money", "n")
-
-
 STREAM_WINDOW_TOTALS_SQL = _with(_WM_CTE + """
 SELECT store_id, make_timestamp(w * 1000) AS window_start,
        make_timestamp((w + 10000) * 1000) AS window_end, sum(money) AS money, count(*) AS n
@@ -486,18 +476,6 @@ FROM classed WHERE NOT is_late GROUP BY store_id, w
 
 # --- user window function --------------------------------------------------
 
-def median_of_window(key: tuple, records: pd.DataFrame) -> dict:
-    """User window function: one store window's records in, one summary row out."""
-    store_id, start_ms = key
-    money = np.sort(records["money"].to_numpy())
-    n = len(money)
-    mid = n // 2
-    median = float(money[mid]) if n % 2 else float((money[mid - 1] + money[mid]) / 2.0)
-    seqs = records["seq"].to_numpy()
-    return {"store_id": store_id, "window_start_ms": start_ms, "n": n, "median_money": median,
-            "first_seq": int(seqs.min()), "last_seq": int(seqs.max())}
-
-
 def median_of_windows(records: pd.DataFrame) -> pd.DataFrame:
     """User window function over several complete store windows at once."""
     grouped = records.groupby(["store_id", "window_start_ms"], sort=False)
@@ -556,11 +534,13 @@ def store_total_changes(spark: SparkSession, base: str) -> DataFrame:
 
     Every valid line updates its store's total; consumers of an updating
     result (a keyed table, a dashboard) apply the retraction before the new
-    value, ordered by ``(seq, change)``.
+    value, ordered by ``(seq, change)``. Totals are exact decimals until the
+    end, so a retraction equals the total that was emitted before it.
     """
-    df = parsed_income(spark, base).where(F.col("valid")).select("seq", "store_id", "money")
+    df = parsed_income(spark, base).where(F.col("valid")).select(
+        "seq", "store_id", F.col("money").cast("decimal(38,10)").alias("money"))
     changes = change_log(df, ["store_id"], ["seq"], "money", "total")
-    return changes.select("seq", "change", "is_add", "store_id", "total")
+    return changes.select("seq", "change", "is_add", "store_id", F.col("total").cast("double").alias("total"))
 
 
 STORE_TOTAL_CHANGES_SQL = _with("""

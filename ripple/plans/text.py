@@ -135,8 +135,7 @@ def word_length_split(spark: SparkSession, base: str) -> DataFrame:
     path = new_work_dir(spark, "word_length_split")
     counts = tagged_word_counts(_lines(spark, base))
     counts.write.mode("overwrite").partitionBy("tag").parquet(path)
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    return spark.read.parquet(path).select(F.col("tag").cast("string"), "word", "n")
+    return spark.read.schema("word string, n bigint, tag string").parquet(path).select("tag", "word", "n")
 
 
 WORD_LENGTH_SPLIT_SQL = f"""

@@ -17,28 +17,14 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# Smallest table (bytes on disk) worth spreading over more tasks than its splits.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Batch scan of one table.
+    """Batch scan of one table, in the splits that it is stored in.
 
-    Parquet is split by row group. A sizeable table stored in fewer splits
-    than the session has cores is spread by a round-robin repartition, so
-    parsing runs on every core; a large table normally arrives in many
-    splits and is read as it is, and a small one is not worth a shuffle.
     The session gets the library's defaults first (UTC clock, adaptive
     execution), since every job renders and windows times in UTC.
     """
     apply_defaults(spark)
-    df = spark.read.parquet(table_path(base, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        if size >= SPREAD_MIN_BYTES:
-            df = df.repartition(cores)
-    return df
+    return spark.read.parquet(table_path(base, name))
 
 
 def stream_files(spark: SparkSession, folder: str, schema: StructType,

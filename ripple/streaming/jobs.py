@@ -26,6 +26,9 @@ from ripple.streaming.runner import append_files, for_each_batch
 from ripple.streaming.state import (CarriedMax, read_batches, read_upsert_log,
                                     write_batch)
 
+# Sums of money in this type do not depend on the order of addition.
+EXACT = "decimal(38,10)"
+
 
 def _source(spark: SparkSession, base: str, table: str, folder: str | None) -> DataFrame:
     """The stream of ``table``: its file in ``base``, or every file of ``folder``."""
@@ -108,32 +111,45 @@ def run_latest_by_id(spark: SparkSession, base: str, work: str | None = None,
 # --- files partitioned by key ----------------------------------------------
 
 def run_partitioned_files(spark: SparkSession, base: str, work: str | None = None,
-                          folder: str | None = None,
-                          dedup_delay: str = "1 hour") -> DataFrame:
-    """Decoded messages into folders by topic and event date, exactly once.
-
-    Redelivered copies are dropped by a deduplication whose state expires
-    ``dedup_delay`` behind the broker time, copies being identical in it.
-    Corrupt messages go to a quarantine folder. The file sink commits each
-    batch with its progress, so restarts add no duplicates.
+                          folder: str | None = None) -> DataFrame:
+    """Decoded messages into folders by topic and event date, each message once.
+
+    A redelivered message is dropped by comparing the batch with what earlier
+    batches wrote for the same topic and date, however long ago: no state
+    expires, so no late first delivery is lost. Every batch writes folders of
+    its own, which a replay replaces. Corrupt messages go to a quarantine table.
     """
     from ripple.plans.kafka import MESSAGE_KEY, decode_messages, event_date
 
     work = work or new_work_dir(spark, "kafka_partitioned_files")
-    messages = (_source(spark, base, "kafka_records", folder)
-                .withWatermark("timestamp", dedup_delay)
-                .dropDuplicates([*MESSAGE_KEY, "timestamp"]))
-    decoded = decode_messages(messages).withColumn("dt", event_date(F.col("time_ms")))
-    good = decoded.where(F.col("status") != "corrupt").select(
-        *MESSAGE_KEY, "id", "data", "time_ms", "dt", "status")
-    bad = decoded.where(F.col("status") == "corrupt").select(*MESSAGE_KEY, "key", "value")
-    append_files(bad, f"{work}/quarantine", f"{work}/checkpoint_quarantine")
-    append_files(good, f"{work}/messages", f"{work}/checkpoint_messages",
-                 partition_by=["topic", "dt"])
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    return spark.read.parquet(f"{work}/messages").select(
-        F.col("topic").cast("string"), "partition", "offset", "id", "data", "time_ms",
-        F.col("dt").cast("string"))
+    places = {
+        "messages": (["id", "data", "time_ms", "status", "dt"], "status <> 'corrupt'", ["topic", "dt"]),
+        "quarantine": (["key", "value"], "status = 'corrupt'", ["topic"]),
+    }
+    schemas = {}
+
+    def place(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_messages(batch.dropDuplicates(MESSAGE_KEY)).withColumn(
+            "dt", event_date(F.col("time_ms")))
+        for name, (columns, condition, folders) in places.items():
+            rows = decoded.where(condition).select(*MESSAGE_KEY, *columns)
+            earlier = read_batches(spark, f"{work}/{name}", schemas[name], before=batch_id)
+            if earlier is not None:
+                rows = rows.join(earlier.select(*{*MESSAGE_KEY, *folders}), [*{*MESSAGE_KEY, *folders}], "left_anti")
+            (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*folders, "batch_id")
+             .parquet(f"{work}/{name}"))
+
+    source = _source(spark, base, "kafka_records", folder)
+    shape = decode_messages(source).withColumn("dt", F.lit(""))
+    for name, (columns, _, _) in places.items():
+        schemas[name] = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                                  for f in shape.select(*MESSAGE_KEY, *columns).schema)
+    for_each_batch(source, place, f"{work}/checkpoint")
+    out = read_batches(spark, f"{work}/messages", schemas["messages"])
+    if out is None:
+        out = spark.createDataFrame([], schemas["messages"])
+    return out.select("topic", "partition", "offset", "id", "data", "time_ms", "dt")
 
 
 # --- SQL over a stream -----------------------------------------------------
@@ -352,27 +368,35 @@ def run_login_alerts(spark: SparkSession, base: str, work: str | None = None,
 
 
 def run_over_threshold_stream(spark: SparkSession, base: str, work: str | None = None,
-                              folder: str | None = None, threshold: float = 5.0,
-                              lateness: str = "10 seconds") -> DataFrame:
+                              folder: str | None = None, threshold: float = 5.0) -> DataFrame:
     """Store income per 10 s window of arrival time, from the line stream; windows over the threshold.
 
-    Bad lines count as store 0 with money 0.0. Window sums live in the
-    stream's state (dropped once arrival time is ``lateness`` past a
-    window) and every change is written to an upsert log; amounts can be
-    negative, so the threshold is applied to each window's final sum.
+    Bad lines count as store 0 with money 0.0. Every micro-batch writes its
+    own sums per window under its batch id, and reading adds them up: a file
+    may arrive however late, a replayed batch replaces its sums, and the
+    stream keeps no state. Sums are exact decimals, so neither the order of
+    addition nor the cut of the batches can move a window over the threshold.
     """
     work = work or new_work_dir(spark, "income_over_threshold")
     parsed = parse_income(_source(spark, base, "income_lines", folder))
-    sums = (parsed.withWatermark("received_at", lateness)
-            .groupBy("store_id", F.window("received_at", "10 seconds").alias("_w"))
-            .agg(F.sum("money").alias("money"))
-            .select("store_id", F.col("_w.start").alias("window_start"),
-                    F.col("_w.end").alias("window_end"), "money"))
-    for_each_batch(sums, _upsert_log_sink(f"{work}/log", ["store_id", "window_start"]),
-                   f"{work}/checkpoint", output_mode="update")
-    final = read_upsert_log(spark, f"{work}/log", ["store_id", "window_start"])
-    return final.where(F.col("money") > threshold).select(
-        "store_id", "window_start", "window_end", "money")
+    lines = parsed.select("store_id", "received_at", F.col("money").cast(EXACT).alias("money"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = (batch.groupBy("store_id", F.window("received_at", "10 seconds").alias("_w"))
+                .agg(F.sum("money").alias("money"))
+                .select("store_id", F.col("_w.start").alias("window_start"),
+                        F.col("_w.end").alias("window_end"), "money"))
+        write_batch(sums, f"{work}/sums", batch_id)
+
+    for_each_batch(lines, add, f"{work}/checkpoint")
+    store = parsed.schema["store_id"].dataType.simpleString()
+    schema = f"store_id {store}, window_start timestamp, window_end timestamp, money {EXACT}"
+    sums = read_batches(spark, f"{work}/sums", schema)
+    if sums is None:
+        sums = spark.createDataFrame([], schema)
+    final = sums.groupBy("store_id", "window_start", "window_end").agg(F.sum("money").alias("money"))
+    return final.where(F.col("money") > F.lit(threshold)).select(
+        "store_id", "window_start", "window_end", F.col("money").cast("double").alias("money"))
 
 
 # --- keyed state across micro-batches --------------------------------------

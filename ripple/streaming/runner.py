@@ -13,17 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-DEFAULT_TIMEOUT_S = 1800
 
-
-def run_available_now(writer: DataStreamWriter, checkpoint: str,
-                      timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+def run_available_now(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start ``writer`` with ``availableNow`` on ``checkpoint`` and wait until it stops."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"stream did not finish within {timeout_s} s")
+        query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
     finally:
@@ -32,21 +27,20 @@ def run_available_now(writer: DataStreamWriter, checkpoint: str,
 
 
 def append_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                 partition_by: list[str] | None = None,
-                 timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+                 partition_by: list[str] | None = None) -> None:
     """Append a stream to a file table; the file sink commits each batch exactly once."""
     writer = stream.writeStream.format(fmt).outputMode("append").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    run_available_now(writer, checkpoint, timeout_s)
+    run_available_now(writer, checkpoint)
 
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                   output_mode: str = "append", timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+                   output_mode: str = "append") -> None:
     """Run ``fn(batch, batch_id)`` for every micro-batch of ``stream``.
 
     ``fn`` must be idempotent per ``batch_id``: after a failure the last
     batch is replayed with the same id and the same rows.
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(fn)
-    run_available_now(writer, checkpoint, timeout_s)
+    run_available_now(writer, checkpoint)

@@ -32,7 +32,9 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None,
         reader = reader.schema(f"{schema}, batch_id bigint")
     try:
         df = reader.parquet(root)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         df = df.where(F.col("batch_id") < before)
@@ -61,6 +63,7 @@ def read_upsert_log(spark: SparkSession, root: str, keys: list[str]) -> DataFram
     """The newest row per key across all batches of an upsert log (map-side combined)."""
     log = spark.read.parquet(root)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = F.max_by(F.struct(*values), "batch_id").alias("_row")
+    # Folder names may be read as text, where batch 9 would follow batch 11.
+    newest = F.max_by(F.struct(*values), F.col("batch_id").cast("bigint")).alias("_row")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{c}").alias(c)
                                                           for c in values])
