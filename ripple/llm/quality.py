@@ -78,17 +78,18 @@ def _count(good: np.ndarray):
 
 def log_ratios(docs: DataFrame, good: np.ndarray, key: str = "doc_id", text: str = "text") -> np.ndarray:
     """The clipped log ratio of each bucket, from counts over all of ``docs``; ``good`` holds the target's ids."""
-    counts = docs.select(F.col(key), F.col(text)).where(f"`{key}` is not null").mapInArrow(
+    counts = stage_table(docs.select(F.col(key), F.col(text)).where(f"`{key}` is not null").mapInArrow(
         _count(good), "bucket int, raw long, target long").groupBy("bucket").agg(
-        F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    raw, target = np.zeros((2, 1 << BUCKET_BITS))
-    raw[counts["bucket"]] = counts["raw"]
-    target[counts["bucket"]] = counts["target"]
-    if not target.any():
-        return np.zeros(len(raw), np.float32)
-    expected = raw * (target.sum() / raw.sum())
-    ratios = np.where(raw >= MIN_COUNT, np.log((target + 1) / (expected + 1)), 0)
-    return np.minimum(ratios + MARGIN, 0).astype(np.float32)
+        F.sum("raw").alias("raw"), F.sum("target").alias("target")), "ngram-counts")
+    raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
+    ratios = np.zeros(1 << BUCKET_BITS, np.float32)
+    if target:
+        # Only the few n-grams that count against a text leave the cluster.
+        ratio = F.log((F.col("target") + 1) / (F.col("raw") * F.lit(target / raw) + 1)) + MARGIN
+        telling = counts.where(F.col("raw") >= MIN_COUNT).select("bucket", ratio.cast("float").alias("ratio")).where(
+            "ratio < 0").toPandas()
+        ratios[telling["bucket"]] = telling["ratio"]
+    return ratios
 
 
 def weigh(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
