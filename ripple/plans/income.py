@@ -8,7 +8,6 @@ Each job takes ``(spark, base)`` where ``base`` is the folder holding the
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
