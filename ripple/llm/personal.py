@@ -71,8 +71,10 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     if not _SIGNAL.search(text):
         return []
     found = [(0, a, b) for a, b in _emails(text)]
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255
-                                                               for p in m[0].split("."))]
+    for m in _IP.finditer(text):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in parts):
+            found.append((1, *m.span()))
     for m in _CARD.finditer(text):
         digits = _digits(m[0])
         if 13 <= len(digits) <= 19 and _luhn(digits):
