@@ -13,8 +13,9 @@ make 64 banded buckets.
 3. The pairs are confirmed on the full sets, and the links give components.
 4. A star misses a link between two members that both differ from its centre.
    So members that are not in their centre's component are compared with the
-   members of other components in the same bucket, first by a 512-bit sketch
-   that only rules out pairs far below the threshold, then on the full sets.
+   members of other components in the same bucket, first by a sketch of four
+   bits per bin that only rules out pairs far below the threshold, then on the
+   full sets.
 
 A link of the given similarity shares a bucket with a probability of 1 - 8e-6
 at 0.8, more above. Nothing is capped.
@@ -28,10 +29,11 @@ are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.llm.batches import Piece, pieces
@@ -41,8 +43,8 @@ from ripple.llm.rolling import BYTE_VALUES, SpanHash, mix
 from ripple.session import ship_library, stage_table
 
 BINS, ROWS = 512, 8
-# Differing sketch bits of two sets of similarity 0.8 number 51 on average, 7 as their deviation.
-SKETCH_BITS = 80
+#: Bits kept of each bin's hash. They are stored by place: first the lowest bit of all bins, and so on.
+SKETCH_BITS = 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -88,8 +90,24 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def _most_differing(percent: int) -> int:
+    """Bins in which the sketches of two linked sets may differ: 4.5 deviations above what the threshold gives."""
+    share = (1 - percent / 100) * (1 - 2.0 ** -SKETCH_BITS)
+    return int(BINS * share + 4.5 * (BINS * share * (1 - share)) ** 0.5) + 1
+
+
+def _differing_bins(a: str, b: str) -> Column:
+    """The number of bins whose bits differ between two sketches."""
+    words = BINS // 64
+
+    def either(word: int) -> Column:
+        return reduce(Column.bitwiseOR, (F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(word, SKETCH_BITS * words, words)))
+    return sum(F.bit_count(either(word)) for word in range(words))
+
+
 def _sketches(words: int):
     places = np.arange(BINS, dtype=np.uint64)
+    levels = np.arange(SKETCH_BITS, dtype=np.uint64)[:, None]
     bands = np.arange(BINS // ROWS, dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +120,7 @@ def _sketches(words: int):
                         continue
                     own = signature(shingles)
                     buckets = mix((own.reshape(-1, ROWS) * _ROW_WEIGHTS).sum(1) + bands)
-                    bits = np.packbits((mix(own + places) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+                    bits = np.packbits((mix(own + places) >> levels & np.uint64(1)).astype(np.uint8)).view(np.int64)
                     both = shingles.sum(), mix(shingles).sum()
                     rows.append((len(shingles), *(int(x.astype(np.int64)) for x in both),
                                  buckets.view(np.int64), bits))
@@ -180,9 +198,8 @@ def classes(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_
             F.col("n_shingles").alias("n_b"))
         apart = apart.join(sketch, "node").select(
             "bucket", F.col("node").alias("a"), F.col("component").alias("part_a"), "sketch", "n_shingles")
-        differing = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(BINS // 64))
         more = apart.join(others, "bucket").where(
-            (F.col("part_a") != F.col("part_b")) & (differing <= SKETCH_BITS)
+            (F.col("part_a") != F.col("part_b")) & (_differing_bins("sketch", "sketch_b") <= _most_differing(percent))
             & (F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent))
         more = stage_table(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                            .join(pairs, ["a", "b"], "left_anti"), "near-pairs")
