@@ -15,7 +15,7 @@ make 64 banded buckets.
    So members that are not in their centre's component are compared with the
    members of other components in the same bucket, first by a sketch of four
    bits per bin that only rules out pairs far below the threshold, then on the
-   full sets.
+   full sets. A pair that shares several buckets is compared in one of them.
 
 A link of the given similarity shares a bucket with a probability of 1 - 8e-6
 at 0.8, more above. Nothing is capped.
@@ -105,6 +105,11 @@ def _differing_bins(a: str, b: str) -> Column:
     return sum(F.bit_count(either(word)) for word in range(words))
 
 
+def _mark(bucket: Column) -> Column:
+    """The upper half of a bucket's hash."""
+    return F.shiftright(bucket, 32).cast("int")
+
+
 def _sketches(words: int):
     places = np.arange(BINS, dtype=np.uint64)
     levels = np.arange(SKETCH_BITS, dtype=np.uint64)[:, None]
@@ -191,16 +196,20 @@ def classes(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_
         "bucket", F.col("component").alias("main"))
     apart = placed.join(mains, "bucket").where("component <> main")
     if not apart.isEmpty():
-        sketch = nodes.select("node", "sketch", "n_shingles")
+        # Each pair is compared in one of its common buckets: the one with the smallest mark.
+        sketch = nodes.select("node", "sketch", "n_shingles", F.transform("buckets", _mark).alias("marks"))
         open_buckets = apart.select("bucket").distinct()
-        others = placed.join(open_buckets, "bucket", "left_semi").join(sketch, "node").select(
+        others = placed.join(mains, "bucket").join(open_buckets, "bucket", "left_semi").join(sketch, "node").select(
             "bucket", F.col("node").alias("b"), F.col("component").alias("part_b"), F.col("sketch").alias("sketch_b"),
-            F.col("n_shingles").alias("n_b"))
+            F.col("n_shingles").alias("n_b"), F.col("marks").alias("marks_b"),
+            (F.col("component") != F.col("main")).alias("apart_b"))
         apart = apart.join(sketch, "node").select(
-            "bucket", F.col("node").alias("a"), F.col("component").alias("part_a"), "sketch", "n_shingles")
+            "bucket", F.col("node").alias("a"), F.col("component").alias("part_a"), "sketch", "n_shingles", "marks")
         more = apart.join(others, "bucket").where(
-            (F.col("part_a") != F.col("part_b")) & (_differing_bins("sketch", "sketch_b") <= _most_differing(percent))
-            & (F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent))
+            (F.col("part_a") != F.col("part_b")) & (~F.col("apart_b") | (F.col("a") < F.col("b")))
+            & (F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent)
+            & (_differing_bins("sketch", "sketch_b") <= _most_differing(percent))
+            & (F.array_min(F.array_intersect("marks", "marks_b")) == _mark(F.col("bucket"))))
         more = stage_table(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                            .join(pairs, ["a", "b"], "left_anti"), "near-pairs")
         if not more.isEmpty():
