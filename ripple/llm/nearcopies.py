@@ -14,8 +14,8 @@ make 64 banded buckets.
 4. A star misses a link between two members that both differ from its centre.
    So members that are not in their centre's component are compared with the
    members of other components in the same bucket, first by a sketch of four
-   bits per bin that only rules out pairs far below the threshold, then on the
-   full sets. A pair that shares several buckets is compared in one of them.
+   bits per bin that only rules out pairs far below the threshold, also by what
+   both have in common against the centre, then on the full sets. A pair that shares several buckets is compared in one of them.
 
 A link of the given similarity shares a bucket with a probability of 1 - 8e-6
 at 0.8, more above. Nothing is capped.
@@ -96,13 +96,15 @@ def _most_differing(percent: int) -> int:
     return int(BINS * share + 4.5 * (BINS * share * (1 - share)) ** 0.5) + 1
 
 
-def _differing_bins(a: str, b: str) -> Column:
-    """The number of bins whose bits differ between two sketches."""
+def _either(a: str, b: str, word: int) -> Column:
+    """A word with a bit for each of its 64 bins: whether two sketches differ there."""
     words = BINS // 64
+    return reduce(Column.bitwiseOR, (F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(word, SKETCH_BITS * words, words)))
 
-    def either(word: int) -> Column:
-        return reduce(Column.bitwiseOR, (F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(word, SKETCH_BITS * words, words)))
-    return sum(F.bit_count(either(word)) for word in range(words))
+
+def _differing_bins(a: str, b: str) -> Column:
+    """The number of bins whose bits differ between two sketches."""
+    return sum(F.bit_count(_either(a, b, word)) for word in range(BINS // 64))
 
 
 def _mark(bucket: Column) -> Column:
@@ -148,20 +150,42 @@ def _full_sets(words: int, marks: np.ndarray):
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    spark = pairs.sparkSession
+def _measured(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """The pairs (a, b) with the number of shingles that their full sets share (``both``) and that either has."""
     ids = pairs.select("a").union(pairs.select("b"))
     marks = bitmap(ids)
     sets = texts.where("id is not null").mapInArrow(
         _full_sets(words, marks), "id long, shingles array<long>")
     sets = stage_table(sets, "shingle-sets")
-    shared = F.size(F.array_intersect("x", "y"))
     return stage_table(
         pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
         .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-        .where(shared * (100 + percent) >= (F.size("x") + F.size("y")) * percent)
-        .select("a", "b").distinct(), "near-links")
+        .select("a", "b", F.size(F.array_intersect("x", "y")).alias("both"),
+                (F.size("x") + F.size("y")).alias("sizes")).distinct(), "measured-pairs")
+
+
+def _links(measured: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    return measured.where(F.col("both") * (100 + percent) >= F.col("sizes") * percent).select("a", "b")
+
+
+def _share_differences(percent: int) -> Column:
+    """Whether members a and b of a bucket can be linked, given how each differs from its centre.
+
+    What a and b have in common against the centre makes up for the distance
+    that each has from it: the shingles in which both differ from the centre
+    number half of (distance of a + distance of b - distance between a and b).
+    So a link leaves many bins in which a and b agree with each other but not
+    with the centre. Pairs with fewer, by 4.5 deviations, are ruled out.
+    """
+    sizes = F.col("n_a") + F.col("n_b")
+    apart = 2 * F.col("n_centre") + sizes - 2 * (F.col("both_a") + F.col("both_b"))
+    common = (apart - sizes * ((100 - percent) / (100 + percent))) / 2
+    union = sizes * (100 / (100 + percent)) + F.col("n_centre") - F.greatest("both_a", "both_b")
+    share = F.greatest(common / union, F.lit(0.0)) * (percent / 100 * (1 - 2.0 ** -SKETCH_BITS))
+    agreeing = sum(F.bit_count(F.col("differs_a")[k].bitwiseAND(F.col("differs_b")[k]).bitwiseAND(
+        F.bitwise_not(_either("sketch_a", "sketch_b", k)))) for k in range(BINS // 64))
+    return agreeing >= BINS * share - 4.5 * F.sqrt(BINS * share)
 
 
 def classes(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -188,33 +212,39 @@ def classes(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_
         "bucket", (-F.col("top")["minus"]).alias("centre")), "centres")
     pairs = stage_table(members.join(centres, "bucket").where("node <> centre").select(
         F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct(), "near-pairs")
-    links = _confirmed(pairs, texts, words, percent)
-    parts = components(links)
+    stars = _measured(pairs, texts, words)
+    parts = components(_links(stars, percent))
 
     placed = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mains = placed.join(centres.withColumnRenamed("centre", "node"), ["bucket", "node"]).select(
-        "bucket", F.col("component").alias("main"))
-    apart = placed.join(mains, "bucket").where("component <> main")
-    if not apart.isEmpty():
-        # Each pair is compared in one of its common buckets: the one with the smallest mark.
-        sketch = nodes.select("node", "sketch", "n_shingles", F.transform("buckets", _mark).alias("marks"))
-        open_buckets = apart.select("bucket").distinct()
-        others = placed.join(mains, "bucket").join(open_buckets, "bucket", "left_semi").join(sketch, "node").select(
-            "bucket", F.col("node").alias("b"), F.col("component").alias("part_b"), F.col("sketch").alias("sketch_b"),
-            F.col("n_shingles").alias("n_b"), F.col("marks").alias("marks_b"),
-            (F.col("component") != F.col("main")).alias("apart_b"))
-        apart = apart.join(sketch, "node").select(
-            "bucket", F.col("node").alias("a"), F.col("component").alias("part_a"), "sketch", "n_shingles", "marks")
-        more = apart.join(others, "bucket").where(
-            (F.col("part_a") != F.col("part_b")) & (~F.col("apart_b") | (F.col("a") < F.col("b")))
-            & (F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent)
-            & (_differing_bins("sketch", "sketch_b") <= _most_differing(percent))
-            & (F.array_min(F.array_intersect("marks", "marks_b")) == _mark(F.col("bucket"))))
+        "bucket", F.col("node").alias("centre"), F.col("component").alias("main"))
+    placed = placed.join(mains, "bucket").where("node <> centre").withColumn("apart", F.col("component") != F.col("main"))
+    open_buckets = placed.where("apart").select("bucket").distinct()
+    if not open_buckets.isEmpty():
+        sketch = nodes.select("node", "sketch", F.col("n_shingles").alias("n"), F.transform("buckets", _mark).alias("marks"))
+        of_centre = nodes.select(F.col("node").alias("centre"), F.col("sketch").alias("sketch_centre"),
+                                 F.col("n_shingles").alias("n_centre"))
+        both_ways = stars.select(F.col("a").alias("centre"), F.col("b").alias("node"), "both").union(
+            stars.select("b", "a", "both"))
+        placed = stage_table(
+            placed.join(open_buckets, "bucket", "left_semi").join(both_ways, ["centre", "node"])
+            .join(sketch, "node").join(of_centre, "centre").select(
+                "bucket", "node", "component", "apart", "n", "n_centre", "both", "sketch", "marks",
+                F.array(*[_either("sketch", "sketch_centre", k) for k in range(BINS // 64)]).alias("differs")), "open-buckets")
+        sides = [placed.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in placed.columns if c not in ("bucket", "n_centre")],
+                               *["n_centre"] * (side == "a")) for side in "ab"]
+        # A pair is compared in one of its common buckets, the one with the smallest mark, and from one side.
+        more = sides[0].where("apart_a").join(sides[1], "bucket").where(
+            (F.col("component_a") != F.col("component_b")) & (~F.col("apart_b") | (F.col("node_a") < F.col("node_b")))
+            & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+            & (_differing_bins("sketch_a", "sketch_b") <= _most_differing(percent)) & _share_differences(percent)
+            & (F.array_min(F.array_intersect("marks_a", "marks_b")) == _mark(F.col("bucket"))))
+        more = more.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         more = stage_table(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                            .join(pairs, ["a", "b"], "left_anti"), "near-pairs")
         if not more.isEmpty():
             known = parts.select(F.col("component").alias("a"), F.col("node").alias("b"))
-            parts = components(known.union(_confirmed(more, texts, words, percent)))
+            parts = components(known.union(_links(_measured(more, texts, words), percent)))
 
     return (found.drop("buckets", "sketch")
             .join(same_set, ["set_a", "set_b", "n_shingles"], "left").join(parts, "node", "left")
