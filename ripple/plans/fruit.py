@@ -1,11 +1,9 @@
 """Pricing weighings against a small fruit price list.
 
-Three lookup styles over the same price list: an exact-name broadcast join,
-the first line whose name is a suffix of the weighing's name, and a
-parameter map. The price list is size-checked before it is shipped to every
-task, and then the weighings are never shuffled for the lookup; a price list
-beyond the limit is joined by a shuffle instead (for suffixes, an equi-join
-on every suffix of the weighing's name).
+Three lookups in the same price list: the first line with an equal name, the
+first line whose name is a suffix of the weighing's name, and job-wide
+parameters. Each is an equality join; the price list goes to every task when
+its size in bytes allows it, and the weighings are then not shuffled for it.
 """
 
 from __future__ import annotations
@@ -15,8 +13,7 @@ from pyspark.sql import functions as F
 
 from ripple.functions.parse import trim_ascii
 from ripple.functions.time import ms_to_ts, window_start_ms
-from ripple.operators.lookups import (broadcast_if_small, first_match, first_per_key, is_small,
-                                      last_per_key, packed_map, packed_rows)
+from ripple.operators.lookups import broadcast_if_small, first_per_key, last_per_key
 from ripple.sources.tables import read_table
 
 
@@ -28,13 +25,16 @@ def _weights(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "fruit_weights")
 
 
+def _priced(weights: DataFrame, dim: DataFrame) -> DataFrame:
+    """Add ``price`` and ``priced`` from the line of ``dim`` (one per name) with an equal name."""
+    dim = dim.select(F.col("name").alias("_pname"), F.col("unit_price").alias("price"))
+    joined = weights.join(broadcast_if_small(dim), weights["name"] == F.col("_pname"), "left")
+    return joined.withColumn("priced", F.col("_pname").isNotNull()).drop("_pname")
+
+
 def price_exact(weights: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``price`` and ``priced``: the first price line (by ``line_no``) with an equal name."""
-    dim = first_per_key(prices, "name", "line_no", ["unit_price"]).withColumnRenamed(
-        "name", "_pname")
-    joined = weights.join(broadcast_if_small(dim), weights["name"] == F.col("_pname"), "left")
-    return (joined.withColumn("priced", F.col("_pname").isNotNull())
-            .withColumnRenamed("unit_price", "price").drop("_pname"))
+    return _priced(weights, first_per_key(prices, "name", "line_no", ["unit_price"]))
 
 
 def _cost(priced, price):
@@ -62,21 +62,11 @@ def cost_parameter_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Cost of each weighing from job-wide ``name -> price`` parameters; 0.0 if missing.
 
     The parameters are built from the price list in line order, a later
-    line overwriting an earlier one, and shipped once to every task as a
-    single map.
+    line overwriting an earlier one, and shipped once to every task.
     """
     latest = last_per_key(_prices(spark, base), "name", "line_no", ["unit_price"])
-    if not is_small(latest):
-        # Too many parameters to ship: the same lookup as a shuffle join.
-        dim = latest.withColumnRenamed("name", "_pname")
-        joined = _weights(spark, base).join(dim, F.col("name") == F.col("_pname"), "left")
-        return joined.select("weigh_id", "name", _cost(F.col("_pname").isNotNull(),
-                                                        F.col("unit_price")).alias("cost"))
-    weights = _weights(spark, base).crossJoin(packed_map(latest, "name", "unit_price"))
-    price = F.try_element_at(F.col("_params"), F.col("name"))
-    has = F.col("name").isNotNull() & F.map_contains_key(F.col("_params"), F.col("name"))
-    return weights.select("weigh_id", "name",
-                          _cost(F.coalesce(has, F.lit(False)), price).alias("cost"))
+    priced = _priced(_weights(spark, base), latest)
+    return priced.select("weigh_id", "name", _cost(F.col("priced"), F.col("price")).alias("cost"))
 
 
 COST_PARAMETER_LOOKUP_SQL = """
@@ -96,13 +86,8 @@ def cost_suffix_lookup(spark: SparkSession, base: str) -> DataFrame:
              .select("line_no", trim_ascii(F.col("name")).alias("pname"), "unit_price")
              .where((F.col("pname") != "") & F.col("unit_price").isNotNull()))
     weights = _weights(spark, base)
-    if is_small(lines):
-        packed = packed_rows(lines, ["pname", "unit_price"], "line_no")
-        match = first_match("_dim", lambda p: F.col("name").endswith(p["pname"]))
-        matched = weights.crossJoin(packed).withColumn(
-            "_m", F.when(F.col("name").isNotNull(), match))
-    else:
-        matched = weights.join(suffix_matches(weights, lines), "weigh_id", "left")
+    matches = broadcast_if_small(suffix_matches(weights, lines))
+    matched = weights.join(matches, weights["name"] == F.col("_name"), "left")
     has = F.col("_m").isNotNull()
     return matched.select(
         "weigh_id", F.when(has, F.col("_m.pname")).otherwise(F.col("name")).alias("name"),
@@ -128,18 +113,19 @@ LEFT JOIN p ON p.line_no = m.line_no
 
 
 def suffix_matches(weights: DataFrame, lines: DataFrame) -> DataFrame:
-    """First price line per weighing whose name is a suffix of the weighing's name.
+    """For each distinct name of ``weights`` (``_name``) the first price line whose name is a suffix of it (``_m``).
 
-    For a price file too large to ship: every suffix of a weighing's name is
-    one row, equi-joined with the price names, then the smallest line wins.
-    Names are short, so the fan-out is a few rows per weighing.
+    Every suffix that is no longer than the longest price name is looked up
+    by equality. Names repeat, so this touches far fewer rows than the weighings.
     """
-    suffixes = weights.where(F.col("name").isNotNull()).select(
-        "weigh_id", F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.char_length("name"), F.lit(1))),
-                                          lambda i: F.substring("name", i, 1 << 30))).alias("_sfx"))
-    hits = suffixes.join(lines, suffixes["_sfx"] == lines["pname"])
-    return hits.groupBy("weigh_id").agg(
-        F.min_by(F.struct("line_no", "pname", "unit_price"), "line_no").alias("_m"))
+    first = first_per_key(lines, "pname", "line_no", ["line_no", "unit_price"])
+    longest = lines.agg(F.max(F.char_length("pname"))).first()[0] or 0
+    names = weights.where(F.char_length("name") > 0).select(F.col("name").alias("_name")).distinct()
+    length = F.least(F.char_length("_name"), F.lit(longest))
+    suffixes = names.where(length > 0).select("_name", F.explode(F.transform(
+        F.sequence(F.lit(1), length), lambda n: F.right("_name", n))).alias("_suffix"))
+    hits = suffixes.join(broadcast_if_small(first), F.col("_suffix") == F.col("pname"))
+    return hits.groupBy("_name").agg(F.min_by(F.struct("line_no", "pname", "unit_price"), "line_no").alias("_m"))
 
 
 def store_hourly_cost(spark: SparkSession, base: str) -> DataFrame:

@@ -45,7 +45,6 @@ def test_lookups_beyond_the_broadcast_limit(spark, con, monkeypatch):
     import ripple.plans.fruit as fruit_plans
 
     # Treat every dimension as too large to ship, so the shuffle forms run.
-    monkeypatch.setattr(fruit_plans, "is_small", lambda dim: False)
     monkeypatch.setattr(fruit_plans, "broadcast_if_small", lambda dim: dim)
     base = data_dir("sf0.01")
     assert assert_same(fruit.cost_suffix_lookup(spark, base), con, fruit.COST_SUFFIX_LOOKUP_SQL)
