@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch-millisecond range of Spark timestamps (years 0001 to 9999).
-MIN_TS_MS = -62135596800000
-MAX_TS_MS = 253402300799999
+# The largest distance from the epoch, in milliseconds, that a timestamp can hold (some 292,000 years).
+MAX_TS_MS = (2 ** 63 - 1) // 1000
 
 
 def ms_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds as a timestamp; null outside the representable range."""
-    return F.when(ms.between(MIN_TS_MS, MAX_TS_MS), F.timestamp_millis(ms))
+    """Epoch milliseconds as a timestamp; null beyond what a timestamp can hold."""
+    return F.when(ms.between(-MAX_TS_MS, MAX_TS_MS), F.timestamp_millis(ms))
 
 
 def window_start_ms(ms: Column, size_ms: int) -> Column:
