@@ -1,7 +1,7 @@
 """Quality classifier by importance resampling: keep text that resembles labelled good text.
 
-Two generative models are counts of hashed n-grams: one of the whole corpus
-(raw), one of its labelled good documents (target). The n-grams are words,
+Two generative models are counts of n-grams, told apart by 64-bit hashes: one of
+the whole corpus (raw), one of its labelled good documents (target). The n-grams are words,
 punctuation runs, and the first five bytes of each, which catch inflected
 forms. A document's log weight adds up the log ratios of target to raw
 probability. Ratios above ``-MARGIN`` count as zero: a document is not better
@@ -23,6 +23,7 @@ Repeated rows are weighed alike. Extra columns are kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,15 @@ from ripple.llm.batches import Piece, pieces
 from ripple.llm.rolling import BYTE_VALUES, SpanHash
 from ripple.session import ship_library, stage_table
 
-BUCKET_BITS = 20
 MARGIN = 1.5
 MIN_COUNT = 30
 BEGINNING = 5
 #: Labelled good documents that the target model is made from, at most.
 TARGET_DOCUMENTS = 50_000
+# N-grams that a task counts at once, before they go to the shuffle.
+COUNTED_TOGETHER = 1 << 22
+# Leading bits of a hash that tell at once that most n-grams have no ratio.
+SLOT_BITS = 22
 
 _KIND = np.full(256, 2, np.uint8)  # 0 space, 1 letters and digits, 2 punctuation
 _KIND[[32, *range(9, 14)]] = 0
@@ -46,7 +50,7 @@ _KIND[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 
 
 def ngrams(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all n-grams of a piece (two per token), and where each text's begin."""
+    """The hashes of all n-grams of a piece (two per token), and where each text's begin."""
     kinds = _KIND[piece.data]
     breaks = np.ones(len(kinds) + 1, bool)
     breaks[1:-1] = kinds[1:] != kinds[:-1]
@@ -57,51 +61,89 @@ def ngrams(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     starts, stops = starts[solid], stops[solid]
     spans = SpanHash(BYTE_VALUES[piece.data])
     hashes = np.stack([spans.of(starts, stops), spans.of(starts, np.minimum(starts + BEGINNING, stops))], axis=1)
-    return (hashes.ravel() >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 2 * np.searchsorted(starts, piece.offsets)
+    return hashes.ravel().view(np.int64), 2 * np.searchsorted(starts, piece.offsets)
+
+
+@dataclass
+class Ratios:
+    """The clipped log ratios of the n-grams that count against a text; ``ngrams`` is sorted, all others have 0."""
+
+    ngrams: np.ndarray
+    values: np.ndarray
+
+    def __post_init__(self):
+        self._slots = np.zeros(1 << SLOT_BITS, bool)
+        self._slots[self._slot(self.ngrams)] = True
+
+    @staticmethod
+    def _slot(ngrams: np.ndarray) -> np.ndarray:
+        return (ngrams.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+    def of(self, ngrams: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(ngrams))
+        likely = np.flatnonzero(self._slots[self._slot(ngrams)])
+        if len(likely):
+            place = np.minimum(np.searchsorted(self.ngrams, ngrams[likely]), len(self.ngrams) - 1)
+            out[likely] = np.where(self.ngrams[place] == ngrams[likely], self.values[place], 0)
+        return out
 
 
 def _count(good: np.ndarray):
+    """Counts of each n-gram, and of all together in rows without one."""
+    def counted(found: list[np.ndarray], own: list[np.ndarray]) -> pa.RecordBatch:
+        ngram, raw = np.unique(np.concatenate(found), return_counts=True)
+        target = np.zeros_like(raw)
+        chosen, n = np.unique(np.concatenate(own), return_counts=True)
+        target[np.searchsorted(ngram, chosen)] = n
+        return pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([pa.array(ngram), pa.nulls(1, pa.int64())]),
+             pa.array(np.append(raw, raw.sum())), pa.array(np.append(target, target.sum()))], ["ngram", "raw", "target"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+        found, own, size = [], [], 0
         for batch in batches:
             chosen = np.isin(batch.column(0).to_numpy(zero_copy_only=False), good)
             for piece in pieces(batch.column(1)):
-                buckets, bounds = ngrams(piece)
-                raw += np.bincount(buckets, minlength=len(raw))
-                own = np.repeat(chosen[piece.first:piece.last], np.diff(bounds))
-                target += np.bincount(buckets[own], minlength=len(raw))
-        used = np.flatnonzero(raw)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), pa.array(raw[used]), pa.array(target[used])], ["bucket", "raw", "target"])
+                hashes, bounds = ngrams(piece)
+                found.append(hashes)
+                own.append(hashes[np.repeat(chosen[piece.first:piece.last], np.diff(bounds))])
+                size += len(hashes)
+                if size >= COUNTED_TOGETHER:
+                    yield counted(found, own)
+                    found, own, size = [], [], 0
+        if found:
+            yield counted(found, own)
     return run
 
 
-def log_ratios(docs: DataFrame, good: np.ndarray, key: str = "doc_id", text: str = "text") -> np.ndarray:
-    """The clipped log ratio of each bucket, from counts over all of ``docs``; ``good`` holds the target's ids."""
-    counts = stage_table(docs.select(F.col(key), F.col(text)).where(f"`{key}` is not null").mapInArrow(
-        _count(good), "bucket int, raw long, target long").groupBy("bucket").agg(
-        F.sum("raw").alias("raw"), F.sum("target").alias("target")), "ngram-counts")
-    raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
-    ratios = np.zeros(1 << BUCKET_BITS, np.float32)
-    if target:
-        # Only the few n-grams that count against a text leave the cluster.
-        ratio = F.log((F.col("target") + 1) / (F.col("raw") * F.lit(target / raw) + 1)) + MARGIN
-        telling = counts.where(F.col("raw") >= MIN_COUNT).select("bucket", ratio.cast("float").alias("ratio")).where(
-            "ratio < 0").toPandas()
-        ratios[telling["bucket"]] = telling["ratio"]
-    return ratios
-
-
-def weigh(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
+def log_ratios(docs: DataFrame, good: np.ndarray, key: str = "doc_id", text: str = "text") -> Ratios:
+    """The log ratios by counts over all of ``docs``; ``good`` holds the target's ids."""
+    counts = docs.select(F.col(key), F.col(text)).where(f"`{key}` is not null").mapInArrow(
+        _count(good), "ngram long, raw long, target long").groupBy("ngram").agg(
+        F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+    # The target is a part of the corpus, so an n-gram that fails this cannot have a ratio below -MARGIN.
+    able = F.col("raw") + 1 > (F.col("target") + 1) * float(np.exp(MARGIN))
+    counts = stage_table(counts.where(F.col("ngram").isNull() | able), "ngram-counts")
+    total = counts.where("ngram is null").first()
+    if total is None or not total["target"]:
+        return Ratios(np.empty(0, np.int64), np.empty(0, np.float32))
+    share = total["target"] / total["raw"]
+    ratio = F.log((F.col("target") + 1) / (F.col("raw") * F.lit(share) + 1)) + MARGIN
+    telling = counts.where("ngram is not null").where(F.col("raw") >= MIN_COUNT).select(
+        "ngram", ratio.cast("float").alias("ratio")).where("ratio < 0").toPandas().sort_values("ngram")
+    return Ratios(telling["ngram"].to_numpy(np.int64), telling["ratio"].to_numpy(np.float32))
+
+
+def weigh(docs: DataFrame, ratios: Ratios, text: str = "text") -> DataFrame:
     """Each input row (``row``) with its log weight."""
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)  # one number per bucket, whatever the corpus
+    shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights = [np.empty(0)]
             for piece in pieces(batch.column(1)):
-                buckets, bounds = ngrams(piece)
-                sums = np.concatenate([[0], np.cumsum(shared.value[buckets], dtype=np.float64)])
+                hashes, bounds = ngrams(piece)
+                sums = np.concatenate([[0], np.cumsum(shared.value.of(hashes))])
                 weights.append(np.diff(sums[bounds]) / np.sqrt(np.diff(bounds) + 1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(weights))], ["row", "log_weight"])
 
