@@ -7,7 +7,9 @@ forms. A document's log weight adds up the log ratios of target to raw
 probability. Ratios above ``-MARGIN`` count as zero: a document is not better
 for using common words, but it is worse for each n-gram that good text avoids.
 The sum is scaled by the root of the number of n-grams, so that long texts are
-not worse for their length. N-grams rarer than ``MIN_COUNT`` say nothing.
+not worse for their length. One more occurrence is added to both the found and
+the expected count in good text, whatever the size of the corpus: an n-gram
+says the more, the more often good text should have had it.
 
 The sample is drawn without replacement by Gumbel top-k: each document's log
 weight, divided by ``temperature``, gets Gumbel noise drawn from its id, and
@@ -35,7 +37,6 @@ from ripple.llm.rolling import BYTE_VALUES, SpanHash
 from ripple.session import ship_library, stage_table
 
 MARGIN = 1.5
-MIN_COUNT = 30
 BEGINNING = 5
 #: Labelled good documents that the target model is made from, at most.
 TARGET_DOCUMENTS = 50_000
@@ -129,7 +130,7 @@ def log_ratios(docs: DataFrame, good: np.ndarray, key: str = "doc_id", text: str
         return Ratios(np.empty(0, np.int64), np.empty(0, np.float32))
     share = total["target"] / total["raw"]
     ratio = F.log((F.col("target") + 1) / (F.col("raw") * F.lit(share) + 1)) + MARGIN
-    telling = counts.where("ngram is not null").where(F.col("raw") >= MIN_COUNT).select(
+    telling = counts.where("ngram is not null").select(
         "ngram", ratio.cast("float").alias("ratio")).where("ratio < 0").toPandas().sort_values("ngram")
     return Ratios(telling["ngram"].to_numpy(np.int64), telling["ratio"].to_numpy(np.float32))
 
