@@ -13,12 +13,13 @@ says the more, the more often good text should have had it.
 
 The sample is drawn without replacement by Gumbel top-k: each document's log
 weight, divided by ``temperature``, gets Gumbel noise drawn from its id, and
-the k largest stay. By default k is the number of documents that weigh at
-least as much as all but ``loss`` of the labelled good ones, so the sample
-keeps good text and leaves out the rest.
+the k largest stay. By default k is the number of documents above the gap
+between labelled good and labelled bad ones, so the sample keeps good text and
+leaves out the rest. Where the two overlap, the cut-off errs on as few labelled
+documents as possible.
 
 Null and empty texts have weight 0 and are kept like good ones. Labels that
-are null count as not good. Without labelled good documents all weights are 0.
+are null count as neither good nor bad. Without labelled good documents all weights are 0.
 Repeated rows are weighed alike. Extra columns are kept.
 """
 
@@ -169,7 +170,25 @@ def kth_largest(values: DataFrame, k: int, bins: int = 2000) -> float:
     return low
 
 
-def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, loss: float = 0.005, temperature: float = 0.02,
+def cut_off(judged: DataFrame) -> float:
+    """The weight that parts ``good`` rows from others with the fewest errors, halfway between its neighbours.
+
+    Of equally good ones the lowest is taken, which keeps most. Weights are at
+    most 0; those within half a percent of each other are not parted.
+    """
+    place = F.when(F.col("log_weight") < 0, F.floor(F.log(-F.col("log_weight")) * 200))
+    found = judged.groupBy(place.alias("bin")).agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"), F.min("log_weight").alias("low"),
+        F.max("log_weight").alias("high")).toPandas().sort_values("low", ascending=False)
+    if not found["good"].sum():
+        return 0.0
+    errors = found["bad"].cumsum() + found["good"].sum() - found["good"].cumsum()
+    last = len(errors) - 1 - int(np.argmin(errors.to_numpy()[::-1]))
+    edges = [found["low"].iloc[last], *found["high"].iloc[last + 1:last + 2]]
+    return float(np.mean(edges))
+
+
+def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, temperature: float = 0.02,
              key: str = "doc_id", text: str = "text", target_documents: int = TARGET_DOCUMENTS) -> DataFrame:
     """The sampled rows of ``docs`` (``row``) with their log weight.
 
@@ -186,9 +205,10 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, loss: flo
     weighed = weigh(docs, ratios, text).withColumn("draw", drawn)
     draws = stage_table(weighed.select(F.col(f"row.{key}").alias("id"), "log_weight", "draw"), "draws")
     if k is None:
-        of_target = draws.join(chosen.withColumnRenamed("doc_id", "id"), "id", "left_semi")
-        least = of_target.agg(F.percentile_approx("log_weight", loss, 10_000)).first()[0]
-        k = draws.where(F.col("log_weight") >= (least or 0.0)).count()
+        # Null where one label is missing and the other is not bad.
+        good = labels.select(F.col("doc_id").alias("id"), F.expr("quality = 1 and toxic = 0").alias("good"))
+        good = good.where("good is not null").groupBy("id").agg(F.min("good").alias("good"))
+        k = draws.where(F.col("log_weight") >= cut_off(draws.join(good, "id"))).count()
     if not k:
         return weighed.where("false").drop("draw")
     return weighed.where(F.col("draw") >= kth_largest(draws.select("draw"), k)).drop("draw")
