@@ -1,9 +1,10 @@
 """Quality classifier by importance resampling: keep text that resembles labelled good text.
 
 Two generative models are counts of n-grams, told apart by 64-bit hashes: one of
-the whole corpus (raw), one of its labelled good documents (target). The n-grams are words,
-punctuation runs, and the first five bytes of each, which catch inflected
-forms. A document's log weight adds up the log ratios of target to raw
+the whole corpus (raw), one of its labelled good documents (target). The n-grams are words
+and punctuation runs (tokens), the first five bytes of each, which catch
+inflected forms, and pairs of neighbouring tokens, which catch good words in
+an order that good text avoids. A document's log weight adds up the log ratios of target to raw
 probability. Ratios above ``-MARGIN`` count as zero: a document is not better
 for using common words, but it is worse for each n-gram that good text avoids.
 The sum is scaled by the root of the number of n-grams, so that long texts are
@@ -34,11 +35,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.llm.batches import Piece, pieces
-from ripple.llm.rolling import BYTE_VALUES, SpanHash
+from ripple.llm.rolling import BYTE_VALUES, SpanHash, mix
 from ripple.session import ship_library, stage_table
 
 MARGIN = 1.5
 BEGINNING = 5
+PAIR = np.uint64(0x9E3779B97F4A7C15)  # an odd number that tells a pair's first token from its second
 #: Labelled good documents that the target model is made from, at most.
 TARGET_DOCUMENTS = 50_000
 # N-grams that a task counts at once, before they go to the shuffle.
@@ -52,7 +54,7 @@ _KIND[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 
 
 def ngrams(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all n-grams of a piece (two per token), and where each text's begin."""
+    """The hashes of all n-grams of a piece (three per token), and where each text's begin."""
     kinds = _KIND[piece.data]
     breaks = np.ones(len(kinds) + 1, bool)
     breaks[1:-1] = kinds[1:] != kinds[:-1]
@@ -62,8 +64,12 @@ def ngrams(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     solid = kinds[starts] > 0
     starts, stops = starts[solid], stops[solid]
     spans = SpanHash(BYTE_VALUES[piece.data])
-    hashes = np.stack([spans.of(starts, stops), spans.of(starts, np.minimum(starts + BEGINNING, stops))], axis=1)
-    return hashes.ravel().view(np.int64), 2 * np.searchsorted(starts, piece.offsets)
+    tokens, bounds = spans.of(starts, stops), np.searchsorted(starts, piece.offsets)
+    following = np.append(tokens, np.uint64(0))
+    following[bounds[1:]] = 0  # a text's last token is paired with its end
+    hashes = np.stack([tokens, spans.of(starts, np.minimum(starts + BEGINNING, stops)),
+                       mix(tokens * PAIR + following[1:])], axis=1)
+    return hashes.ravel().view(np.int64), 3 * bounds
 
 
 @dataclass
