@@ -6,7 +6,8 @@ importance of a node rises with the entropy of its contents, from 0 if all
 pages say the same there (a site's furniture) to 1 if every page says
 something else; a node seen on few pages counts as important. Presentation
 speaks too: menus, footers, forms, adverts and the like, known by tag, role or
-class, have no importance whatever they say. Branches of low importance are
+class, have no importance whatever they say, unless they enclose the page's
+article. Branches of low importance are
 cut from each page. If a page marks its article, only that is read, and the
 article itself is never cut for being the same on many pages.
 
@@ -51,19 +52,29 @@ BRANCHES = frozenset("article aside blockquote details div dl figure footer form
                      "ul".split())
 ARTICLES = frozenset(("article", "main"))
 FURNITURE_TAGS = frozenset("aside button footer form head iframe nav select".split())
-#: Words in a class, id or role that mark what is not the article.
+#: Never furniture, whatever their class says.
+FRAMES = frozenset("html body main article".split())
+#: Furniture even if it holds an article: teasers are marked as articles too.
+FIRM = frozenset("aside button footer head iframe nav select".split())
+#: A form around one of these is a form around the page.
+PAGE_PARTS = frozenset("body main header nav footer h1".split())
+HEAD_CONTENT = frozenset("base link meta".split())
+#: Classes, ids and roles that mark what is not the article.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
     "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related replies search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
+    """An open element, with the furniture that it is in or is itself (``around``)."""
+
     tag: str
     path: str
-    furniture: bool
     article: bool
+    around: tuple[Element, ...] = ()
+    holds_page: bool = False
 
 
 @dataclass
@@ -73,20 +84,36 @@ class Block:
     branches: tuple[str, ...]
     article: bool
     parts: list[str] = field(default_factory=list)
+    around: list[tuple[Element, ...]] = field(default_factory=list)  # the furniture around each part
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The blocks of a page that are not furniture, in page order."""
-    stack = [Element("", "", False, False)]
+    articles: list[tuple[Element, ...]] = []
+    found = list(_all_blocks(page, articles))
+    # The article is the one in the least furniture; what encloses it is none.
+    enclosing = min(([e for e in around if not e.holds_page] for around in articles
+                     if all(e.tag not in FIRM for e in around)), key=len, default=[])
+    for block in found:
+        block.parts = [part for part, around in zip(block.parts, block.around)
+                       if all(e.holds_page or e in enclosing for e in around)]
+        if block.parts:
+            yield block
+
+
+def _all_blocks(page: str, articles: list[tuple[Element, ...]]) -> Iterator[Block]:
+    """All blocks of a page; the furniture around each article is added to ``articles``."""
+    stack = [Element("", "", False)]
     block, place = None, 0
 
     def text(until: int) -> None:
         nonlocal block
-        if place < until and not stack[-1].furniture:
+        if place < until:
             if block is None:
                 inside = tuple(e.path for e in stack if e.tag in BRANCHES)
                 block = Block(inside, stack[-1].article)
             block.parts.append(markup.unescape(page[place:until]))
+            block.around.append(stack[-1].around)
 
     for token in _TOKEN.finditer(page):
         text(token.start())
@@ -96,6 +123,7 @@ def blocks(page: str) -> Iterator[Block]:
             continue
         if tag == "br" and block is not None:
             block.parts.append(" ")
+            block.around.append(stack[-1].around)
         if tag not in INLINE and tag != "br" and block is not None:
             yield block
             block = None
@@ -104,14 +132,24 @@ def blocks(page: str) -> Iterator[Block]:
                 if stack[depth].tag == tag:
                     del stack[depth:]
                     break
-        elif tag not in EMPTY:
+            continue
+        if tag not in HEAD_CONTENT:  # anything else ends an open head
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth].tag == "head":
+                    del stack[depth:]
+        if tag not in EMPTY:
             if tag not in INLINE:  # a new block ends an open paragraph
                 for depth in range(len(stack) - 1, 0, -1):
                     if stack[depth].tag == "p":
                         del stack[depth:]
                     if stack[-1].tag in BRANCHES:
                         break
+            if tag in PAGE_PARTS:
+                for element in stack[-1].around:
+                    element.holds_page |= element.tag == "form"
             stack.append(_element(tag, token[4], stack[-1]))
+            if tag in ARTICLES:
+                articles.append(stack[-1].around)
     text(len(page))
     if block is not None:
         yield block
@@ -122,13 +160,15 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     if "=" in attributes:
         for _, *values in _ATTRIBUTE.findall(attributes):
             words += "".join(values).lower().split()
-    parts = {part for word in words for part in re.split(r"[-_]", word)}
-    furniture = parent.furniture or tag in FURNITURE_TAGS or not parts.isdisjoint(FURNITURE_WORDS) or (
-        tag == "header" and not parent.article)
+    furniture = tag not in FRAMES and (tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words) or (
+        tag == "header" and not parent.article))
     path = parent.path
     if tag in BRANCHES:
         path += ">" + ".".join([tag, *(_DIGITS.sub("0", word) for word in sorted(words))])
-    return Element(tag, path, furniture, parent.article or tag in ARTICLES)
+    element = Element(tag, path, parent.article or tag in ARTICLES, parent.around)
+    if furniture:
+        element.around += (element,)
+    return element
 
 
 def _clean(block: Block) -> str:
