@@ -4,12 +4,13 @@ The pages of a host are merged into one tree: a node is an element's path of
 tags, classes and ids, and holds what its branch said on each page. The
 importance of a node rises with the entropy of its contents, from 0 if all
 pages say the same there (a site's furniture) to 1 if every page says
-something else; a node seen on few pages counts as important. Presentation
-speaks too: menus, footers, forms, adverts and the like, known by tag, role or
-class, have no importance whatever they say, unless they enclose the page's
-article. Branches of low importance are
-cut from each page. If a page marks its article, only that is read, and the
-article itself is never cut for being the same on many pages.
+something else; a node seen on few pages counts as important. Pages of a host
+with the same text count once, so copies do not make their text furniture.
+Presentation speaks too: menus, footers, forms, adverts and the like, known by
+tag, role or class, have no importance whatever they say, unless they enclose
+the page's article. Branches of low importance are cut from each page. If a
+page marks its article, only that is read, and the article itself is never cut
+for being the same on many pages.
 
 The text keeps page order. Character references are decoded, white space
 inside a block becomes one space, and blocks are joined by one space.
@@ -183,14 +184,16 @@ def _branch_contents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for host, page in zip(frame["host"], frame["html"]):
-            said = defaultdict(list)
+            said, whole = defaultdict(list), []
             for block in blocks(page or ""):
                 if content := _clean(block):
+                    whole.append(content)
                     for path in block.branches:
                         said[path].append(content)
-            rows += [(host, _digest(path), _digest("\n".join(parts))) for path, parts in said.items()
+            whole = _digest("\n".join(whole))
+            rows += [(host, whole, _digest(path), _digest("\n".join(parts))) for path, parts in said.items()
                      if not path.rpartition(">")[2].startswith(("article", "main"))]
-        yield pd.DataFrame(rows, columns=["host", "path", "content"])
+        yield pd.DataFrame(rows, columns=["host", "page", "path", "content"])
 
 
 def main_text(page: str, cut: set[int]) -> str:
@@ -210,7 +213,7 @@ def low_branches(pages: DataFrame, host: str = "host", html: str = "html") -> Da
     """(host, cut): the branches of each site's tree whose importance is low."""
     ship_library(pages.sparkSession)
     said = pages.select(F.col(host).alias("host"), F.col(html).alias("html")).mapInPandas(
-        _branch_contents, "host string, path long, content long")
+        _branch_contents, "host string, page long, path long, content long").distinct()
     counts = said.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
     nodes = counts.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.expr("n * ln(n)")).alias("alike"))
     entropy = F.when(F.col("pages") > 1, 1 - F.col("alike") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
