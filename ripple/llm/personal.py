@@ -113,6 +113,8 @@ def labelled_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def train(docs: DataFrame, text: str = "text", windows: int = TRAINING_WINDOWS) -> Tagger:
     """Train on at most ``windows`` windows of texts with a digit or ``@``, labelled by the patterns."""
+    ship_library(docs.sparkSession)
+
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for first in range(0, len(frame), 100):
@@ -217,7 +219,8 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
         order = F.array_sort(F.transform(spans, lambda s: F.struct(s["kind"], s["start"], s["end"])))
         return F.array_join(F.transform(order, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(fixed, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
-    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"),
+    def count(kind: int) -> F.Column:
+        return F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    return found.select("doc_id", *map(count, range(len(KINDS))), F.sha2(listed(fixed), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))

@@ -163,11 +163,13 @@ def _digest(spans):
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(kind: str) -> F.Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secrets of each document: how many of each base kind, and where all of them are."""
     found = scan(spark.read.parquet(f"{base}/documents.parquet"))
     of_base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(_digest(of_base), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(_count, BASE_KINDS), F.sha2(_digest(of_base), 256).alias("base_sha256"),
                         _digest(F.col("spans")).alias("spans"))
