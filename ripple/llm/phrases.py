@@ -32,7 +32,7 @@ from ripple.session import ship_library, stage_table
 
 LONGEST = 5
 # Bytes of text counted together before the counts leave a task.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 
 _WORD, _BLANK, _CUT = 0, 1, 2
 _KINDS = np.zeros(256, np.uint8)
