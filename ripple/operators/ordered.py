@@ -228,23 +228,21 @@ def shared_watermark(df: DataFrame, seq: str, time_ms: str, delay_ms: int,
     return scanned.withColumn(out, F.col("_maxb") - F.lit(delay_ms)).drop("_maxb")
 
 
-def change_log(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+def change_log(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                rows_per_chunk: int | None = None) -> DataFrame:
-    """The retract stream of a running sum: each update retracts the old value, then adds the new.
+    """The retract stream of running sums: each update retracts the old sums, then adds the new.
 
-    For every row (per ``keys`` in ``order``) the key's running sum of
-    ``value`` changes; the result has a retraction of the previous sum
-    (``is_add`` false, absent for a key's first row) followed by the new
-    sum (``is_add`` true). ``change`` numbers the two messages 0 and 1 so
-    the retraction sorts first.
+    For every row (per ``keys`` in ``order``) the key's running sums of
+    ``values`` change; the result has, in the columns of that name, a
+    retraction of the previous sums (``is_add`` false, absent for a key's
+    first row) followed by the new ones (``is_add`` true). ``change`` numbers
+    the two messages 0 and 1 so the retraction sorts first.
     """
-    totals = running(df, keys, order, [Running("_new", "sum", value), Running("_rank", "count")],
-                     rows_per_chunk=rows_per_chunk)
-    totals = totals.withColumn("_old", F.col("_new") - F.col(value))
-    messages = F.array(
-        F.struct(F.lit(0).alias("change"), F.lit(False).alias("is_add"),
-                 F.col("_old").alias(out), (F.col("_rank") > 1).alias("_keep")),
-        F.struct(F.lit(1).alias("change"), F.lit(True).alias("is_add"),
-                 F.col("_new").alias(out), F.lit(True).alias("_keep")))
-    exploded = totals.select(*df.columns, F.inline(messages))
-    return exploded.where(F.col("_keep")).drop("_keep")
+    sums = [Running(f"_{when}_{v}", "sum", v, inclusive=when == "new") for when in ("old", "new") for v in values]
+    totals = running(df, keys, order, [*sums, Running("_rank", "count")], rows_per_chunk=rows_per_chunk)
+    messages = F.array(*[
+        F.struct(F.lit(change).alias("change"), F.lit(when == "new").alias("is_add"),
+                 *[F.col(f"_{when}_{v}").alias(v) for v in values], keep.alias("_keep"))
+        for change, when, keep in ((0, "old", F.col("_rank") > 1), (1, "new", F.lit(True)))])
+    kept = [c for c in df.columns if c not in values]
+    return totals.select(*kept, F.inline(messages)).where(F.col("_keep")).drop("_keep")

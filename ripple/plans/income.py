@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.functions.parse import parse_income, with_quarantine_reason
+from ripple.functions.sums import exact_part, rest_part, whole
 from ripple.functions.time import day_key, milli_text, ms_to_ts, second_text, window_start_ms
 from ripple.operators.ordered import Running, change_log, running, shared_watermark
 from ripple.operators.windows import (count_or_timeout_panes, session_agg,
@@ -533,13 +534,13 @@ def store_total_changes(spark: SparkSession, base: str) -> DataFrame:
 
     Every valid line updates its store's total; consumers of an updating
     result (a keyed table, a dashboard) apply the retraction before the new
-    value, ordered by ``(seq, change)``. Totals are exact decimals until the
-    end, so a retraction equals the total that was emitted before it.
+    value, ordered by ``(seq, change)``. Totals are summed exactly, so a
+    retraction equals the total that was emitted before it.
     """
     df = parsed_income(spark, base).where(F.col("valid")).select(
-        "seq", "store_id", F.col("money").cast("decimal(38,10)").alias("money"))
-    changes = change_log(df, ["store_id"], ["seq"], "money", "total")
-    return changes.select("seq", "change", "is_add", "store_id", F.col("total").cast("double").alias("total"))
+        "seq", "store_id", exact_part(F.col("money")).alias("exact"), rest_part(F.col("money")).alias("rest"))
+    changes = change_log(df, ["store_id"], ["seq"], ["exact", "rest"])
+    return changes.select("seq", "change", "is_add", "store_id", whole(F.col("exact"), F.col("rest")).alias("total"))
 
 
 STORE_TOTAL_CHANGES_SQL = _with("""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.functions.parse import parse_income, parse_tick
+from ripple.functions.sums import PARTS, exact_part, rest_part, whole
 from ripple.functions.text import word_tokens
 from ripple.functions.time import ms_to_ts, window_start_ms
 from ripple.operators.ordered import Running, running
@@ -26,9 +27,6 @@ from ripple.streaming.runner import append_files, for_each_batch
 from ripple.streaming.state import (CarriedMax, read_batches, read_upsert_log,
                                     write_batch)
 
-# Sums of money in this type do not depend on the order of addition.
-EXACT = "decimal(38,10)"
-
 
 def _source(spark: SparkSession, base: str, table: str, folder: str | None) -> DataFrame:
     """The stream of ``table``: its file in ``base``, or every file of ``folder``."""
@@ -374,29 +372,30 @@ def run_over_threshold_stream(spark: SparkSession, base: str, work: str | None =
     Bad lines count as store 0 with money 0.0. Every micro-batch writes its
     own sums per window under its batch id, and reading adds them up: a file
     may arrive however late, a replayed batch replaces its sums, and the
-    stream keeps no state. Sums are exact decimals, so neither the order of
-    addition nor the cut of the batches can move a window over the threshold.
+    stream keeps no state. Sums are exact, so neither the order of addition
+    nor the cut of the batches can move a window over the threshold.
     """
     work = work or new_work_dir(spark, "income_over_threshold")
     parsed = parse_income(_source(spark, base, "income_lines", folder))
-    lines = parsed.select("store_id", "received_at", F.col("money").cast(EXACT).alias("money"))
+    lines = parsed.select("store_id", "received_at", exact_part(F.col("money")).alias("exact"),
+                         rest_part(F.col("money")).alias("rest"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         sums = (batch.groupBy("store_id", F.window("received_at", "10 seconds").alias("_w"))
-                .agg(F.sum("money").alias("money"))
+                .agg(F.sum("exact").alias("exact"), F.sum("rest").alias("rest"))
                 .select("store_id", F.col("_w.start").alias("window_start"),
-                        F.col("_w.end").alias("window_end"), "money"))
+                        F.col("_w.end").alias("window_end"), "exact", "rest"))
         write_batch(sums, f"{work}/sums", batch_id)
 
     for_each_batch(lines, add, f"{work}/checkpoint")
     store = parsed.schema["store_id"].dataType.simpleString()
-    schema = f"store_id {store}, window_start timestamp, window_end timestamp, money {EXACT}"
+    schema = f"store_id {store}, window_start timestamp, window_end timestamp, {PARTS}"
     sums = read_batches(spark, f"{work}/sums", schema)
     if sums is None:
         sums = spark.createDataFrame([], schema)
-    final = sums.groupBy("store_id", "window_start", "window_end").agg(F.sum("money").alias("money"))
-    return final.where(F.col("money") > F.lit(threshold)).select(
-        "store_id", "window_start", "window_end", F.col("money").cast("double").alias("money"))
+    final = sums.groupBy("store_id", "window_start", "window_end").agg(
+        whole(F.sum("exact"), F.sum("rest")).alias("money"))
+    return final.where(F.col("money") > F.lit(threshold))
 
 
 # --- keyed state across micro-batches --------------------------------------
