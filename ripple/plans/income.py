@@ -529,6 +529,36 @@ def stream_window_totals(spark: SparkSession, base: str) -> DataFrame:
     return run_income_window_totals(spark, base)
 
 
+def count_windows_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Store income from the line stream per run of 3 lines, per sliding run, and per run cut off after 10 s.
+
+    ``kind`` says which; ``last_seq`` is the line that closed the window, or its last one.
+    """
+    from ripple.streaming.counting import run_income_count_windows
+
+    return run_income_count_windows(spark, base)
+
+
+COUNT_WINDOWS_STREAM_SQL = _with("""
+, placed AS (
+  SELECT seq, store_id, money, time_bucket(INTERVAL 10 seconds, received_at) AS period FROM income_parsed
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY seq) AS rn,
+         row_number() OVER (PARTITION BY store_id, period ORDER BY seq) AS prn
+  FROM placed
+), slides AS (
+  SELECT seq, store_id, rn, count(*) OVER w AS n, sum(money) OVER w AS money
+  FROM numbered WINDOW w AS (PARTITION BY store_id ORDER BY seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+)
+SELECT 'tumbling' AS kind, max(seq) AS last_seq, store_id, count(*) AS n, sum(money) AS money
+FROM numbered GROUP BY store_id, (rn - 1) // 3 HAVING count(*) = 3
+UNION ALL
+SELECT 'sliding', seq, store_id, n, money FROM slides WHERE rn % 2 = 0
+UNION ALL
+SELECT 'timed', max(seq), store_id, count(*), sum(money) FROM numbered GROUP BY store_id, period, (prn - 1) // 3
+""")
+
+
 def store_total_changes(spark: SparkSession, base: str) -> DataFrame:
     """Per-store running income as a retract stream: retract the old total, add the new one.
 

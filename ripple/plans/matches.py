@@ -171,3 +171,17 @@ def times_greedy_match(spark: SparkSession, base: str, max_repeat: int = 3) -> D
     return times_greedy(events, ["source_id"], ["event_id"], "time_ms", "event_id",
                         start=F.col("name") == "a", middle=F.col("score") >= 3,
                         end=F.col("score") >= 5, max_repeat=max_repeat)
+
+
+def patterns_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Both patterns above, matched on the live event stream: ``single`` and ``repeated``."""
+    from ripple.streaming.patterns import run_match_patterns
+
+    return run_match_patterns(spark, base)
+
+
+PATTERNS_STREAM_SQL = f"""
+SELECT 'single' AS pattern, source_id, start_id, [middle_id] AS middle_ids, end_id FROM ({PATTERN_NEXT_FOLLOWED_BY_SQL})
+UNION ALL
+SELECT 'repeated', source_id, start_id, middle_ids, end_id FROM ({PATTERN_ONE_OR_MORE_SQL})
+"""

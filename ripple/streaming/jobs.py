@@ -28,7 +28,7 @@ from ripple.streaming.state import (CarriedMax, read_batches, read_upsert_log,
                                     write_batch)
 
 
-def _source(spark: SparkSession, base: str, table: str, folder: str | None) -> DataFrame:
+def source(spark: SparkSession, base: str, table: str, folder: str | None) -> DataFrame:
     """The stream of ``table``: its file in ``base``, or every file of ``folder``."""
     if folder is None:
         return stream_table(spark, base, table)
@@ -58,7 +58,7 @@ def run_enrich_stream(spark: SparkSession, base: str, work: str | None = None,
     from ripple.plans.kv import students_dim
 
     work = work or new_work_dir(spark, "kv_student_enrich")
-    out = enrich_stream(_source(spark, base, "kv_lines", folder), students_dim(spark, base))
+    out = enrich_stream(source(spark, base, "kv_lines", folder), students_dim(spark, base))
     append_files(out, f"{work}/out", f"{work}/checkpoint")
     return spark.read.schema(out.schema).parquet(f"{work}/out")
 
@@ -73,7 +73,7 @@ def run_word_count_stream(spark: SparkSession, base: str, work: str | None = Non
     whose total changed (update mode) into an upsert log keyed by batch id.
     """
     work = work or new_work_dir(spark, "stream_word_count")
-    lines = _source(spark, base, "text_lines", folder)
+    lines = source(spark, base, "text_lines", folder)
     counts = (lines.select(F.explode(word_tokens(F.col("line"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     for_each_batch(counts, _upsert_log_sink(f"{work}/log", ["word"]), f"{work}/checkpoint",
@@ -85,7 +85,7 @@ def run_resumable_totals(spark: SparkSession, base: str, work: str | None = None
                          folder: str | None = None) -> DataFrame:
     """Income per store totalled incrementally; stops and restarts never double count."""
     work = work or new_work_dir(spark, "income_store_totals")
-    parsed = parse_income(_source(spark, base, "income_lines", folder)).where(F.col("valid"))
+    parsed = parse_income(source(spark, base, "income_lines", folder)).where(F.col("valid"))
     totals = parsed.groupBy("store_id").agg(F.sum("money").alias("money"),
                                              F.count(F.lit(1)).alias("n"))
     for_each_batch(totals, _upsert_log_sink(f"{work}/log", ["store_id"]), f"{work}/checkpoint",
@@ -99,7 +99,7 @@ def run_latest_by_id(spark: SparkSession, base: str, work: str | None = None,
     from ripple.plans.kafka import decode_messages, latest_by_id
 
     work = work or new_work_dir(spark, "kafka_latest_by_id")
-    latest = latest_by_id(decode_messages(_source(spark, base, "kafka_records", folder)))
+    latest = latest_by_id(decode_messages(source(spark, base, "kafka_records", folder)))
     for_each_batch(latest, _upsert_log_sink(f"{work}/log", ["id"]), f"{work}/checkpoint",
                    output_mode="update")
     return read_upsert_log(spark, f"{work}/log", ["id"]).select(
@@ -138,7 +138,7 @@ def run_partitioned_files(spark: SparkSession, base: str, work: str | None = Non
              .option("partitionOverwriteMode", "dynamic").partitionBy(*folders, "batch_id")
              .parquet(f"{work}/{name}"))
 
-    source = _source(spark, base, "kafka_records", folder)
+    source = source(spark, base, "kafka_records", folder)
     shape = decode_messages(source).withColumn("dt", F.lit(""))
     for name, (columns, _, _) in places.items():
         schemas[name] = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
@@ -163,7 +163,7 @@ def run_student_sql_stream(spark: SparkSession, base: str, work: str | None = No
     from ripple.plans.students import AGE_22_QUERY, register_students, retract_flags
 
     work = work or new_work_dir(spark, "student_stream_sql")
-    register_students(_source(spark, base, "students", folder), view)
+    register_students(source(spark, base, "students", folder), view)
     result = spark.sql(AGE_22_QUERY.format(view=view))
     append_files(result, f"{work}/append", f"{work}/checkpoint_append")
     append_files(retract_flags(result), f"{work}/retract", f"{work}/checkpoint_retract")
@@ -213,7 +213,7 @@ def run_tick_routing(spark: SparkSession, base: str, work: str | None = None,
         routed.unpersist()
         ticks.unpersist()
 
-    for_each_batch(_source(spark, base, "tick_lines", folder), route, f"{work}/checkpoint")
+    for_each_batch(source(spark, base, "tick_lines", folder), route, f"{work}/checkpoint")
     schema = "seq bigint, name string, time_ms bigint, window_start bigint, route string"
     parts = [read_batches(spark, f"{work}/{name}", schema) for name in ("window", "late")]
     parts = [p for p in parts if p is not None]
@@ -272,7 +272,7 @@ def run_income_window_totals(spark: SparkSession, base: str, work: str | None =
         carried_max.record(session, batch_id, new_max)
         rows.unpersist()
 
-    for_each_batch(_source(spark, base, "income_lines", folder), step, f"{work}/checkpoint")
+    for_each_batch(source(spark, base, "income_lines", folder), step, f"{work}/checkpoint")
     # End of input: every window still open closes now.
     progress = read_batches(spark, f"{work}/progress", "max_value bigint")
     last_max = progress.agg(F.max("max_value")).first()[0] if progress is not None else None
@@ -350,7 +350,7 @@ def run_login_alerts(spark: SparkSession, base: str, work: str | None = None,
         carried_max.record(session, batch_id, new_max)
         rows.unpersist()
 
-    for_each_batch(_source(spark, base, "logins", folder), step, f"{work}/checkpoint")
+    for_each_batch(source(spark, base, "logins", folder), step, f"{work}/checkpoint")
     progress = read_batches(spark, f"{work}/progress", "max_value bigint")
     last_max = progress.agg(F.max("max_value")).first()[0] if progress is not None else None
     flush = alerts(spark, None if last_max is None else last_max - delay_us, None, None)
@@ -376,7 +376,7 @@ def run_over_threshold_stream(spark: SparkSession, base: str, work: str | None =
     nor the cut of the batches can move a window over the threshold.
     """
     work = work or new_work_dir(spark, "income_over_threshold")
-    parsed = parse_income(_source(spark, base, "income_lines", folder))
+    parsed = parse_income(source(spark, base, "income_lines", folder))
     lines = parsed.select("store_id", "received_at", exact_part(F.col("money")).alias("exact"),
                          rest_part(F.col("money")).alias("rest"))
 
@@ -446,7 +446,7 @@ def run_value_jump_stream(spark: SparkSession, base: str, work: str | None = Non
     from ripple.plans.kv import kept_kv
 
     work = work or new_work_dir(spark, "kv_value_jump_stream")
-    records = kept_kv(_source(spark, base, "kv_lines", folder)).select("seq", "id", "value")
+    records = kept_kv(source(spark, base, "kv_lines", folder)).select("seq", "id", "value")
     append_files(value_jump_stream(records), f"{work}/out", f"{work}/checkpoint")
     return spark.read.schema(JUMP_SCHEMA).parquet(f"{work}/out")
 
@@ -504,7 +504,7 @@ def run_tick_firings(spark: SparkSession, base: str, work: str | None = None,
         classed.unpersist()
         ticks.unpersist()
 
-    for_each_batch(_source(spark, base, "tick_lines", folder), step, f"{work}/checkpoint")
+    for_each_batch(source(spark, base, "tick_lines", folder), step, f"{work}/checkpoint")
     progress = read_batches(spark, f"{work}/progress", "max_value bigint")
     last_max = progress.agg(F.max("max_value")).first()[0] if progress is not None else None
     stored = read_batches(spark, f"{work}/classed", classed_schema)
@@ -582,7 +582,7 @@ def run_timer_expiry_stream(spark: SparkSession, base: str, work: str | None = N
         carried_max.record(session, batch_id, clock)
         rows.unpersist()
 
-    for_each_batch(_source(spark, base, "kv_lines", folder), step, f"{work}/checkpoint")
+    for_each_batch(source(spark, base, "kv_lines", folder), step, f"{work}/checkpoint")
     out_schema = ("seq long, id long, value int, valid_from timestamp, valid_to timestamp, "
                   "expired boolean")
     progress = read_batches(spark, f"{work}/progress", "max_value bigint")
@@ -645,7 +645,7 @@ def run_ttl_stream(spark: SparkSession, base: str, work: str | None = None,
 
     ship_library(spark)
     work = work or new_work_dir(spark, "kv_ttl_stream")
-    records = kept_kv(_source(spark, base, "kv_lines", folder)).select(
+    records = kept_kv(source(spark, base, "kv_lines", folder)).select(
         "seq", "id", "value", "received_at")
     reads = records.groupBy("id").applyInPandasWithState(
         _ttl_reads_with_state(ttl_ms), TTL_SCHEMA, TTL_STATE_SCHEMA, "append",

@@ -59,6 +59,33 @@ class CarriedMax:
         write_batch(row.coalesce(1), self.root, batch_id)
 
 
+class Carried:
+    """A table that every batch takes over from the batch before and leaves for the next one.
+
+    It holds what a stream still needs from its past, so a batch never reads
+    the history again. A replayed batch starts from the same table.
+    """
+
+    def __init__(self, root: str, schema: str):
+        self.root = root
+        self.schema = schema
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What the batch before ``batch_id`` left; empty for the first batch."""
+        if batch_id == 0:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(batch_path(self.root, batch_id - 1))
+
+    def leave(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.root, batch_id)
+
+    def last(self, spark: SparkSession) -> DataFrame:
+        """What the newest batch left."""
+        known = read_batches(spark, self.root, self.schema)
+        newest = None if known is None else known.agg(F.max("batch_id")).first()[0]
+        return self.before(spark, 0 if newest is None else newest + 1)
+
+
 def read_upsert_log(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """The newest row per key across all batches of an upsert log (map-side combined)."""
     log = spark.read.parquet(root)
