@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ripple.functions.parse import trim_ascii
 from ripple.functions.time import ms_to_ts, window_start_ms
 from ripple.operators.lookups import broadcast_if_small, first_per_key, last_per_key
+from ripple.plans.income import INCOME_PARSED_CTE, timed_income
 from ripple.sources.tables import read_table
 
 
@@ -156,3 +157,41 @@ SELECT store_id, make_timestamp(h * 1000) AS hour_start, count(*) AS n,
        coalesce(sum(weight), 0.0) AS weight, coalesce(sum(cost), 0.0) AS cost
 FROM c GROUP BY store_id, h
 """
+
+
+def store_income_sales_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Each store's reported income beside its priced weighings, hour by hour.
+
+    Both sides are added up before they meet, so hours that only one of them
+    knows stay, with zeros for the other.
+    """
+    hour = 3_600_000
+    reported = timed_income(spark, base).groupBy("store_id", window_start_ms(F.col("time_ms"), hour).alias("_hour")).agg(
+        F.sum("money").alias("income"), F.count(F.lit(1)).alias("lines"))
+    priced = price_exact(_weights(spark, base), _prices(spark, base))
+    sold = priced.groupBy("store_id", window_start_ms(F.unix_millis("weighed_at"), hour).alias("_hour")).agg(
+        F.sum(_cost(F.col("priced"), F.col("price"))).alias("sales"), F.count(F.lit(1)).alias("weighings"))
+
+    def known(name: str, nothing: int | float):
+        return F.coalesce(name, F.lit(nothing)).alias(name)
+
+    return reported.join(sold, ["store_id", "_hour"], "full").select(
+        "store_id", ms_to_ts(F.col("_hour")).alias("hour_start"), known("income", 0.0), known("lines", 0).cast("bigint").alias("lines"),
+        known("sales", 0.0), known("weighings", 0).cast("bigint").alias("weighings"))
+
+
+STORE_INCOME_SALES_HOURLY_SQL = "WITH " + INCOME_PARSED_CTE.strip() + """
+, reported AS (
+  SELECT store_id, time_ms - (((time_ms % 3600000) + 3600000) % 3600000) AS h, sum(money) AS income, count(*) AS lines
+  FROM income_timed GROUP BY ALL
+), p AS (
+  SELECT name, arg_min(unit_price, line_no) AS price FROM fruit_prices WHERE unit_price IS NOT NULL GROUP BY name
+), sold AS (
+  SELECT w.store_id, (epoch_us(w.weighed_at) // 3600000000) * 3600000 AS h,
+         sum(CASE WHEN p.name IS NOT NULL THEN w.weight * p.price ELSE 0.0 END) AS sales, count(*) AS weighings
+  FROM fruit_weights w LEFT JOIN p ON w.name = p.name GROUP BY ALL
+)
+SELECT store_id, make_timestamp(h * 1000) AS hour_start, coalesce(income, 0.0) AS income, coalesce(lines, 0) AS lines,
+       coalesce(sales, 0.0) AS sales, coalesce(weighings, 0) AS weighings
+FROM reported FULL JOIN sold USING (store_id, h)
+"""

@@ -279,3 +279,25 @@ STREAM_WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS n FROM (SELECT unnest({WORD_TOKENS_SQL}) AS word FROM text_lines)
 GROUP BY word
 """
+
+
+def word_session_count_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of each word per burst in the live lines; a burst ends after 10 s without the word."""
+    from ripple.streaming.sessions import run_word_sessions
+
+    return run_word_sessions(spark, base)
+
+
+WORD_SESSION_COUNT_STREAM_SQL = f"""
+WITH words AS (
+  SELECT unnest({SPACE_TOKENS_SQL}) AS word, epoch_us(received_at) AS t FROM text_lines
+), counted AS (
+  SELECT word, t, count(*) AS n FROM words GROUP BY word, t
+), opened AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY word ORDER BY t) <= 10000000 THEN 0 ELSE 1 END AS opens FROM counted
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY word ORDER BY t) AS session FROM opened
+)
+SELECT word, make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + 10000000) AS session_end, sum(n) AS n
+FROM numbered GROUP BY word, session
+"""
