@@ -4,23 +4,18 @@ Many stream jobs depend on arrival order: running totals, the previous value
 of a key, a row number for count windows, the watermark shared by all keys.
 The plain form is a window ``partitionBy(key).orderBy(seq)``; it puts every
 row of a key into one task, so a key holding a third of the data would run
-on one core and may not fit in its memory.
+on one core.
 
-``running`` computes the same values in two levels instead:
+``running`` uses the plain form for keys of up to ``rows_per_chunk`` rows. Larger
+ones are found by a count, and get the same values in two levels:
 
-1. Per-key statistics (row count and range of the leading order column) are
-   aggregated with a map-side combine. Each key's range is cut into
-   ``ceil(count / rows_per_chunk)`` chunks of equal width, so a hot key is
-   split into many chunks and a cold key stays in one.
+1. Their rows are dealt out by range of (key, order) into pieces of about equal
+   row counts, however the order values are spread, and written to the shared work
+   folder. A piece is a chunk of its key.
 2. A window over ``(key, chunk)`` gives running values inside each chunk.
 3. Each chunk is summarised (count, sum, max, min, last value); a running
-   window over the small summary table gives, for each chunk, the
-   aggregate of all earlier chunks of its key.
-4. Joining that prefix back and combining it with the in-chunk value gives
-   the running value over the whole key.
-
-The big table is shuffled once, by ``(key, chunk)``; the join back reuses that
-partitioning. The summary has about ``keys + rows / rows_per_chunk`` rows.
+   window over the small summary gives, for each chunk, the aggregate of all
+   earlier chunks of its key, which is joined back and combined.
 """
 
 from __future__ import annotations
@@ -29,11 +24,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+
+from ripple.session import stage_table
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 # Session setting that overrides the chunk size of every running scan.
 ROWS_PER_CHUNK_CONF = "ripple.scan.rowsPerChunk"
+# An input of fewer bytes than this for each row of a chunk has no key to split, so it is not counted.
+ROW_BYTES = 16
 
 _CHUNK = "_chunk"
 _KEY = "_key"
@@ -54,83 +52,25 @@ class Running:
     inclusive: bool = True
 
 
-def _order_number(df: DataFrame, col: str) -> Column:
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(F.col(col).cast("timestamp"))
-    if isinstance(dtype, DateType):
-        return F.unix_date(F.col(col)).cast("bigint")
-    return F.col(col).cast("bigint")
-
-
-def _with_chunks(df: DataFrame, group: list[str], onum: Column, rows_per_chunk: int,
-                 key_count: str | None) -> DataFrame:
-    """Add ``_chunk``: the row's slice of its key's order range.
-
-    No action runs here; the whole scan stays one lazy plan. Without keys
-    the statistics are a single row, broadcast by construction. With keys
-    their size is only known at run time: adaptive execution measures the
-    statistics stage and broadcasts it when it is under
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise both sides
-    shuffle on the key and skew-join handling splits a hot key's partition.
-    """
-    df = df.withColumn("_onum", onum)
-    stats = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_onum").alias("_omin"),
-        F.max("_onum").alias("_omax"))
-    stats = stats.select(
-        *group, "_omin", "_cnt",
-        (F.floor((F.col("_omax") - F.col("_omin")) / F.ceil(F.col("_cnt") / F.lit(rows_per_chunk)))
-         + 1).cast("bigint").alias("_width"))
-    if not group:
-        df = df.crossJoin(F.broadcast(stats))
-    else:
-        df = df.join(stats, group, "left")
-    chunk = F.floor((F.col("_onum") - F.col("_omin")) / F.col("_width"))
-    out = df.withColumn(_CHUNK, F.coalesce(chunk.cast("bigint"), F.lit(-1).cast("bigint")))
-    if key_count:
-        out = out.withColumnRenamed("_cnt", key_count)
-    return out.drop("_onum", "_omin", "_width", "_cnt")
-
-
-def _local_expr(agg: Running, frame) -> Column:
-    col = F.col(agg.col) if agg.col else None
+def _over(agg: Running, frame) -> Column:
+    """The aggregate over the rows of a window frame."""
     if agg.kind == "count":
         return F.count(F.lit(1)).over(frame)
-    if agg.kind == "sum":
-        return F.sum(col).over(frame)
-    if agg.kind == "max":
-        return F.max(col).over(frame)
-    if agg.kind == "min":
-        return F.min(col).over(frame)
     if agg.kind == "last":
-        return F.last(col, ignorenulls=True).over(frame)
-    raise ValueError(f"unknown running aggregate {agg.kind}")
+        return F.last(agg.col, ignorenulls=True).over(frame)
+    if agg.kind not in ("sum", "max", "min"):
+        raise ValueError(f"unknown running aggregate {agg.kind}")
+    return getattr(F, agg.kind)(agg.col).over(frame)
 
 
-def _summary_expr(agg: Running, order_struct: Column) -> Column:
-    col = F.col(agg.col) if agg.col else None
+def _of_chunk(agg: Running, order: list[str], descending: bool) -> Column:
+    """The aggregate over all rows of a chunk."""
     if agg.kind == "count":
         return F.count(F.lit(1))
-    if agg.kind == "sum":
-        return F.sum(col)
-    if agg.kind == "max":
-        return F.max(col)
-    if agg.kind == "min":
-        return F.min(col)
     if agg.kind == "last":
-        return F.max_by(col, F.when(col.isNotNull(), order_struct))
-    raise ValueError(agg.kind)
-
-
-def _prefix_expr(agg: Running, name: str, frame) -> Column:
-    if agg.kind in ("count", "sum"):
-        return F.sum(name).over(frame)
-    if agg.kind == "max":
-        return F.max(name).over(frame)
-    if agg.kind == "min":
-        return F.min(name).over(frame)
-    return F.last(name, ignorenulls=True).over(frame)
+        newest = F.min_by if descending else F.max_by
+        return newest(agg.col, F.when(F.col(agg.col).isNotNull(), F.struct(*order)))
+    return getattr(F, agg.kind)(agg.col)
 
 
 def _combine(agg: Running, local: Column, prev: Column) -> Column:
@@ -152,67 +92,83 @@ def rows_per_chunk_of(df: DataFrame, rows_per_chunk: int | None) -> int:
     return int(df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
 
 
+def _ordering(order: list[str], descending: bool) -> list[Column]:
+    return [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+
+
+def _others(df: DataFrame, aggs: list[Running]) -> list[str]:
+    return [c for c in df.columns if c.lower() not in {a.name.lower() for a in aggs}]
+
+
+def _within_tasks(df: DataFrame, keys: list[str], order: list[Column], aggs: list[Running],
+                  key_count: str | None) -> DataFrame:
+    """The plain form: each key in one task. A result replaces a column of the same name."""
+    part = Window.partitionBy(*keys)
+    frames = {True: part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow),
+              False: part.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)}
+    counted = [F.count(F.lit(1)).over(part).alias(key_count)] if key_count else []
+    return df.select(*_others(df, aggs), *[_over(a, frames[a.inclusive]).alias(a.name) for a in aggs], *counted)
+
+
+def balanced_chunks(df: DataFrame, order: list[Column], pieces: int) -> DataFrame:
+    """Deal rows by ``_key`` and ``order`` into ``pieces`` of about equal size; ``_chunk`` numbers them.
+
+    Written to the work folder, so that every reader sees the same pieces.
+    """
+    dealt = df.repartitionByRange(pieces, _KEY, *order).withColumn(_CHUNK, F.spark_partition_id())
+    return stage_table(dealt, "running_chunks")
+
+
+def _across_tasks(chunked: DataFrame, order: list[str], aggs: list[Running], descending: bool) -> DataFrame:
+    """The two-level form over rows with ``_key`` and ``_chunk``."""
+    inside = _within_tasks(chunked, [_KEY, _CHUNK], _ordering(order, descending), [
+        Running(f"_l_{a.name}", a.kind, a.col, a.inclusive) for a in aggs], None)
+    summary = chunked.groupBy(_KEY, _CHUNK).agg(*[_of_chunk(a, order, descending).alias(f"_s_{a.name}") for a in aggs])
+    earlier = Window.partitionBy(_KEY).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = summary.select(_KEY, _CHUNK, *[
+        _over(Running("", "sum" if a.kind == "count" else a.kind, f"_s_{a.name}"), earlier).alias(f"_p_{a.name}") for a in aggs])
+    joined = inside.join(prefix, [_KEY, _CHUNK])
+    return joined.select(*_others(joined, aggs), *[_combine(a, F.col(f"_l_{a.name}"), F.col(f"_p_{a.name}")).alias(a.name) for a in aggs])
+
+
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
             descending: bool = False,
             rows_per_chunk: int | None = None,
             key_count: str | None = None) -> DataFrame:
     """Add the running aggregates ``aggs`` per ``keys`` in ``order``.
 
-    ``order`` lists columns; the first must be numeric, a timestamp or a
-    date, and the full list should make the order total. With
-    ``descending`` the scan runs from the last row backwards, which turns
+    The columns of ``order`` should make the order total; nulls come first.
+    With ``descending`` the scan runs from the last row backwards, which turns
     "latest before" into "first after". ``keys`` may be empty for a scan
-    across all rows; it is then still split into chunks, and only the small
-    chunk summary passes through a single task. ``key_count`` names an
-    optional output column holding the key's total row count.
+    across all rows. ``key_count`` names an optional output column holding the
+    key's total row count.
 
-    The plan references its input more than once (statistics, rows, chunk
-    summary); shuffles shared between the branches are reused. Cut the
-    lineage (``ripple.session.stage_table``) between long chains of scans.
+    An input that is large enough to hold a hot key is counted per key first,
+    which reads the key columns once more. At most one key for each
+    ``rows_per_chunk`` rows can be hot, so the list of hot keys is broadcast.
     """
     rows_per_chunk = rows_per_chunk_of(df, rows_per_chunk)
-    sign = -1 if descending else 1
-    onum = _order_number(df, order[0]) * F.lit(sign)
-    # Keys travel as one struct column: struct equality matches null fields,
-    # so the join back can use plain equality on the window's partitioning
-    # columns and reuse its shuffle.
-    group = [_KEY] if keys else []
-    keyed = df.withColumn(_KEY, F.struct(*keys)) if keys else df
-    chunked = _with_chunks(keyed, group, onum, rows_per_chunk, key_count)
-
-    order_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
-    part = Window.partitionBy(*group, _CHUNK).orderBy(*order_cols)
-    incl = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    excl = part.rowsBetween(Window.unboundedPreceding, -1)
-    local = chunked
-    for agg in aggs:
-        local = local.withColumn(f"_l_{agg.name}", _local_expr(agg, incl if agg.inclusive else excl))
-
-    # Chunk summaries and their prefix over earlier chunks of the same key.
-    # "last" orders by the original columns, flipped for a backward scan.
-    order_struct = F.struct(*[(-_order_number(df, c) if descending and
-                               _is_orderable_number(df, c) else F.col(c)) for c in order])
-    if descending and not all(_is_orderable_number(df, c) for c in order):
-        raise ValueError("a backward scan needs numeric or time order columns")
-    summary = chunked.groupBy(*group, _CHUNK).agg(
-        *[_summary_expr(a, order_struct).alias(f"_s_{a.name}") for a in aggs])
-    chunk_frame = (Window.partitionBy(*group).orderBy(_CHUNK)
-                   .rowsBetween(Window.unboundedPreceding, -1))
-    prefix = summary.select(*group, _CHUNK, *[
-        _prefix_expr(a, f"_s_{a.name}", chunk_frame).alias(f"_p_{a.name}") for a in aggs])
-
-    joined = local.join(prefix, [*group, _CHUNK], "left")
-    for agg in aggs:
-        joined = joined.withColumn(
-            agg.name, _combine(agg, F.col(f"_l_{agg.name}"), F.col(f"_p_{agg.name}")))
-    return joined.drop(_CHUNK, *group, *[f"_l_{a.name}" for a in aggs],
-                       *[f"_p_{a.name}" for a in aggs])
-
-
-def _is_orderable_number(df: DataFrame, col: str) -> bool:
-    from pyspark.sql.types import NumericType
-    dtype = df.schema[col].dataType
-    return isinstance(dtype, (NumericType, TimestampType, TimestampNTZType, DateType))
+    ordering = _ordering(order, descending)
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= rows_per_chunk * ROW_BYTES:
+        return _within_tasks(df, keys, ordering, aggs, key_count)
+    # Keys travel as one column: structs with the same null fields are equal.
+    keyed = df.withColumn(_KEY, F.struct(*keys) if keys else F.lit(0))
+    hot = stage_table(keyed.groupBy(_KEY).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_chunk), "hot_keys")
+    rows = hot.agg(F.sum("_rows")).first()[0]
+    if not rows:
+        return _within_tasks(df, keys, ordering, aggs, key_count)
+    pieces = min(-(-rows // rows_per_chunk), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    chunked = balanced_chunks(keyed.join(F.broadcast(hot), _KEY), ordering, max(pieces, 2))
+    names = [*_others(df, aggs), *[a.name for a in aggs]]
+    if key_count:
+        names.append(key_count)
+        chunked = chunked.withColumnRenamed("_rows", key_count)
+    split = _across_tasks(chunked, order, aggs, descending).select(*names)
+    if not keys:
+        return split
+    others = keyed.join(F.broadcast(hot), _KEY, "left_anti").select(*df.columns)
+    return _within_tasks(others, keys, ordering, aggs, key_count).select(*names).unionByName(split)
 
 
 def shared_watermark(df: DataFrame, seq: str, time_ms: str, delay_ms: int,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ripple.operators.ordered import Running, running, shared_watermark
+from ripple.operators.ordered import Running, balanced_chunks, running, shared_watermark
 from ripple.operators.windows import (count_or_timeout_panes, number_rows, sliding_count_window,
                                       tumbling_count_window, window_apply)
 
@@ -40,6 +40,14 @@ def test_running_equals_plain_window(rows, descending, chunk):
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
 
+def test_an_outlier_leaves_the_chunks_balanced(spark):
+    # All but one of the hot key's times lie within a second; the first is fifty years older.
+    times = [0, *range(1_600_000_000_000, 1_600_000_000_999)]
+    rows = spark.createDataFrame([("hot", t) for t in times], "k string, t long").withColumn("_key", F.struct("k"))
+    sizes = [r["count"] for r in balanced_chunks(rows, [F.col("t").asc()], 8).groupBy("_chunk").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 1000 / 8
+
+
 def test_shared_watermark_is_previous_max_minus_delay(rows, spark):
     got = shared_watermark(rows.withColumn("t", F.col("seq") % 97), "seq", "t", 5,
                            rows_per_chunk=11)

@@ -33,9 +33,7 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<seq:bigint,line:string>" in plan
 
 
-def test_running_scan_shuffles_the_rows_once(spark):
-    plan = _plan(kv.running_total(spark, data_dir("sf0.01")))
-    # One shuffle of the rows by (key, chunk); the statistics and chunk
-    # prefix are small and broadcast.
-    assert plan.count("hashpartitioning(_key") >= 1
-    assert "SortMergeJoin" not in plan
+def test_running_scan_reads_and_shuffles_the_rows_once(spark):
+    plan = _plan(kv.running_total(spark, data_dir("sf0.01"))).split("Initial Plan")[0]
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
+    assert "Join" not in plan
