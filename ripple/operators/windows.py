@@ -169,19 +169,22 @@ def window_apply(df: DataFrame, keys: list[str], fn: Callable, schema: str,
         return pd.DataFrame(emit(pdf), columns=columns)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
+        held: list[pd.DataFrame] = []  # the pieces of the window that is still being read
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
             codes = pdf.groupby(keys, sort=False, dropna=False).ngroup()
-            last = codes.iloc[-1]
-            carry = pdf[codes == last]
-            done = pdf[codes != last]
+            if held and held[0][keys].iloc[:1].reset_index(drop=True).equals(pdf[keys].iloc[:1].reset_index(drop=True)):
+                held.append(pdf[codes == 0])
+                pdf, codes = pdf[codes > 0], codes[codes > 0]
+                if pdf.empty:
+                    continue
+            last = codes == codes.iloc[-1]
+            done = pd.concat([*held, pdf[~last]], ignore_index=True)
+            held = [pdf[last]]
             if len(done):
                 yield out(done)
-        if carry is not None and len(carry):
-            yield out(carry)
+        if held:
+            yield out(pd.concat(held, ignore_index=True))
 
     return ordered.mapInPandas(run, schema)

@@ -1,4 +1,4 @@
-"""Streams that count a key's records in arrival order: count windows and running totals.
+"""Streams that follow a key's records in arrival order: count windows, running totals, last values.
 
 What a key needs from its past is small: how many records it had, its last
 few, or its total. Each batch takes this over from the batch before, numbers its own
@@ -8,6 +8,8 @@ chunked scan, so a key with most of the records is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +69,8 @@ def run_income_count_windows(spark: SparkSession, base: str, work: str | None =
         known = read_batches(session, f"{work}/periods", periods, before=before)
         if known is None:
             return None
-        tails = known.groupBy("store_id", "period", "batch_id").agg(F.collect_list(F.struct("seq", "money", "rn")).alias("tail"))
-        return tails.groupBy("store_id", "period").agg(F.max_by("tail", "batch_id").alias("tail")).select(
-            "store_id", "period", F.inline("tail"))
+        last = known.groupBy("store_id", "period").agg(F.max("batch_id").alias("batch_id"))
+        return known.join(last, ["store_id", "period", "batch_id"]).drop("batch_id")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -127,3 +128,44 @@ def run_running_totals(spark: SparkSession, base: str, work: str | None = None,
     for_each_batch(source(spark, base, "kv_lines", folder), step, f"{work}/checkpoint")
     out = read_batches(spark, f"{work}/out", shape)
     return spark.createDataFrame([], shape) if out is None else out.drop("batch_id")
+
+
+def _run_with_last_record(spark: SparkSession, base: str, work: str, folder: str | None, order: list[str],
+                          scan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``scan``, which compares each ``id,value`` record with its key's last one, across batches."""
+    from ripple.plans.kv import kept_kv
+
+    record = ["seq", "id", "value", "received_at"]
+    last = Carried(f"{work}/last", "seq bigint, id bigint, value int, received_at timestamp")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        known = last.before(batch.sparkSession, batch_id)
+        both = known.unionByName(kept_kv(batch).select(*record)).persist()
+        write_batch(scan(both).join(known.select("seq"), "seq", "left_anti"), f"{work}/out", batch_id)
+        newest = both.groupBy("id").agg(F.max_by(F.struct(*record), F.struct(*order)).alias("_last"))
+        last.leave(newest.select("_last.*"), batch_id)
+        both.unpersist()
+
+    for_each_batch(source(spark, base, "kv_lines", folder), step, f"{work}/checkpoint")
+    shape = scan(spark.createDataFrame([], last.schema)).schema
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in shape)
+    out = read_batches(spark, f"{work}/out", kinds)
+    return spark.createDataFrame([], shape) if out is None else out.select(*shape.names)
+
+
+def run_value_jumps(spark: SparkSession, base: str, work: str | None = None, folder: str | None = None,
+                    threshold: int = 10) -> DataFrame:
+    """Value jumps over ``threshold`` from the ``id,value`` stream."""
+    from ripple.plans.kv import value_jumps
+
+    return _run_with_last_record(spark, base, work or new_work_dir(spark, "kv_value_jumps"), folder, ["seq"],
+                                 lambda records: value_jumps(records, threshold))
+
+
+def run_ttl_reads(spark: SparkSession, base: str, work: str | None = None, folder: str | None = None,
+                  ttl_ms: int = 1_000) -> DataFrame:
+    """Reads of each key's last value under a time-to-live, from the ``id,value`` stream, on the arrival clock."""
+    from ripple.plans.kv import ttl_reads
+
+    return _run_with_last_record(spark, base, work or new_work_dir(spark, "kv_ttl_reads"), folder, ["received_at", "seq"],
+                                 lambda records: ttl_reads(records, ttl_ms))

@@ -398,58 +398,7 @@ def run_over_threshold_stream(spark: SparkSession, base: str, work: str | None =
     return final.where(F.col("money") > F.lit(threshold))
 
 
-# --- keyed state across micro-batches --------------------------------------
-
-JUMP_SCHEMA = "seq long, id long, previous int, current int"
-JUMP_STATE_SCHEMA = "last_seq long, last_value int"
-
-
-def _jumps_with_state(threshold: int):
-    """Per key: sort the batch's rows by seq, compare each with the previous value, keep the last."""
-    import pandas as pd
-
-    def step(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-        prev_seq, prev_value = state.get if state.exists else (None, None)
-        rows = rows[rows["seq"] > prev_seq] if prev_seq is not None else rows
-        if rows.empty:
-            return
-        values = rows["value"].astype("int64")
-        previous = values.shift(1)
-        if prev_value is not None:
-            previous.iloc[0] = prev_value
-        jump = (values - previous).abs() > threshold
-        out = pd.DataFrame({"seq": rows["seq"].to_numpy(), "id": rows["id"].to_numpy(),
-                            "previous": previous, "current": values})[jump.fillna(False)]
-        state.update((int(rows["seq"].iloc[-1]), int(values.iloc[-1])))
-        if len(out):
-            yield out.astype({"previous": "int32", "current": "int32"})
-
-    return step
-
-
-def value_jump_stream(records: DataFrame, threshold: int = 10) -> DataFrame:
-    """Value jumps of each key over a stream, the previous value held in keyed state."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from ripple.session import ship_library
-
-    ship_library(records.sparkSession)
-    return records.groupBy("id").applyInPandasWithState(
-        _jumps_with_state(threshold), JUMP_SCHEMA, JUMP_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def run_value_jump_stream(spark: SparkSession, base: str, work: str | None = None,
-                          folder: str | None = None) -> DataFrame:
-    """Value jumps over 10 from the ``id,value`` stream, appended to a sink and read back."""
-    from ripple.plans.kv import kept_kv
-
-    work = work or new_work_dir(spark, "kv_value_jump_stream")
-    records = kept_kv(source(spark, base, "kv_lines", folder)).select("seq", "id", "value")
-    append_files(value_jump_stream(records), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.schema(JUMP_SCHEMA).parquet(f"{work}/out")
-
+# --- windows and timers that close as the clock moves on ----------------------
 
 def run_tick_firings(spark: SparkSession, base: str, work: str | None = None,
                      folder: str | None = None) -> DataFrame:
@@ -599,56 +548,3 @@ def run_timer_expiry_stream(spark: SparkSession, base: str, work: str | None = N
     if not parts:
         return spark.createDataFrame([], out_schema)
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-
-TTL_SCHEMA = "seq long, id long, value int, prior int"
-TTL_STATE_SCHEMA = "last_us long, last_seq long, last_value int"
-
-
-def _ttl_reads_with_state(ttl_ms: int):
-    """Per key: each row reads the stored value (if younger than the TTL), then writes its own."""
-    import numpy as np
-    import pandas as pd
-
-    def step(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows["_us"] = rows["received_at"].astype("datetime64[us]").astype("int64")
-        rows = rows.sort_values(["_us", "seq"])
-        last_us, last_seq, last_value = state.get if state.exists else (None, None, None)
-        if last_seq is not None:
-            rows = rows[(rows["_us"] > last_us) | ((rows["_us"] == last_us) & (rows["seq"] > last_seq))]
-        if rows.empty:
-            return
-        prev_us = rows["_us"].shift(1)
-        prev_value = rows["value"].shift(1)
-        if last_us is not None:
-            prev_us.iloc[0] = last_us
-            prev_value.iloc[0] = last_value
-        fresh = (rows["_us"] - prev_us) < ttl_ms * 1000
-        prior = prev_value.where(fresh)
-        state.update((int(rows["_us"].iloc[-1]), int(rows["seq"].iloc[-1]),
-                      int(rows["value"].iloc[-1])))
-        yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "id": rows["id"].to_numpy(),
-                            "value": rows["value"].to_numpy(dtype=np.int32),
-                            "prior": prior.astype("Int32")})
-
-    return step
-
-
-def run_ttl_stream(spark: SparkSession, base: str, work: str | None = None,
-                   folder: str | None = None, ttl_ms: int = 1_000) -> DataFrame:
-    """Keyed reads under a time-to-live, from the ``id,value`` stream, on the arrival clock."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from ripple.plans.kv import kept_kv
-    from ripple.session import ship_library
-
-    ship_library(spark)
-    work = work or new_work_dir(spark, "kv_ttl_stream")
-    records = kept_kv(source(spark, base, "kv_lines", folder)).select(
-        "seq", "id", "value", "received_at")
-    reads = records.groupBy("id").applyInPandasWithState(
-        _ttl_reads_with_state(ttl_ms), TTL_SCHEMA, TTL_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    append_files(reads, f"{work}/out", f"{work}/checkpoint")
-    return spark.read.schema(TTL_SCHEMA).parquet(f"{work}/out")

@@ -86,6 +86,18 @@ def test_window_apply_sees_whole_windows(spark):
     assert got == sorted(((k or ""), w, 50, 1225) for k in ("a", "b", None) for w in (0, 1))
 
 
+def test_window_apply_joins_the_pieces_of_long_windows(spark):
+    rows = [(k, i) for k, size in (("a", 95), ("b", 1), (None, 40), ("d", 10), ("e", 5)) for i in range(size)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        out = window_apply(spark.createDataFrame(rows, "k string, i int"), ["k"], lambda key, g: {
+            "k": key[0], "n": len(g), "s": int(g["i"].sum())}, "k string, n long, s long", partitions=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r.k, r.n, r.s) for r in out} == {(k, n, n * (n - 1) // 2) for k, n in (("a", 95), ("b", 1), (None, 40), ("d", 10), ("e", 5))}
+    assert len(out) == 5
+
+
 def test_window_apply_whole_windows_form(spark):
     import pandas as pd
 
