@@ -138,12 +138,12 @@ def run_partitioned_files(spark: SparkSession, base: str, work: str | None = Non
              .option("partitionOverwriteMode", "dynamic").partitionBy(*folders, "batch_id")
              .parquet(f"{work}/{name}"))
 
-    source = source(spark, base, "kafka_records", folder)
-    shape = decode_messages(source).withColumn("dt", F.lit(""))
+    records = source(spark, base, "kafka_records", folder)
+    shape = decode_messages(records).withColumn("dt", F.lit(""))
     for name, (columns, _, _) in places.items():
         schemas[name] = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                                   for f in shape.select(*MESSAGE_KEY, *columns).schema)
-    for_each_batch(source, place, f"{work}/checkpoint")
+    for_each_batch(records, place, f"{work}/checkpoint")
     out = read_batches(spark, f"{work}/messages", schemas["messages"])
     if out is None:
         out = spark.createDataFrame([], schemas["messages"])
