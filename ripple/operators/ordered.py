@@ -145,7 +145,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running
 
     An input that is large enough to hold a hot key is counted per key first,
     which reads the key columns once more. At most one key for each
-    ``rows_per_chunk`` rows can be hot, so the list of hot keys is broadcast.
+    ``rows_per_chunk`` rows can be hot, so the list of hot keys is broadcast. Their
+    rows make at most ``spark.sql.shuffle.partitions`` pieces.
     """
     rows_per_chunk = rows_per_chunk_of(df, rows_per_chunk)
     ordering = _ordering(order, descending)
