@@ -81,3 +81,32 @@ FROM seen e LEFT JOIN (SELECT change_id, name, {AGE_SQL} AS age FROM student_cha
             LEFT JOIN (SELECT id, name, {AGE_SQL} AS age FROM students) s ON s.id = e.id
 WHERE e.change_id IS NOT NULL OR s.id IS NOT NULL
 """
+
+
+def class_size_changes_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The size of each class while student changes stream in, each outdated size taken back first."""
+    from ripple.streaming.classes import run_class_sizes
+
+    return run_class_sizes(spark, base)
+
+
+CLASS_SIZE_CHANGES_STREAM_SQL = """
+WITH states AS (
+  SELECT id, class_id, NULL::TIMESTAMPTZ AS received_at, NULL::BIGINT AS change_id FROM students
+  UNION ALL SELECT id, class_id, received_at, change_id FROM student_changes
+), compared AS (
+  SELECT *, lag(class_id) OVER w AS old, row_number() OVER w AS place
+  FROM states WINDOW w AS (PARTITION BY id ORDER BY received_at NULLS FIRST, change_id)
+), moved AS (
+  SELECT * FROM compared WHERE place = 1 OR class_id IS DISTINCT FROM old
+), steps AS (
+  SELECT received_at, change_id, class_id, 1 AS step FROM moved
+  UNION ALL SELECT received_at, change_id, old, -1 FROM moved WHERE place > 1
+), summed AS (
+  SELECT received_at, change_id, class_id, sum(step) AS step FROM steps GROUP BY ALL
+), sized AS (
+  SELECT *, sum(step) OVER (PARTITION BY class_id ORDER BY received_at NULLS FIRST, change_id) AS size FROM summed
+)
+SELECT change_id, class_id, true AS is_add, size FROM sized WHERE size > 0
+UNION ALL SELECT change_id, class_id, false, size - step FROM sized WHERE change_id IS NOT NULL AND size - step > 0
+"""

@@ -114,25 +114,29 @@ def run_partitioned_files(spark: SparkSession, base: str, work: str | None = Non
 
     A redelivered message is dropped by comparing the batch with what earlier
     batches wrote for the same topic and date, however long ago: no state
-    expires, so no late first delivery is lost. Every batch writes folders of
-    its own, which a replay replaces. Corrupt messages go to a quarantine table.
+    expires, so no late first delivery is lost, and other dates are not read. Every batch
+    writes folders of its own, which a replay replaces. Corrupt messages go to a
+    quarantine table by the date on which the broker took them.
     """
     from ripple.plans.kafka import MESSAGE_KEY, decode_messages, event_date
 
     work = work or new_work_dir(spark, "kafka_partitioned_files")
     places = {
         "messages": (["id", "data", "time_ms", "status", "dt"], "status <> 'corrupt'", ["topic", "dt"]),
-        "quarantine": (["key", "value"], "status = 'corrupt'", ["topic"]),
+        "quarantine": (["key", "value", "dt"], "status = 'corrupt'", ["topic", "dt"]),
     }
     schemas = {}
 
     def place(batch: DataFrame, batch_id: int) -> None:
+        taken = F.coalesce(F.date_format("timestamp", "yyyy-MM-dd"), F.lit("__none__"))
         decoded = decode_messages(batch.dropDuplicates(MESSAGE_KEY)).withColumn(
-            "dt", event_date(F.col("time_ms")))
+            "dt", F.when(F.col("status") == "corrupt", taken).otherwise(event_date(F.col("time_ms"))))
+        days = [row["dt"] for row in decoded.select("dt").distinct().collect()]
         for name, (columns, condition, folders) in places.items():
             rows = decoded.where(condition).select(*MESSAGE_KEY, *columns)
             earlier = read_batches(spark, f"{work}/{name}", schemas[name], before=batch_id)
             if earlier is not None:
+                earlier = earlier.where(F.col("dt").isin(days))
                 rows = rows.join(earlier.select(*{*MESSAGE_KEY, *folders}), [*{*MESSAGE_KEY, *folders}], "left_anti")
             (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*folders, "batch_id")

@@ -15,7 +15,7 @@ from ripple.streaming.jobs import (run_over_threshold_stream, run_partitioned_fi
 from tests.oracle import assert_same, data_dir, duck
 
 
-def parts(spark, table: str, count: int, order: str) -> list:
+def parts(spark, table: str, count: int, order: str | list[str]) -> list:
     """The table in ``count`` files, the latest rows first."""
     rows = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").toPandas().sort_values(order)
     size = -(-len(rows) // count)
