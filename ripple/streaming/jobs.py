@@ -13,7 +13,7 @@ arrival order assume a later file holds later ``seq`` values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.functions.parse import parse_income, parse_tick
@@ -24,7 +24,7 @@ from ripple.operators.ordered import Running, running
 from ripple.session import new_work_dir
 from ripple.sources.tables import read_table, stream_files, stream_table
 from ripple.streaming.runner import append_files, for_each_batch
-from ripple.streaming.state import (CarriedMax, read_batches, read_upsert_log,
+from ripple.streaming.state import (Carried, CarriedMax, read_batches, read_upsert_log,
                                     write_batch)
 
 
@@ -184,6 +184,17 @@ def seeded_watermark(batch: DataFrame, seq: str, time_col: str, delay_ms: int,
     return scanned.withColumn("wm", prev - F.lit(delay_ms)).drop("_maxb")
 
 
+def reached(time: Column, newest: int | None, delay: int) -> Column:
+    """Whether the watermark, ``delay`` behind the newest time, has passed ``time``."""
+    return F.lit(False) if newest is None else time <= F.lit(newest - delay)
+
+
+def emitted_and(spark: SparkSession, path: str, shape: str, rest: DataFrame) -> DataFrame:
+    """What the batches emitted, and the ``rest`` that the end of the input makes final."""
+    emitted = read_batches(spark, path, shape)
+    return rest if emitted is None else emitted.drop("batch_id").unionByName(rest)
+
+
 def run_tick_routing(spark: SparkSession, base: str, work: str | None = None,
                      folder: str | None = None) -> DataFrame:
     """Route each tick to its window or to the late output, the same across batches.
@@ -211,9 +222,7 @@ def run_tick_routing(spark: SparkSession, base: str, work: str | None = None,
         routed = routed.persist()
         write_batch(routed.where(F.col("route") == "window"), f"{work}/window", batch_id)
         write_batch(routed.where(F.col("route") == "late"), f"{work}/late", batch_id)
-        batch_max = ticks.agg(F.max("time_ms")).first()[0]
-        values = [v for v in (carried, batch_max) if v is not None]
-        carried_max.record(session, batch_id, max(values) if values else None)
+        carried_max.record(session, batch_id, carried, ticks.agg(F.max("time_ms")).first()[0])
         routed.unpersist()
         ticks.unpersist()
 
@@ -230,65 +239,36 @@ def run_income_window_totals(spark: SparkSession, base: str, work: str | None =
                              size_ms: int = 10_000) -> DataFrame:
     """Per-store 10 s event-time totals, each window emitted once when final.
 
-    Every micro-batch drops rows that the carried watermark makes late,
-    stores the kept rows under its batch id, and appends the windows whose
-    end the watermark passed during this batch, totalled over all kept rows
-    so far. When the input ends, the windows still open are emitted.
+    Every micro-batch drops rows that the carried watermark makes late, adds the
+    others to the windows that the batch before left open, and appends the
+    windows whose end the watermark has passed. Only the sums of open windows
+    go on to the next batch. When the input ends, they are emitted too.
     """
     work = work or new_work_dir(spark, "income_window_totals")
     carried_max = CarriedMax(f"{work}/progress")
-    kept_schema = "store_id int, money double, time_ms bigint, window_start_ms bigint"
-
-    def totals(session: SparkSession, lo, hi, before: int | None) -> DataFrame | None:
-        """Totals of windows whose last millisecond the watermark reached in ``(lo, hi]``."""
-        kept = read_batches(session, f"{work}/kept", kept_schema, before=before)
-        if kept is None:
-            return None
-        last = F.col("window_start_ms") + F.lit(size_ms - 1)
-        closing = F.lit(True)
-        if lo is not None:
-            closing = closing & (last > F.lit(lo))
-        if hi is not None:
-            closing = closing & (last <= F.lit(hi))
-        return (kept.where(closing).groupBy("store_id", "window_start_ms")
-                .agg(F.sum("money").alias("money"), F.count(F.lit(1)).alias("n")))
+    sums = "store_id int, window_start_ms bigint, money double, n bigint"
+    open_windows = Carried(f"{work}/open", sums)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = parse_income(batch).where(F.col("valid") & F.col("has_time")).select(
-            "seq", "store_id", "money", "time_ms")
-        rows = rows.persist()
+            "seq", "store_id", "money", "time_ms").persist()
         carried = carried_max.before(session, batch_id)
+        newest = carried_max.record(session, batch_id, carried, rows.agg(F.max("time_ms")).first()[0])
         marked = seeded_watermark(rows, "seq", "time_ms", delay_ms, carried)
         ws = window_start_ms(F.col("time_ms"), size_ms)
         late = F.col("wm").isNotNull() & (F.col("wm") >= ws + F.lit(size_ms - 1))
-        kept = marked.where(~late).select("store_id", "money", "time_ms", ws.alias("window_start_ms"))
-        write_batch(kept, f"{work}/kept", batch_id)
-        batch_max = rows.agg(F.max("time_ms")).first()[0]
-        values = [v for v in (carried, batch_max) if v is not None]
-        new_max = max(values) if values else None
-        wm_before = None if carried is None else carried - delay_ms
-        wm_after = None if new_max is None else new_max - delay_ms
-        if wm_after is not None:
-            final = totals(session, wm_before, wm_after, before=batch_id + 1)
-            if final is not None:
-                write_batch(final, f"{work}/emitted", batch_id)
-        carried_max.record(session, batch_id, new_max)
+        kept = marked.where(~late).select("store_id", ws.alias("window_start_ms"), "money", F.lit(1).cast("bigint").alias("n"))
+        totals = open_windows.before(session, batch_id).unionByName(kept).groupBy("store_id", "window_start_ms").agg(
+            F.sum("money").alias("money"), F.sum("n").alias("n")).persist()
+        final = reached(F.col("window_start_ms") + F.lit(size_ms - 1), newest, delay_ms)
+        write_batch(totals.where(final), f"{work}/emitted", batch_id)
+        open_windows.leave(totals.where(~final), batch_id)
+        totals.unpersist()
         rows.unpersist()
 
     for_each_batch(source(spark, base, "income_lines", folder), step, f"{work}/checkpoint")
-    # End of input: every window still open closes now.
-    progress = read_batches(spark, f"{work}/progress", "max_value bigint")
-    last_max = progress.agg(F.max("max_value")).first()[0] if progress is not None else None
-    flush = totals(spark, None if last_max is None else last_max - delay_ms, None, None)
-    emitted_schema = "store_id int, window_start_ms bigint, money double, n bigint"
-    emitted = read_batches(spark, f"{work}/emitted", emitted_schema)
-    parts = [p.select("store_id", "window_start_ms", "money", "n")
-             for p in (emitted, flush) if p is not None]
-    if not parts:
-        return spark.createDataFrame([], "store_id int, window_start timestamp, "
-                                         "window_end timestamp, money double, n bigint")
-    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    out = emitted_and(spark, f"{work}/emitted", sums, open_windows.last(spark))
     return out.select("store_id", ms_to_ts(F.col("window_start_ms")).alias("window_start"),
                       ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"),
                       "money", "n")
@@ -300,73 +280,42 @@ def run_login_alerts(spark: SparkSession, base: str, work: str | None = None,
     """Alerts for two failed logins of a user within 1 s, from the login stream.
 
     Each micro-batch drops attempts at or below the watermark (largest
-    earlier event time of all users minus ``delay_s``), keeps the failures
-    under its batch id, and emits the alerts whose begin is final: once the
-    watermark has passed ``begin + within``, no attempt still to come can
-    fall between a begin and its partner, so the match cannot change. The
-    begins still open when the input ends are matched and emitted last.
+    earlier event time of all users minus ``delay_s``) and emits the alerts whose
+    begin is final: once the watermark has passed ``begin + within``, no attempt
+    still to come can fall between a begin and its partner, so the match cannot
+    change. Only failures that are not final go on to the next batch. Those left
+    when the input ends are matched and emitted last.
     """
     from ripple.plans.logins import fail_pairs
 
     work = work or new_work_dir(spark, "login_alerts")
     carried_max = CarriedMax(f"{work}/progress")
-    kept_schema = "login_id bigint, user_id string, ip string, outcome string, ts timestamp"
+    pending = Carried(f"{work}/pending", "login_id bigint, user_id string, ip string, outcome string, ts timestamp")
+    shape = "begin_id bigint, login_id bigint, user_id string, ip string, outcome string"
     delay_us = delay_s * 1_000_000
-    within_us = within_ms * 1_000
-
-    def alerts(session: SparkSession, lo_us, hi_us, before: int | None) -> DataFrame | None:
-        """Alerts whose begin time plus the bound lies in ``(lo_us, hi_us]``."""
-        kept = read_batches(session, f"{work}/kept", kept_schema, before=before)
-        if kept is None:
-            return None
-        begin_end = F.unix_micros("ts") + F.lit(within_us)
-        if lo_us is not None:
-            kept = kept.where(F.unix_micros("ts") > F.lit(lo_us - within_us))
-        pairs = fail_pairs(kept.drop("batch_id"), ["user_id"], within_ms)
-        begins = kept.select(F.col("login_id").alias("_b"), begin_end.alias("_end"))
-        closing = F.lit(True)
-        if lo_us is not None:
-            closing = closing & (F.col("_end") > F.lit(lo_us))
-        if hi_us is not None:
-            closing = closing & (F.col("_end") <= F.lit(hi_us))
-        return (pairs.join(begins, pairs["begin_id"] == begins["_b"]).where(closing)
-                .select("begin_id", "login_id", "user_id", "ip", "outcome"))
+
+    def alerts(fails: DataFrame) -> DataFrame:
+        return fail_pairs(fails, ["user_id"], within_ms).select("begin_id", "login_id", "user_id", "ip", "outcome")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = batch.select("login_id", "user_id", "ip", "outcome", "ts",
                             F.unix_micros("ts").alias("_us")).persist()
         carried = carried_max.before(session, batch_id)
+        newest = carried_max.record(session, batch_id, carried, rows.agg(F.max("_us")).first()[0])
         marked = seeded_watermark(rows, "login_id", "_us", delay_us, carried)
         late = F.col("wm").isNotNull() & (F.col("_us") <= F.col("wm"))
-        kept = marked.where(~late & (F.col("outcome") == "fail")).select(
-            "login_id", "user_id", "ip", "outcome", "ts")
-        write_batch(kept, f"{work}/kept", batch_id)
-        batch_max = rows.agg(F.max("_us")).first()[0]
-        values = [v for v in (carried, batch_max) if v is not None]
-        new_max = max(values) if values else None
-        wm_before = None if carried is None else carried - delay_us
-        wm_after = None if new_max is None else new_max - delay_us
-        if wm_after is not None:
-            final = alerts(session, wm_before, wm_after, before=batch_id + 1)
-            if final is not None:
-                write_batch(final, f"{work}/alerts", batch_id)
-        carried_max.record(session, batch_id, new_max)
+        fails = pending.before(session, batch_id).unionByName(
+            marked.where(~late & (F.col("outcome") == "fail")).select("login_id", "user_id", "ip", "outcome", "ts")).persist()
+        final = reached(F.unix_micros("ts") + F.lit(within_ms * 1_000), newest, delay_us)
+        begins = fails.where(final).select(F.col("login_id").alias("begin_id"))
+        write_batch(alerts(fails).join(begins, "begin_id", "left_semi"), f"{work}/alerts", batch_id)
+        pending.leave(fails.where(~final), batch_id)
+        fails.unpersist()
         rows.unpersist()
 
     for_each_batch(source(spark, base, "logins", folder), step, f"{work}/checkpoint")
-    progress = read_batches(spark, f"{work}/progress", "max_value bigint")
-    last_max = progress.agg(F.max("max_value")).first()[0] if progress is not None else None
-    flush = alerts(spark, None if last_max is None else last_max - delay_us, None, None)
-    emitted = read_batches(spark, f"{work}/alerts",
-                           "begin_id bigint, login_id bigint, user_id string, ip string, "
-                           "outcome string")
-    parts = [p.select("begin_id", "login_id", "user_id", "ip", "outcome")
-             for p in (emitted, flush) if p is not None]
-    if not parts:
-        return spark.createDataFrame([], "begin_id bigint, login_id bigint, user_id string, "
-                                         "ip string, outcome string")
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return emitted_and(spark, f"{work}/alerts", shape, alerts(pending.last(spark)))
 
 
 def run_over_threshold_stream(spark: SparkSession, base: str, work: str | None = None,
@@ -408,72 +357,42 @@ def run_tick_firings(spark: SparkSession, base: str, work: str | None = None,
                      folder: str | None = None) -> DataFrame:
     """Allowed-lateness firings emitted by a stream, the same whatever the batch boundaries.
 
-    Each micro-batch classifies its ticks against the carried watermark and
-    stores them. It then emits the firings it triggered: the first firing of
-    every window whose last millisecond the watermark passed during the
-    batch, and one refiring per allowed row of the batch. Only the windows it
-    touched are read back. Windows still open when the input ends fire last.
+    Each micro-batch classifies its ticks against the carried watermark. It then
+    emits the firings it triggered: the first firing of every window whose last
+    millisecond the watermark passed during the batch, and one refiring per
+    allowed row of the batch. Only the rows of windows that can still fire go on
+    to the next batch. Windows still open when the input ends fire last.
     """
-    from ripple.plans.ticks import DELAY_MS, WINDOW_MS, lateness_firings, with_class
+    from ripple.plans.ticks import DELAY_MS, LATENESS_MS, WINDOW_MS, lateness_firings, with_class
 
     work = work or new_work_dir(spark, "tick_firings")
     carried_max = CarriedMax(f"{work}/progress")
-    classed_schema = "seq long, name string, time_ms long, window_start long, class string"
-
-    def firings_of(session: SparkSession, windows: DataFrame, before: int | None) -> DataFrame:
-        rows = read_batches(session, f"{work}/classed", classed_schema, before=before)
-        rows = rows.drop("batch_id").join(windows, ["name", "window_start"], "left_semi")
-        return lateness_firings(rows)
+    live = Carried(f"{work}/live", "seq long, name string, time_ms long, window_start long, class string")
+    shape = "name string, window_start timestamp, firing int, n long, trigger_seq long, times array<long>"
+    last = F.col("window_start") + F.lit(WINDOW_MS - 1)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         ticks = parse_tick(batch).where(F.col("valid")).select("seq", "name", "time_ms").persist()
         carried = carried_max.before(session, batch_id)
-        classed = with_class(seeded_watermark(ticks, "seq", "time_ms", DELAY_MS, carried))
-        classed = classed.select("seq", "name", "time_ms", "window_start", "class").persist()
-        write_batch(classed, f"{work}/classed", batch_id)
-        batch_max = ticks.agg(F.max("time_ms")).first()[0]
-        values = [v for v in (carried, batch_max) if v is not None]
-        new_max = max(values) if values else None
-        wm_before = None if carried is None else carried - DELAY_MS
-        wm_after = None if new_max is None else new_max - DELAY_MS
-        last = F.col("window_start") + F.lit(WINDOW_MS - 1)
-        closing = F.lit(False) if wm_after is None else (last <= F.lit(wm_after))
-        if wm_before is not None:
-            closing = closing & (last > F.lit(wm_before))
-        stored = read_batches(session, f"{work}/classed", classed_schema, before=batch_id + 1)
-        closed = stored.where(closing).select("name", "window_start").distinct()
-        allowed = classed.where(F.col("class") == "allowed")
-        touched = closed.unionByName(allowed.select("name", "window_start")).distinct()
-        fired = firings_of(session, touched, batch_id + 1)
-        firsts = (fired.where(F.col("trigger_seq").isNull())
-                  .withColumn("_wsm", F.unix_millis("window_start"))
-                  .join(closed.withColumnRenamed("window_start", "_wsm"), ["name", "_wsm"],
-                        "left_semi").drop("_wsm"))
-        refires = fired.join(allowed.select(F.col("seq").alias("trigger_seq")), "trigger_seq",
-                             "left_semi").select(*firsts.columns)
+        newest = carried_max.record(session, batch_id, carried, ticks.agg(F.max("time_ms")).first()[0])
+        classed = with_class(seeded_watermark(ticks, "seq", "time_ms", DELAY_MS, carried)).where("class <> 'too_late'").select(
+            "seq", "name", "time_ms", "window_start", "class").persist()
+        rows = live.before(session, batch_id).unionByName(classed).persist()
+        closed = rows.where(reached(last, newest, DELAY_MS) & ~reached(last, carried, DELAY_MS)).select(
+            "name", F.timestamp_millis("window_start").alias("window_start")).distinct()
+        fired = lateness_firings(rows)
+        firsts = fired.where("trigger_seq is null").join(closed, ["name", "window_start"], "left_semi")
+        allowed = classed.where("class = 'allowed'").select(F.col("seq").alias("trigger_seq"))
+        refires = fired.join(allowed, "trigger_seq", "left_semi").select(*firsts.columns)
         write_batch(firsts.unionByName(refires), f"{work}/firings", batch_id)
-        carried_max.record(session, batch_id, new_max)
-        classed.unpersist()
-        ticks.unpersist()
+        live.leave(rows.where(~reached(last + F.lit(LATENESS_MS), newest, DELAY_MS)), batch_id)
+        for frame in (rows, classed, ticks):
+            frame.unpersist()
 
     for_each_batch(source(spark, base, "tick_lines", folder), step, f"{work}/checkpoint")
-    progress = read_batches(spark, f"{work}/progress", "max_value bigint")
-    last_max = progress.agg(F.max("max_value")).first()[0] if progress is not None else None
-    stored = read_batches(spark, f"{work}/classed", classed_schema)
-    out_schema = ("name string, window_start timestamp, firing int, n long, trigger_seq long, "
-                  "times array<long>")
-    if stored is None:
-        return spark.createDataFrame([], out_schema)
-    final_wm = None if last_max is None else last_max - DELAY_MS
-    still_open = F.lit(True) if final_wm is None else (
-        F.col("window_start") + F.lit(WINDOW_MS - 1) > F.lit(final_wm))
-    open_windows = stored.where(still_open).select("name", "window_start").distinct()
-    flush = firings_of(spark, open_windows, None).where(F.col("trigger_seq").isNull())
-    emitted = read_batches(spark, f"{work}/firings", out_schema)
-    parts = [p.select("name", "window_start", "firing", "n", "trigger_seq", "times")
-             for p in (emitted, flush) if p is not None]
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    still_open = live.last(spark).where(~reached(last, carried_max.last(spark), DELAY_MS))
+    return emitted_and(spark, f"{work}/firings", shape, lateness_firings(still_open).where("trigger_seq is null"))
 
 
 def run_timer_expiry_stream(spark: SparkSession, base: str, work: str | None = None,
@@ -482,73 +401,37 @@ def run_timer_expiry_stream(spark: SparkSession, base: str, work: str | None = N
 
     Arrival time (``received_at``) is the clock. A write's interval is final
     once the key's next write has arrived or the clock has passed the write
-    plus ``timeout_s``; it is emitted in the batch where that happens. Each
-    batch re-reads only writes whose timer had not yet fired (the last
-    ``timeout_s`` of arrivals). Writes still open when the input ends are
-    closed by their timers.
+    plus ``timeout_s``; it is emitted in the batch where that happens. Only
+    writes whose interval is open go on to the next batch. Those left when the
+    input ends are closed by their timers.
     """
     from ripple.plans.kv import kept_kv
 
     work = work or new_work_dir(spark, "kv_timer_expiry_stream")
     carried_max = CarriedMax(f"{work}/progress")
-    rows_schema = "seq long, id long, value int, received_at timestamp"
-    timeout_us = timeout_s * 1_000_000
-
-    def intervals(session: SparkSession, cutoff_us, before: int | None) -> DataFrame | None:
-        stored = read_batches(session, f"{work}/rows", rows_schema, before=before)
-        if stored is None:
-            return None
-        if cutoff_us is not None:
-            stored = stored.where(
-                F.unix_micros("received_at") + F.lit(timeout_us) >= F.lit(cutoff_us))
-        nxt = running(stored.withColumn("_n", F.struct("received_at", "batch_id")), ["id"],
-                      ["received_at", "seq"], [Running("_next", "last", "_n", False)],
-                      descending=True)
-        bound = F.col("received_at") + F.make_dt_interval(secs=F.lit(timeout_s))
-        expired = F.col("_next").isNull() | (bound < F.col("_next.received_at"))
-        return nxt.select("seq", "id", "value", F.col("received_at").alias("valid_from"),
-                          F.when(expired, bound).otherwise(F.col("_next.received_at"))
-                          .alias("valid_to"), expired.alias("expired"),
-                          F.col("_next.batch_id").alias("_next_batch"),
-                          (F.unix_micros("received_at") + F.lit(timeout_us)).alias("_bound_us"))
-
-    def final_by(batch_id_col, clock_us):
-        done = F.col("_next_batch").isNotNull() & (F.col("_next_batch") <= batch_id_col)
-        if clock_us is not None:
-            done = done | (F.lit(clock_us) > F.col("_bound_us"))
-        return done
+    writes = ["seq", "id", "value", "received_at"]
+    waiting = Carried(f"{work}/waiting", "seq long, id long, value int, received_at timestamp")
+    shape = "seq long, id long, value int, valid_from timestamp, valid_to timestamp, expired boolean"
+    bound = F.col("received_at") + F.make_dt_interval(secs=F.lit(timeout_s))
+
+    def intervals(rows: DataFrame) -> DataFrame:
+        expired = F.col("_next").isNull() | (bound < F.col("_next"))
+        return rows.select("seq", "id", "value", F.col("received_at").alias("valid_from"),
+                           F.when(expired, bound).otherwise(F.col("_next")).alias("valid_to"), expired.alias("expired"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = kept_kv(batch).select("seq", "id", "value", "received_at").persist()
-        write_batch(rows, f"{work}/rows", batch_id)
+        rows = kept_kv(batch).select(*writes).persist()
         carried = carried_max.before(session, batch_id)
-        batch_max = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        values = [v for v in (carried, batch_max) if v is not None]
-        clock = max(values) if values else None
-        got = intervals(session, carried, batch_id + 1)
-        if got is not None:
-            now = final_by(F.lit(batch_id), clock)
-            before = final_by(F.lit(batch_id - 1), carried)
-            write_batch(got.where(now & ~before).drop("_next_batch", "_bound_us"),
-                        f"{work}/out", batch_id)
-        carried_max.record(session, batch_id, clock)
+        clock = carried_max.record(session, batch_id, carried, rows.agg(F.max(F.unix_micros("received_at"))).first()[0])
+        known = waiting.before(session, batch_id).unionByName(rows).withColumn("_at", F.col("received_at"))
+        known = running(known, ["id"], ["received_at", "seq"], [Running("_next", "last", "_at", False)], descending=True).persist()
+        final = F.col("_next").isNotNull() | (F.unix_micros(bound) < F.lit(clock))
+        write_batch(intervals(known.where(final)), f"{work}/out", batch_id)
+        waiting.leave(known.where(~final).select(*writes), batch_id)
+        known.unpersist()
         rows.unpersist()
 
     for_each_batch(source(spark, base, "kv_lines", folder), step, f"{work}/checkpoint")
-    out_schema = ("seq long, id long, value int, valid_from timestamp, valid_to timestamp, "
-                  "expired boolean")
-    progress = read_batches(spark, f"{work}/progress", "max_value bigint")
-    clock = progress.agg(F.max("max_value")).first()[0] if progress is not None else None
-    rest = intervals(spark, clock, None)
-    emitted = read_batches(spark, f"{work}/out", out_schema)
-    parts = []
-    if emitted is not None:
-        parts.append(emitted.drop("batch_id"))
-    if rest is not None:
-        open_now = F.col("_next_batch").isNull() & ~(F.lit(clock if clock is not None else -1)
-                                                      > F.col("_bound_us"))
-        parts.append(rest.where(open_now).drop("_next_batch", "_bound_us"))
-    if not parts:
-        return spark.createDataFrame([], out_schema)
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    rest = waiting.last(spark).withColumn("_next", F.lit(None).cast("timestamp"))
+    return emitted_and(spark, f"{work}/out", shape, intervals(rest))

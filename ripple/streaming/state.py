@@ -41,24 +41,6 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None,
     return df
 
 
-class CarriedMax:
-    """The largest value of a column over all earlier batches of a stream."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def before(self, spark: SparkSession, batch_id: int):
-        """Largest value seen in batches before ``batch_id``, or None."""
-        seen = read_batches(spark, self.root, "max_value bigint", before=batch_id)
-        if seen is None:
-            return None
-        return seen.agg(F.max("max_value")).first()[0]
-
-    def record(self, spark: SparkSession, batch_id: int, value) -> None:
-        row = spark.createDataFrame([(value,)], "max_value bigint")
-        write_batch(row.coalesce(1), self.root, batch_id)
-
-
 class Carried:
     """A table that every batch takes over from the batch before and leaves for the next one.
 
@@ -86,6 +68,26 @@ class Carried:
         return self.before(spark, 0 if newest is None else newest + 1)
 
 
+class CarriedMax:
+    """The largest value of a column over all earlier batches of a stream."""
+
+    def __init__(self, root: str):
+        self.table = Carried(root, "max_value bigint")
+
+    def before(self, spark: SparkSession, batch_id: int) -> int | None:
+        """Largest value seen in batches before ``batch_id``, or None."""
+        return self.table.before(spark, batch_id).agg(F.max("max_value")).first()[0]
+
+    def record(self, spark: SparkSession, batch_id: int, *values: int | None) -> int | None:
+        """Store the largest of ``values`` for the next batch and return it."""
+        newest = max((v for v in values if v is not None), default=None)
+        self.table.leave(spark.createDataFrame([(newest,)], "max_value bigint").coalesce(1), batch_id)
+        return newest
+
+    def last(self, spark: SparkSession) -> int | None:
+        return self.table.last(spark).agg(F.max("max_value")).first()[0]
+
+
 def read_upsert_log(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """The newest row per key across all batches of an upsert log (map-side combined)."""
     log = spark.read.parquet(root)

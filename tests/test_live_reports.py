@@ -6,6 +6,7 @@ from ripple.plans import history, kafka
 from ripple.session import new_work_dir
 from ripple.sources.tables import read_table
 from ripple.streaming.classes import run_class_sizes
+from ripple.streaming.jobs import run_tick_firings
 from ripple.streaming.messages import quarantined, run_json_decode, run_vender_report
 from tests.oracle import assert_same, data_dir, duck
 from tests.test_late_files import arrive, parts
@@ -56,3 +57,10 @@ def test_each_size_is_taken_back_before_the_next(spark):
             sizes[row["class_id"]] = row["size"]
         else:
             assert sizes.pop(row["class_id"]) == row["size"]
+
+
+def test_a_batch_hands_over_only_what_can_still_change(spark):
+    folder, work = arrive(spark, parts(spark, "tick_lines", 5, "seq")[::-1], "tick_lines"), new_work_dir(spark, "firings")
+    run_tick_firings(spark, data_dir("sf0.001"), work, folder)
+    left = [spark.read.parquet(f"{work}/live/batch_id={batch}").count() for batch in range(5)]
+    assert 0 < max(left) < read_table(spark, data_dir("sf0.001"), "tick_lines").count() / 5
