@@ -45,6 +45,8 @@ PAIR = np.uint64(0x9E3779B97F4A7C15)  # an odd number that tells a pair's first
 TARGET_DOCUMENTS = 50_000
 # N-grams that a task counts at once, before they go to the shuffle.
 COUNTED_TOGETHER = 1 << 22
+# Text for each range of hashes that one task adds up; about half as many n-grams come from it.
+RANGE_BYTES = 4 << 20
 # Leading bits of a hash that tell at once that most n-grams have no ratio.
 SLOT_BITS = 22
 
@@ -96,16 +98,30 @@ class Ratios:
         return out
 
 
-def _count(good: np.ndarray):
-    """Counts of each n-gram, and of all together in rows without one."""
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers by place: first the lowest byte of all, and so on, so that the shuffle can compress equal ones."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
+
+
+def _count(good: np.ndarray, range_bits: int):
+    """Sorted n-grams with their counts, one row for each range of hashes: the ranges differ in the upper bits."""
     def counted(found: list[np.ndarray], own: list[np.ndarray]) -> pa.RecordBatch:
-        ngram, raw = np.unique(np.concatenate(found), return_counts=True)
+        ngram, raw = np.unique(np.concatenate(found).view(np.uint64), return_counts=True)
         target = np.zeros_like(raw)
-        chosen, n = np.unique(np.concatenate(own), return_counts=True)
+        chosen, n = np.unique(np.concatenate(own).view(np.uint64), return_counts=True)
         target[np.searchsorted(ngram, chosen)] = n
-        return pa.RecordBatch.from_arrays(
-            [pa.concat_arrays([pa.array(ngram), pa.nulls(1, pa.int64())]),
-             pa.array(np.append(raw, raw.sum())), pa.array(np.append(target, target.sum()))], ["ngram", "raw", "target"])
+        ranges = (ngram >> np.uint64(64 - range_bits)).astype(np.int64)
+        bounds = np.append(np.flatnonzero(np.diff(ranges, prepend=-1)), len(ngram)).tolist()
+        # Distances between neighbours are smaller numbers than the hashes.
+        rows = [(_packed(np.diff(ngram[low:high], prepend=np.uint64(0))), _packed(raw[low:high]), _packed(target[low:high]))
+                for low, high in zip(bounds, bounds[1:])]
+        columns = [pa.array([row[k] for row in rows], pa.binary()) for k in range(3)]
+        return pa.RecordBatch.from_arrays([pa.array(ranges[bounds[:-1]]), *columns], ["range", "ngram", "raw", "target"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, own, size = [], [], 0
@@ -119,21 +135,35 @@ def _count(good: np.ndarray):
                 if size >= COUNTED_TOGETHER:
                     yield counted(found, own)
                     found, own, size = [], [], 0
-        if found:
+        if size:
             yield counted(found, own)
     return run
 
 
+def _add_up(parts: pa.Table) -> pa.Table:
+    """The n-grams of one range that can have a ratio, and the counts of all its n-grams in a row without one."""
+    ngram = np.concatenate([np.cumsum(_unpacked(part, np.uint64), dtype=np.uint64) for part in parts["ngram"].to_pylist()])
+    order = np.argsort(ngram)
+    ngram = ngram[order]
+    firsts = np.flatnonzero(np.append(True, ngram[1:] != ngram[:-1]))
+    raw, target = (np.add.reduceat(np.concatenate([_unpacked(part, np.int64) for part in parts[name].to_pylist()])[order], firsts)
+                   for name in ("raw", "target"))
+    # The target is a part of the corpus, so an n-gram that fails this cannot have a ratio below -MARGIN.
+    able = raw + 1 > (target + 1) * np.exp(MARGIN)
+    return pa.table({"ngram": pa.concat_arrays([pa.array(ngram[firsts][able].view(np.int64)), pa.nulls(1, pa.int64())]),
+                     "raw": np.append(raw[able], raw.sum()), "target": np.append(target[able], target.sum())})
+
+
 def log_ratios(docs: DataFrame, good: np.ndarray, key: str = "doc_id", text: str = "text") -> Ratios:
     """The log ratios by counts over all of ``docs``; ``good`` holds the target's ids."""
-    counts = docs.select(F.col(key), F.col(text)).where(f"`{key}` is not null").mapInArrow(
-        _count(good), "ngram long, raw long, target long").groupBy("ngram").agg(
-        F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-    # The target is a part of the corpus, so an n-gram that fails this cannot have a ratio below -MARGIN.
-    able = F.col("raw") + 1 > (F.col("target") + 1) * float(np.exp(MARGIN))
-    counts = stage_table(counts.where(F.col("ngram").isNull() | able), "ngram-counts")
-    total = counts.where("ngram is null").first()
-    if total is None or not total["target"]:
+    docs = docs.select(F.col(key), F.col(text)).where(f"`{key}` is not null")
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    range_bits = max(5, (size // RANGE_BYTES).bit_length())
+    counts = stage_table(docs.mapInArrow(
+        _count(good, range_bits), "range long, ngram binary, raw binary, target binary").groupBy("range").applyInArrow(
+        _add_up, "ngram long, raw long, target long"), "ngram-counts")
+    total = counts.where("ngram is null").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).first()
+    if not total["target"]:
         return Ratios(np.empty(0, np.int64), np.empty(0, np.float32))
     share = total["target"] / total["raw"]
     ratio = F.log((F.col("target") + 1) / (F.col("raw") * F.lit(share) + 1)) + MARGIN
