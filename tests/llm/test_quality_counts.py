@@ -19,7 +19,7 @@ def test_log_ratios_equal_plain_counts(spark):
     found = quality.log_ratios(docs.repartition(3), good)
     raw, target = Counter(), Counter()
     for k, text in enumerate(texts):
-        for piece in pieces(pa.array([text])):
+        for piece in pieces(pa.array([text], pa.string())):
             own = quality.ngrams(piece)[0].tolist()
             raw.update(own)
             if k in good:
