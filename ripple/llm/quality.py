@@ -99,13 +99,13 @@ class Ratios:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Whole numbers by place: first the lowest byte of all, and so on, so that the shuffle can compress equal ones."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    """64-bit numbers by place, first the lowest byte of all, and so on, compressed: upper bytes are mostly alike."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
+def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(data, 8 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(places.reshape(8, -1).T).reshape(-1).view(kind)
 
 
 def _count(good: np.ndarray, range_bits: int):
@@ -121,7 +121,8 @@ def _count(good: np.ndarray, range_bits: int):
         rows = [(_packed(np.diff(ngram[low:high], prepend=np.uint64(0))), _packed(raw[low:high]), _packed(target[low:high]))
                 for low, high in zip(bounds, bounds[1:])]
         columns = [pa.array([row[k] for row in rows], pa.binary()) for k in range(3)]
-        return pa.RecordBatch.from_arrays([pa.array(ranges[bounds[:-1]]), *columns], ["range", "ngram", "raw", "target"])
+        return pa.RecordBatch.from_arrays([pa.array(ranges[bounds[:-1]]), pa.array(np.diff(bounds)), *columns],
+                                           ["range", "size", "ngram", "raw", "target"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, own, size = [], [], 0
@@ -142,11 +143,14 @@ def _count(good: np.ndarray, range_bits: int):
 
 def _add_up(parts: pa.Table) -> pa.Table:
     """The n-grams of one range that can have a ratio, and the counts of all its n-grams in a row without one."""
-    ngram = np.concatenate([np.cumsum(_unpacked(part, np.uint64), dtype=np.uint64) for part in parts["ngram"].to_pylist()])
+    def column(name: str, kind: type) -> list[np.ndarray]:
+        return [_unpacked(part.as_py(), size, kind) for part, size in zip(parts[name], parts["size"].to_pylist())]
+
+    ngram = np.concatenate([np.cumsum(part, dtype=np.uint64) for part in column("ngram", np.uint64)])
     order = np.argsort(ngram)
     ngram = ngram[order]
     firsts = np.flatnonzero(np.append(True, ngram[1:] != ngram[:-1]))
-    raw, target = (np.add.reduceat(np.concatenate([_unpacked(part, np.int64) for part in parts[name].to_pylist()])[order], firsts)
+    raw, target = (np.add.reduceat(np.concatenate(column(name, np.int64))[order], firsts)
                    for name in ("raw", "target"))
     # The target is a part of the corpus, so an n-gram that fails this cannot have a ratio below -MARGIN.
     able = raw + 1 > (target + 1) * np.exp(MARGIN)
@@ -160,7 +164,7 @@ def log_ratios(docs: DataFrame, good: np.ndarray, key: str = "doc_id", text: str
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     range_bits = max(5, (size // RANGE_BYTES).bit_length())
     counts = stage_table(docs.mapInArrow(
-        _count(good, range_bits), "range long, ngram binary, raw binary, target binary").groupBy("range").applyInArrow(
+        _count(good, range_bits), "range long, size long, ngram binary, raw binary, target binary").groupBy("range").applyInArrow(
         _add_up, "ngram long, raw long, target long"), "ngram-counts")
     total = counts.where("ngram is null").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).first()
     if not total["target"]:
