@@ -43,7 +43,7 @@ BEGINNING = 5
 PAIR = np.uint64(0x9E3779B97F4A7C15)  # an odd number that tells a pair's first token from its second
 #: Labelled good documents that the target model is made from, at most.
 TARGET_DOCUMENTS = 50_000
-# N-grams that a task counts at once, before they go to the shuffle.
+# N-grams that a task counts at once, and distinct ones that it keeps before they go to the shuffle.
 COUNTED_TOGETHER = 1 << 22
 # Text for each range of hashes that one task adds up; about half as many n-grams come from it.
 RANGE_BYTES = 4 << 20
@@ -108,13 +108,25 @@ def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(places.reshape(8, -1).T).reshape(-1).view(kind)
 
 
+def _merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Sorted distinct n-grams with their summed counts, from parts of (n-grams, raw, target)."""
+    ngram, raw, target = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(ngram)
+    ngram = ngram[order]
+    firsts = np.flatnonzero(np.append(True, ngram[1:] != ngram[:-1]))
+    return ngram[firsts], np.add.reduceat(raw[order], firsts), np.add.reduceat(target[order], firsts)
+
+
 def _count(good: np.ndarray, range_bits: int):
     """Sorted n-grams with their counts, one row for each range of hashes: the ranges differ in the upper bits."""
-    def counted(found: list[np.ndarray], own: list[np.ndarray]) -> pa.RecordBatch:
+    def counted(found: list[np.ndarray], own: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         ngram, raw = np.unique(np.concatenate(found).view(np.uint64), return_counts=True)
         target = np.zeros_like(raw)
         chosen, n = np.unique(np.concatenate(own).view(np.uint64), return_counts=True)
         target[np.searchsorted(ngram, chosen)] = n
+        return ngram, raw, target
+
+    def ranges_of(ngram: np.ndarray, raw: np.ndarray, target: np.ndarray) -> pa.RecordBatch:
         ranges = (ngram >> np.uint64(64 - range_bits)).astype(np.int64)
         bounds = np.append(np.flatnonzero(np.diff(ranges, prepend=-1)), len(ngram)).tolist()
         # Distances between neighbours are smaller numbers than the hashes.
@@ -125,7 +137,7 @@ def _count(good: np.ndarray, range_bits: int):
                                            ["range", "size", "ngram", "raw", "target"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, own, size = [], [], 0
+        known, found, own, size = [], [], [], 0
         for batch in batches:
             chosen = np.isin(batch.column(0).to_numpy(zero_copy_only=False), good)
             for piece in pieces(batch.column(1)):
@@ -134,10 +146,15 @@ def _count(good: np.ndarray, range_bits: int):
                 own.append(hashes[np.repeat(chosen[piece.first:piece.last], np.diff(bounds))])
                 size += len(hashes)
                 if size >= COUNTED_TOGETHER:
-                    yield counted(found, own)
+                    block = counted(found, own)
                     found, own, size = [], [], 0
+                    known = [_merged([*known, block])]
+                    if len(known[0][0]) >= COUNTED_TOGETHER:
+                        yield ranges_of(*known.pop())
         if size:
-            yield counted(found, own)
+            known.append(counted(found, own))
+        if known:
+            yield ranges_of(*_merged(known))
     return run
 
 
@@ -146,15 +163,11 @@ def _add_up(parts: pa.Table) -> pa.Table:
     def column(name: str, kind: type) -> list[np.ndarray]:
         return [_unpacked(part.as_py(), size, kind) for part, size in zip(parts[name], parts["size"].to_pylist())]
 
-    ngram = np.concatenate([np.cumsum(part, dtype=np.uint64) for part in column("ngram", np.uint64)])
-    order = np.argsort(ngram)
-    ngram = ngram[order]
-    firsts = np.flatnonzero(np.append(True, ngram[1:] != ngram[:-1]))
-    raw, target = (np.add.reduceat(np.concatenate(column(name, np.int64))[order], firsts)
-                   for name in ("raw", "target"))
+    ngrams = [np.cumsum(part, dtype=np.uint64) for part in column("ngram", np.uint64)]
+    ngram, raw, target = _merged(list(zip(ngrams, column("raw", np.int64), column("target", np.int64))))
     # The target is a part of the corpus, so an n-gram that fails this cannot have a ratio below -MARGIN.
     able = raw + 1 > (target + 1) * np.exp(MARGIN)
-    return pa.table({"ngram": pa.concat_arrays([pa.array(ngram[firsts][able].view(np.int64)), pa.nulls(1, pa.int64())]),
+    return pa.table({"ngram": pa.concat_arrays([pa.array(ngram[able].view(np.int64)), pa.nulls(1, pa.int64())]),
                      "raw": np.append(raw[able], raw.sum()), "target": np.append(target[able], target.sum())})
 
 
