@@ -12,28 +12,29 @@ make 64 banded buckets.
    shares most places in buckets, as the text does from which copies were made.
 3. The pairs are confirmed on the full sets, and the links give components.
 4. A star misses a link between two members that both differ from its centre.
-   So members that are not in their centre's component are compared with the
-   members of other components in the same bucket, first by a sketch of four
-   bits per bin that only rules out pairs far below the threshold, then on the
-   full sets. A pair that shares several buckets is compared in one of them.
+   Two sets differ from each other exactly where their differences from the
+   centre do not coincide. So a member outside its centre's component can only be
+   linked to members that share many of its differences, and their rarest
+   common one stands early enough in both lists to leave room for the others.
+   Members are joined on such differences, not on the bucket, and the pairs are
+   confirmed on the full sets.
 
 A link of the given similarity shares a bucket with a probability of 1 - 8e-6
 at 0.8, more above. Nothing is capped.
 
 A document with fewer than ``words`` words has one shingle, the whole text;
-one without words, or null, has none and is linked with nothing. Rows without
-an id stand alone. Rows that share an id count as one document. Extra columns
-are ignored.
+one without words, or null, has none and is linked with nothing. A row
+without an id belongs to the class of an equal text, if there is one. Rows that
+share an id count as one document. Extra columns are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripple.llm.batches import Piece, pieces
@@ -43,8 +44,6 @@ from ripple.llm.rolling import BYTE_VALUES, SpanHash, mix
 from ripple.session import ship_library, stage_table
 
 BINS, ROWS = 512, 8
-#: Bits kept of each bin's hash. They are stored by place: first the lowest bit of all bins, and so on.
-SKETCH_BITS = 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -90,29 +89,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def _most_differing(percent: int) -> int:
-    """Bins in which the sketches of two linked sets may differ: 4.5 deviations above what the threshold gives."""
-    share = (1 - percent / 100) * (1 - 2.0 ** -SKETCH_BITS)
-    return int(BINS * share + 4.5 * (BINS * share * (1 - share)) ** 0.5) + 1
-
-
-def _differing_bins(a: str, b: str) -> Column:
-    """The number of bins whose bits differ between two sketches."""
-    words = BINS // 64
-
-    def either(word: int) -> Column:
-        return reduce(Column.bitwiseOR, (F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(word, SKETCH_BITS * words, words)))
-    return sum(F.bit_count(either(word)) for word in range(words))
-
-
-def _mark(bucket: Column) -> Column:
-    """The upper half of a bucket's hash."""
-    return F.shiftright(bucket, 32).cast("int")
-
-
-def _sketches(words: int):
-    places = np.arange(BINS, dtype=np.uint64)
-    levels = np.arange(SKETCH_BITS, dtype=np.uint64)[:, None]
+def _buckets(words: int):
     bands = np.arange(BINS // ROWS, dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,16 +98,14 @@ def _sketches(words: int):
             for piece in pieces(batch.column(1)):
                 for shingles in shingle_sets(piece, words):
                     if not len(shingles):
-                        rows.append((0, None, None, None, None))
+                        rows.append((0, None, None, None))
                         continue
                     own = signature(shingles)
                     buckets = mix((own.reshape(-1, ROWS) * _ROW_WEIGHTS).sum(1) + bands)
-                    bits = np.packbits((mix(own + places) >> levels & np.uint64(1)).astype(np.uint8)).view(np.int64)
                     both = shingles.sum(), mix(shingles).sum()
-                    rows.append((len(shingles), *(int(x.astype(np.int64)) for x in both),
-                                 buckets.view(np.int64), bits))
-            names = ["n_shingles", "set_a", "set_b", "buckets", "sketch"]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                    rows.append((len(shingles), *(int(x.astype(np.int64)) for x in both), buckets.view(np.int64)))
+            names = ["n_shingles", "set_a", "set_b", "buckets"]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
             columns = [pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)] or [pa.array([], k) for k in kinds]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", *names])
     return run
@@ -148,20 +123,58 @@ def _full_sets(words: int, marks: np.ndarray):
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b and more) with the shingles x of a and y of b."""
+    return (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    spark = pairs.sparkSession
-    ids = pairs.select("a").union(pairs.select("b"))
-    marks = bitmap(ids)
-    sets = texts.where("id is not null").mapInArrow(
-        _full_sets(words, marks), "id long, shingles array<long>")
-    sets = stage_table(sets, "shingle-sets")
     shared = F.size(F.array_intersect("x", "y"))
     return stage_table(
-        pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-        .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-        .where(shared * (100 + percent) >= (F.size("x") + F.size("y")) * percent)
-        .select("a", "b").distinct(), "near-links")
+        _with_sets(pairs, sets).where(shared * (100 + percent) >= (F.size("x") + F.size("y")) * percent)
+        .select("a", "b"), "near-links")
+
+
+def _missed_pairs(spokes: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of one star that may be linked although their components differ.
+
+    With ``d`` differences from the centre and ``n`` shingles each, two sets
+    are linked if they share at least
+    (d_a + d_b - (n_a + n_b) * (100 - percent) / (100 + percent)) / 2 differences.
+    Differences are ordered from rare to frequent, those of one component
+    only first. ``left`` counts the ones from a place on; at the first common one,
+    enough must be left on both sides. No pair above the threshold is lost.
+    """
+    near, far = 100 + percent, 100 - percent
+    part = parts.select(F.col("node").alias("b"), F.col("component").alias("part"))
+    main = parts.select(F.col("node").alias("a"), F.col("component").alias("main"))
+    spokes = spokes.join(part, "b", "left").join(main, "a", "left").select(
+        "a", "b", F.coalesce("part", "b").alias("part"), F.coalesce("main", "a").alias("main"))
+    torn = spokes.where("part <> main").select("a").distinct()
+    differences = stage_table(_with_sets(spokes.join(torn, "a", "left_semi"), sets).select(
+        F.col("a").alias("centre"), F.col("b").alias("node"), "part", (F.col("part") != F.col("main")).alias("apart"),
+        F.size("y").cast("long").alias("n"), F.size("x").cast("long").alias("n_centre"),
+        F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("differences")), "differences")
+    each = differences.select("centre", "node", "part", "apart", "n", "n_centre", F.size("differences").cast("long").alias("d"),
+                              F.explode("differences").alias("difference"))
+    common = each.groupBy("centre", "difference").agg(
+        F.count("*").alias("members"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    order = Window.partitionBy("centre", "node").orderBy(F.desc("members"), F.desc("difference"))
+    places = stage_table(
+        each.join(common.drop("low", "high"), ["centre", "difference"]).withColumn("left", F.row_number().over(order))
+        .where(F.col("left") * percent >= F.col("d") * percent - F.col("n") * far), "difference-places")
+    # One of the two is apart from the centre, which alone makes the other share over half of its differences.
+    others = places.where(2 * near * F.col("left") > near * F.col("d") + far * (F.col("n_centre") - F.col("n"))).select(
+        "centre", "difference", F.col("node").alias("b"), F.col("part").alias("part_b"), F.col("n").alias("n_b"),
+        F.col("d").alias("d_b"), F.col("left").alias("left_b"))
+    return stage_table(
+        places.where("apart").join(others, ["centre", "difference"]).where(
+            (F.col("part") != F.col("part_b"))
+            & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)
+            & (2 * near * F.least("left", "left_b") >= near * (F.col("d") + F.col("d_b")) - far * (F.col("n") + F.col("n_b"))))
+        .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct(), "near-pairs")
 
 
 def classes(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -173,8 +186,7 @@ def classes(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_
     ship_library(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     found = stage_table(texts.mapInArrow(
-        _sketches(words), "id long, n_shingles long, set_a long, set_b long, buckets array<long>, sketch array<long>"),
-        "sketches")
+        _buckets(words), "id long, n_shingles long, set_a long, set_b long, buckets array<long>"), "set-buckets")
     same_set = found.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b", "n_shingles").agg(
         F.min("id").alias("node"))
     nodes = found.join(same_set, ["set_a", "set_b", "n_shingles"]).where("id = node")
@@ -186,37 +198,18 @@ def classes(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_
     centres = stage_table(members.join(company, "node").groupBy("bucket").agg(
         F.max(F.struct("company", (-F.col("node")).alias("minus"))).alias("top")).select(
         "bucket", (-F.col("top")["minus"]).alias("centre")), "centres")
-    pairs = stage_table(members.join(centres, "bucket").where("node <> centre").select(
-        F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct(), "near-pairs")
-    links = _confirmed(pairs, texts, words, percent)
-    parts = components(links)
-
-    placed = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mains = placed.join(centres.withColumnRenamed("centre", "node"), ["bucket", "node"]).select(
-        "bucket", F.col("component").alias("main"))
-    apart = placed.join(mains, "bucket").where("component <> main")
-    if not apart.isEmpty():
-        # Each pair is compared in one of its common buckets: the one with the smallest mark.
-        sketch = nodes.select("node", "sketch", "n_shingles", F.transform("buckets", _mark).alias("marks"))
-        open_buckets = apart.select("bucket").distinct()
-        others = placed.join(mains, "bucket").join(open_buckets, "bucket", "left_semi").join(sketch, "node").select(
-            "bucket", F.col("node").alias("b"), F.col("component").alias("part_b"), F.col("sketch").alias("sketch_b"),
-            F.col("n_shingles").alias("n_b"), F.col("marks").alias("marks_b"),
-            (F.col("component") != F.col("main")).alias("apart_b"))
-        apart = apart.join(sketch, "node").select(
-            "bucket", F.col("node").alias("a"), F.col("component").alias("part_a"), "sketch", "n_shingles", "marks")
-        more = apart.join(others, "bucket").where(
-            (F.col("part_a") != F.col("part_b")) & (~F.col("apart_b") | (F.col("a") < F.col("b")))
-            & (F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent)
-            & (_differing_bins("sketch", "sketch_b") <= _most_differing(percent))
-            & (F.array_min(F.array_intersect("marks", "marks_b")) == _mark(F.col("bucket"))))
-        more = stage_table(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                           .join(pairs, ["a", "b"], "left_anti"), "near-pairs")
-        if not more.isEmpty():
-            known = parts.select(F.col("component").alias("a"), F.col("node").alias("b"))
-            parts = components(known.union(_confirmed(more, texts, words, percent)))
-
-    return (found.drop("buckets", "sketch")
+    spokes = stage_table(members.join(centres, "bucket").where("node <> centre").select(
+        F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), "spokes")
+    marks = bitmap(spokes.select("a").union(spokes.select("b")))
+    sets = stage_table(texts.where("id is not null").mapInArrow(
+        _full_sets(words, marks), "id long, shingles array<long>"), "shingle-sets")
+    parts = components(_confirmed(spokes, sets, percent))
+    more = _missed_pairs(spokes, parts, sets, percent)
+    if not more.isEmpty():
+        known = parts.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        parts = components(known.union(_confirmed(more, sets, percent)))
+
+    return (found.drop("buckets")
             .join(same_set, ["set_a", "set_b", "n_shingles"], "left").join(parts, "node", "left")
             .select("id", "n_shingles", F.coalesce("component", "node", "id").alias("component")))
 
