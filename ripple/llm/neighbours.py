@@ -8,8 +8,9 @@ of its k-th neighbour so far; by the triangle inequality ``prune=1`` skips
 nothing that could matter and the search is exact. Smaller factors skip more.
 On unit vectors the distance falls as the cosine grows, so the order is the same.
 
-The queries travel in blocks to every shard and walk each tree together. Each
-shard returns the k best per query, and the best of these are the result.
+The queries travel in blocks to every shard and walk each tree together: first
+each to the leaf where it would lie itself, which gives a k-th neighbour to prune
+by, then through all that is within reach. Each shard returns the k best per query, and the best of these are the result.
 Copies of one vector beyond the first k + 1 by id cannot be among the results
 and are left out of the trees, so a very common vector stays cheap.
 
@@ -64,31 +65,50 @@ class VantageTree:
         best = np.full((len(queries), k), -np.inf)
         found = np.full((len(queries), k), -1, np.int64)
 
-        def visit(node, who: np.ndarray) -> None:
+        home = np.full(len(queries), -1)
+
+        def judge(leaf: tuple[int, int], who: np.ndarray) -> None:
+            rows = self.order[leaf[0]:leaf[1]]
+            close = units[who] @ self.units[rows].T
+            close[query_ids[who][:, None] == self.ids[rows]] = -np.inf
+            # Most leaves hold nothing for most queries; equal scores may still win by id.
+            better = close.max(axis=1) >= best[who, -1] - 1e-12
+            who, close = who[better], close[better]
+            scores = np.concatenate([best[who], close], axis=1)
+            places = np.concatenate([found[who], np.broadcast_to(rows, close.shape)], axis=1)
+            # Ties within rounding go to the smaller id.
+            names = np.where(places >= 0, self.ids[places], np.iinfo(np.int64).max)
+            top = np.lexsort((names, -scores.round(12)), axis=1)[:, :k]
+            best[who] = np.take_along_axis(scores, top, 1)
+            found[who] = np.take_along_axis(places, top, 1)
+
+        def settle(node, who: np.ndarray) -> None:
+            """Search only the leaf where each query would lie itself."""
             if not len(who):
                 return
             if len(node) == 2:
-                rows = self.order[node[0]:node[1]]
-                close = units[who] @ self.units[rows].T
-                close[query_ids[who][:, None] == self.ids[rows]] = -np.inf
-                scores = np.concatenate([best[who], close], axis=1)
-                places = np.concatenate([found[who], np.broadcast_to(rows, close.shape)], axis=1)
-                # Ties within rounding go to the smaller id.
-                names = np.where(places >= 0, self.ids[places], np.iinfo(np.int64).max)
-                top = np.lexsort((names, -scores.round(12)), axis=1)[:, :k]
-                best[who] = np.take_along_axis(scores, top, 1)
-                found[who] = np.take_along_axis(places, top, 1)
+                home[who] = node[0]
+                judge(node, who)
                 return
             vantage, near, far = node
+            inside = np.linalg.norm(units[who] - self.units[vantage], axis=1) <= (near[2] + far[1]) / 2
+            settle(near[0], who[inside])
+            settle(far[0], who[~inside])
+
+        def visit(node, who: np.ndarray) -> None:
+            """Search the other leaves within reach, each once for all its queries."""
+            if not len(who):
+                return
+            if len(node) == 2:
+                judge(node, who[home[who] != node[0]])
+                return
+            vantage, *halves = node
             away = np.linalg.norm(units[who] - self.units[vantage], axis=1)
-            inside = away <= (near[2] + far[1]) / 2
-            for first, second, own in ((near, far, who[inside]), (far, near, who[~inside])):
-                visit(first[0], own)
-                away_own = np.linalg.norm(units[own] - self.units[vantage], axis=1)
-                reach = np.sqrt(np.maximum(2 - 2 * best[own, -1], 0)) * prune + 1e-9
-                gap = np.maximum(second[1] - away_own, away_own - second[2])
-                visit(second[0], own[gap <= reach])
+            for half, least, most in halves:
+                reach = np.sqrt(np.maximum(2 - 2 * best[who, -1], 0)) * prune + 1e-9
+                visit(half, who[np.maximum(least - away, away - most) <= reach])
 
+        settle(self.root, np.arange(len(queries)))
         visit(self.root, np.arange(len(queries)))
         row, place = np.nonzero((found >= 0) & (best > -np.inf))
         other = found[row, place]
