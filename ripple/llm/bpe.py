@@ -219,22 +219,24 @@ def decode(encoded: DataFrame, path: str, key: str = "doc_id", ids: str = "ids")
     return own.mapInArrow(run, f"`{key}` {own.schema[key].dataType.simpleString()}, text string")
 
 
-def round_trip(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def round_trip(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
     """Encode and decode every text; return the token count and digests of both results.
 
     ``ids_sha256`` is the digest of the comma-joined ids, ``decoded_sha256``
-    that of the decoded text.
+    that of the decoded text. With ``keep_ids`` the token ids come along (``ids``).
     """
     def build(tokenizer: Tokenizer, ids: list[np.ndarray]) -> dict[str, pa.Array]:
         names = tokenizer.__dict__.setdefault("_names", {i: str(i) for i in tokenizer.pieces})
-        return {
+        kept = {"ids": pa.array(ids, pa.list_(pa.int32()))} if keep_ids else {}
+        return kept | {
             "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
             "ids_sha256": pa.array([hashlib.sha256(",".join([names[k] for k in i.tolist()]).encode()).hexdigest()
                                     for i in ids], pa.string()),
             "decoded_sha256": pa.array([hashlib.sha256(tokenizer.decode(i).encode()).hexdigest() for i in ids],
                                        pa.string())}
 
-    return _map_texts(docs, path, key, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", build)
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return _map_texts(docs, path, key, text, "ids array<int>, " + schema if keep_ids else schema, build)
 
 
 def document_tokens(spark: SparkSession, base: str) -> DataFrame:
