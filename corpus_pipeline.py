@@ -33,8 +33,8 @@ def personal_data_masking(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 
 def tokenisation(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Encode the texts; the digests prove that decoding gives them back."""
-    return bpe.round_trip(docs, bpe.tokenizer_path())
+    """The token ids to train on; the digests prove that decoding gives the texts back."""
+    return bpe.round_trip(docs, bpe.tokenizer_path(), keep_ids=True)
 
 
 STAGES = [
