@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ripple.operators.ordered import Running, running
-from ripple.session import ship_library
+from ripple.session import ship_library, stage_table
 
 
 def time_window_agg(df: DataFrame, keys: list[str], ts: str | Column, size: str,
@@ -36,42 +36,30 @@ def time_window_agg(df: DataFrame, keys: list[str], ts: str | Column, size: str,
                           F.col("_w.end").alias("window_end"), *agg_names)
 
 
-def session_ids(df: DataFrame, keys: list[str], time_ms: str, tie: str, gap_ms: int,
-                out: str = "session_no",
-                rows_per_chunk: int | None = None) -> DataFrame:
-    """Number the sessions of each key: a new one starts after a gap over ``gap_ms``.
+def session_sums(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int, sums: dict[str, Column],
+                 rows_per_chunk: int | None = None) -> DataFrame:
+    """Sums per key and event-time session: a new one starts after a gap over ``gap_ms``.
 
-    Rows exactly ``gap_ms`` apart share a session, as do equal times. Rows
-    are ordered by ``(time_ms, tie)``.
-    """
-    prev = running(df, keys, [time_ms, tie], [Running("_prev_t", "last", time_ms, False)],
-                   rows_per_chunk=rows_per_chunk)
-    flagged = prev.withColumn(
-        "_starts", F.when(F.col("_prev_t").isNull() |
-                          (F.col(time_ms) - F.col("_prev_t") > gap_ms), 1).otherwise(0))
-    numbered = running(flagged, keys, [time_ms, tie], [Running(out, "sum", "_starts")],
-                       rows_per_chunk=rows_per_chunk)
-    return numbered.drop("_prev_t", "_starts")
-
-
-def session_agg(df: DataFrame, keys: list[str], time_ms: str, tie: str, gap_ms: int,
-                aggs: list[Column],
-                rows_per_chunk: int | None = None) -> DataFrame:
-    """Aggregate per key and event-time session (gap ``gap_ms``).
+    Rows exactly ``gap_ms`` apart share a session, as do equal times. So do all
+    rows within one slot of the clock that is no longer than the gap; they are added up
+    first, and only the slots are put in order.
 
     Returns ``keys``, ``session_start`` (earliest time), ``session_end``
-    (latest time plus the gap) and ``aggs``.
+    (latest time plus the gap) and ``sums`` by name.
     """
-    numbered = session_ids(df, keys, time_ms, tie, gap_ms, "_session",
-                           rows_per_chunk=rows_per_chunk)
+    slot = F.col(time_ms) - F.pmod(F.col(time_ms), F.lit(gap_ms + 1))
+    slots = stage_table(df.groupBy(*keys, slot.alias("_slot")).agg(
+        F.min(time_ms).alias("_first"), F.max(time_ms).alias("_last"),
+        *[F.sum(value).alias(name) for name, value in sums.items()]).drop("_slot"), "session_slots")
+    prev = running(slots, keys, ["_first"], [Running("_prev", "last", "_last", False)], rows_per_chunk=rows_per_chunk)
+    starts = F.col("_prev").isNull() | (F.col("_first") - F.col("_prev") > gap_ms)
+    numbered = running(prev.withColumn("_starts", starts.cast("int")).drop("_prev"), keys, ["_first"],
+                       [Running("_session", "sum", "_starts")], rows_per_chunk=rows_per_chunk)
     grouped = numbered.groupBy(*keys, "_session").agg(
-        F.min(time_ms).alias("_start_ms"), F.max(time_ms).alias("_last_ms"), *aggs)
-    agg_names = [c for c in grouped.columns
-                 if c not in (*keys, "_session", "_start_ms", "_last_ms")]
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), *[F.sum(name).alias(name) for name in sums])
     return grouped.select(
-        *keys, F.timestamp_millis("_start_ms").alias("session_start"),
-        F.timestamp_millis(F.col("_last_ms") + F.lit(gap_ms)).alias("session_end"),
-        *agg_names)
+        *keys, F.timestamp_millis("_first").alias("session_start"),
+        F.timestamp_millis(F.col("_last") + F.lit(gap_ms)).alias("session_end"), *sums)
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[str], out: str = "rn",

@@ -16,7 +16,7 @@ from ripple.functions.parse import parse_income, with_quarantine_reason
 from ripple.functions.sums import exact_part, rest_part, whole
 from ripple.functions.time import day_key, milli_text, ms_to_ts, second_text, window_start_ms
 from ripple.operators.ordered import Running, change_log, running, shared_watermark
-from ripple.operators.windows import (count_or_timeout_panes, session_agg,
+from ripple.operators.windows import (count_or_timeout_panes, session_sums,
                                       sliding_count_window, time_window_agg,
                                       tumbling_count_window, window_apply)
 from ripple.session import new_work_dir
@@ -232,8 +232,8 @@ GROUP BY store_id, w
 
 def session_sum(spark: SparkSession, base: str, gap_ms: int = 10_000) -> DataFrame:
     """Income per store and event-time session ending after a 10 s gap."""
-    return session_agg(timed_income(spark, base), ["store_id"], "time_ms", "seq", gap_ms,
-                       [F.sum("money").alias("money"), F.count(F.lit(1)).alias("n")])
+    return session_sums(timed_income(spark, base), ["store_id"], "time_ms", gap_ms,
+                        {"money": F.col("money"), "n": F.lit(1)})
 
 
 SESSION_SUM_SQL = _with("""

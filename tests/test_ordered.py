@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ripple.operators.ordered import Running, balanced_chunks, running, shared_watermark
-from ripple.operators.windows import (count_or_timeout_panes, number_rows, sliding_count_window,
+from ripple.operators.windows import (count_or_timeout_panes, number_rows, session_sums, sliding_count_window,
                                       tumbling_count_window, window_apply)
 
 
@@ -111,3 +111,17 @@ def test_window_apply_whole_windows_form(spark):
                        whole_windows=True)
     assert sorted((r.k, r.w, r.n, r.s) for r in out.collect()) == \
         sorted((k, w, 40, 780) for k in ("a", "b") for w in range(3))
+
+
+def test_crowded_sessions_are_added_up_before_they_are_ordered(spark, monkeypatch):
+    # Made-up times of one busy key: three bursts, two of them exactly a gap apart, some before 1970.
+    times = [*range(-900, 100), *range(1099, 2099), *range(5000, 6000)]
+    rows = spark.createDataFrame([("hot", t, 1.5) for t in times], "k string, t long, v double")
+
+    def too_many(*_):
+        raise AssertionError("the key's rows were put in order one by one")
+
+    monkeypatch.setattr("ripple.operators.ordered.balanced_chunks", too_many)
+    found = session_sums(rows, ["k"], "t", 1000, {"v": F.col("v"), "n": F.lit(1)}, rows_per_chunk=50)
+    bounds = found.select(F.unix_millis("session_start"), F.unix_millis("session_end"), "v", "n")
+    assert sorted(map(tuple, bounds.collect())) == [(-900, 3098, 3000.0, 2000), (5000, 6999, 1500.0, 1000)]
