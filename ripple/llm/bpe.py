@@ -40,7 +40,7 @@ _WIDE_GAP = re.compile(r"\s \s|\s \Z")
 # Distinct stretches of text whose tokens a task remembers.
 REMEMBERED = 300_000
 # Bytes of text whose words share one pair index.
-TEXT_AT_ONCE = 8 << 20
+TEXT_AT_ONCE = 4 << 20
 # Marks between words and in place of tokens that a merge took; no pair holds them.
 GAP, TAKEN = 1 << 30, (1 << 30) + 1
 

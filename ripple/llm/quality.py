@@ -43,8 +43,10 @@ BEGINNING = 5
 PAIR = np.uint64(0x9E3779B97F4A7C15)  # an odd number that tells a pair's first token from its second
 #: Labelled good documents that the target model is made from, at most.
 TARGET_DOCUMENTS = 50_000
-# N-grams that a task counts at once, and distinct ones that it keeps before they go to the shuffle.
-COUNTED_TOGETHER = 1 << 22
+# N-grams that a task counts at once.
+COUNTED_TOGETHER = 1 << 20
+# Distinct n-grams that a task adds up before they go to the shuffle.
+KEPT_TOGETHER = 1 << 22
 # Text for each range of hashes that one task adds up; about half as many n-grams come from it.
 RANGE_BYTES = 4 << 20
 # Leading bits of a hash that tell at once that most n-grams have no ratio.
@@ -117,27 +119,41 @@ def _merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     return ngram[firsts], np.add.reduceat(raw[order], firsts), np.add.reduceat(target[order], firsts)
 
 
+def _add(known: list[np.ndarray], more: list[np.ndarray]) -> None:
+    """Add ``more`` to ``known``, both (n-grams, raw, target) with sorted distinct n-grams.
+
+    Columns grow one by one, so that no more than one is held twice.
+    """
+    place = np.searchsorted(known[0], more[0])
+    old = place < len(known[0])
+    old[old] = known[0][place[old]] == more[0][old]
+    for k in (1, 2):
+        known[k][place[old]] += more[k][old]
+    for k in range(3):
+        known[k] = np.insert(known[k], place[~old], more[k][~old])
+
+
 def _count(good: np.ndarray, range_bits: int):
     """Sorted n-grams with their counts, one row for each range of hashes: the ranges differ in the upper bits."""
-    def counted(found: list[np.ndarray], own: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    def counted(found: list[np.ndarray], own: list[np.ndarray]) -> list[np.ndarray]:
         ngram, raw = np.unique(np.concatenate(found).view(np.uint64), return_counts=True)
         target = np.zeros_like(raw)
         chosen, n = np.unique(np.concatenate(own).view(np.uint64), return_counts=True)
         target[np.searchsorted(ngram, chosen)] = n
-        return ngram, raw, target
+        return [ngram, raw, target]
 
     def ranges_of(ngram: np.ndarray, raw: np.ndarray, target: np.ndarray) -> pa.RecordBatch:
-        ranges = (ngram >> np.uint64(64 - range_bits)).astype(np.int64)
-        bounds = np.append(np.flatnonzero(np.diff(ranges, prepend=-1)), len(ngram)).tolist()
+        ranges = ngram >> np.uint64(64 - range_bits)
+        bounds = [0, *(np.flatnonzero(ranges[1:] != ranges[:-1]) + 1).tolist(), len(ngram)]
         # Distances between neighbours are smaller numbers than the hashes.
         rows = [(_packed(np.diff(ngram[low:high], prepend=np.uint64(0))), _packed(raw[low:high]), _packed(target[low:high]))
                 for low, high in zip(bounds, bounds[1:])]
         columns = [pa.array([row[k] for row in rows], pa.binary()) for k in range(3)]
-        return pa.RecordBatch.from_arrays([pa.array(ranges[bounds[:-1]]), pa.array(np.diff(bounds)), *columns],
+        return pa.RecordBatch.from_arrays([pa.array(ranges[bounds[:-1]].view(np.int64)), pa.array(np.diff(bounds)), *columns],
                                            ["range", "size", "ngram", "raw", "target"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, found, own, size = [], [], [], 0
+        known, found, own, size = counted([np.empty(0, np.int64)], [np.empty(0, np.int64)]), [], [], 0
         for batch in batches:
             chosen = np.isin(batch.column(0).to_numpy(zero_copy_only=False), good)
             for piece in pieces(batch.column(1)):
@@ -146,15 +162,15 @@ def _count(good: np.ndarray, range_bits: int):
                 own.append(hashes[np.repeat(chosen[piece.first:piece.last], np.diff(bounds))])
                 size += len(hashes)
                 if size >= COUNTED_TOGETHER:
-                    block = counted(found, own)
+                    _add(known, counted(found, own))
                     found, own, size = [], [], 0
-                    known = [_merged([*known, block])]
-                    if len(known[0][0]) >= COUNTED_TOGETHER:
-                        yield ranges_of(*known.pop())
+                    if len(known[0]) >= KEPT_TOGETHER:
+                        yield ranges_of(*known)
+                        known = [column[:0].copy() for column in known]
         if size:
-            known.append(counted(found, own))
-        if known:
-            yield ranges_of(*_merged(known))
+            _add(known, counted(found, own))
+        if len(known[0]):
+            yield ranges_of(*known)
     return run
 
 

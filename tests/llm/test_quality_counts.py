@@ -1,5 +1,6 @@
 """The counts behind the quality sample, against plain counting."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -31,6 +32,18 @@ def test_log_ratios_equal_plain_counts(spark):
     assert np.allclose(found.values, [plain[n] for n in sorted(plain)], atol=1e-5)
 
 
+def test_counts_of_a_large_task_need_little_memory():
+    # Made-up texts of 2,000,000 different words, in the one task that counts them.
+    texts = [" ".join(f"{k:x}" for k in range(at, at + 1000)) for at in range(0, 2_000_000, 1000)]
+    batches = [pa.record_batch([pa.array(range(at, at + 100)), pa.array(texts[at:at + 100])], ["doc_id", "text"])
+               for at in range(0, 2000, 100)]
+    tracemalloc.start()
+    total = sum(sum(found["size"].to_pylist()) for found in quality._count(np.arange(500), 5)(iter(batches)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total >= 4_000_000 and peak < 350e6
+
+
 def test_tables_without_text_have_no_ratios(spark):
     for rows in ([], [(1, None), (2, "")]):
         assert not len(quality.log_ratios(spark.createDataFrame(rows, "doc_id long, text string"), np.array([1])).ngrams)
