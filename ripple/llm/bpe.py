@@ -19,6 +19,7 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -41,6 +42,8 @@ _WIDE_GAP = re.compile(r"\s \s|\s \Z")
 REMEMBERED = 300_000
 # Bytes of text whose words share one pair index.
 TEXT_AT_ONCE = 4 << 20
+# Neighbouring bytes whose merges are looked up at once.
+PAIRS_AT_ONCE = 1 << 16
 # Marks between words and in place of tokens that a merge took; no pair holds them.
 GAP, TAKEN = 1 << 30, (1 << 30) + 1
 
@@ -69,7 +72,7 @@ class Tokenizer:
         letters = _byte_letters()
         vocab = spec["model"]["vocab"]
         self.pieces: dict[int, bytes] = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
-        self.of_byte = np.array([vocab[letter] for letter, _ in sorted(letters.items(), key=lambda x: x[1])])
+        self.of_byte = np.array([vocab[letter] for letter, _ in sorted(letters.items(), key=lambda x: x[1])], np.int32)
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         #: By rank: the left side, the right side and the result of each merge.
         self.left, self.right, self.merged = np.array(
@@ -81,20 +84,18 @@ class Tokenizer:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of tokens, or -1."""
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         place = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
         return np.where(self._pairs[place] == pair, self._ranks[place], -1)
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """The tokens of each word, by an index of all pairs of all words."""
-        if not words:
-            return []
-        raw = [word.encode() for word in words]
-        bounds = np.cumsum([0, *(len(word) + 1 for word in raw)])
-        # All words, with a gap before, between and behind them.
-        tokens = self.of_byte[np.frombuffer(b"\0" + b"\0".join(raw) + b"\0", np.uint8)]
-        tokens[bounds] = GAP
-        after = np.arange(1, len(tokens) + 1)
+    def _merge(self, raw: bytes, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words, by an index of all their pairs, and the place in ``raw`` where each begins.
+
+        ``gaps`` are the places in ``raw`` before, between and behind the words.
+        """
+        tokens = self.of_byte[np.frombuffer(raw, np.uint8)]
+        tokens[gaps] = GAP
+        after = np.arange(1, len(tokens) + 1, dtype=np.int32)
         before = after - 2
         places: dict[int, list[np.ndarray]] = defaultdict(list)  # of the pair with each merge rank
         active: list[int] = []
@@ -111,10 +112,12 @@ class Tokenizer:
                         heapq.heappush(active, rank)
                     places[rank].append(at[first:last])
 
-        enter(self._rank(tokens[:-1], tokens[1:]), np.arange(len(tokens) - 1))
+        for first in range(0, len(tokens) - 1, PAIRS_AT_ONCE):
+            near = tokens[first:first + PAIRS_AT_ONCE + 1]
+            enter(self._rank(near[:-1], near[1:]), np.arange(first, first + len(near) - 1, dtype=np.int32))
         while active:
             rank = heapq.heappop(active)
-            left, right, merged = self.left[rank], self.right[rank], self.merged[rank]
+            left, right, merged = int(self.left[rank]), int(self.right[rank]), int(self.merged[rank])
             at = np.concatenate(places.pop(rank))
             nxt = after[at]
             keep = (tokens[at] == left) & (tokens[nxt] == right)  # else another merge took one of the two
@@ -131,7 +134,26 @@ class Tokenizer:
             enter(self._rank(np.concatenate([tokens[prev], tokens[at]]), np.concatenate([tokens[at], tokens[end]])),
                   np.concatenate([prev, at]))
         left_over = np.flatnonzero(tokens < GAP)
-        return np.split(tokens[left_over].astype(np.int32), np.searchsorted(left_over, bounds[1:-1]))
+        return tokens[left_over], left_over
+
+    def _learn(self, stretches: set[str | tuple[str]]) -> None:
+        """Remember the tokens of new stretches; all their words are merged together."""
+        raw, gaps, ends = bytearray(b"\0"), array("i", [0]), array("i")
+        for stretch in stretches:
+            whole = stretch[0] if isinstance(stretch, tuple) else " " + stretch
+            # Plain letters are one word, with or without a space before them.
+            plain = whole.isascii() and whole[1:].isalpha() and (whole[0] == " " or whole[0].isalpha())
+            for word in [whole] if plain else [] if whole in self.added else WORDS.findall(whole):
+                raw += word.encode()
+                gaps.append(len(raw))
+                raw += b"\0"
+            ends.append(len(raw))
+        tokens, begins = self._merge(bytes(raw), np.array(gaps))
+        data, first = tokens.tobytes(), 0
+        for stretch, last in zip(stretches, (np.searchsorted(begins, np.array(ends)) * tokens.itemsize).tolist()):
+            self._known[stretch] = data[first:last]
+            first = last
+        self._known.update(((text,), np.int32(i).tobytes()) for text, i in self.added.items())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -140,16 +162,9 @@ class Tokenizer:
             known.clear()
         new: set[str | tuple[str]] = set()
         for text in texts:
-            new |= set(self._stretches(text)).difference(known)
-        words = {}
-        for stretch in new:
-            whole = stretch[0] if isinstance(stretch, tuple) else " " + stretch
-            words[stretch] = [whole] if whole in self.added else WORDS.findall(whole)
-        distinct = list({w for own in words.values() for w in own}.difference(self.added))
-        tokens = {text: np.int32(i).tobytes() for text, i in self.added.items()}
-        tokens.update((w, t.tobytes()) for w, t in zip(distinct, self.encode_words(distinct)))
-        for stretch, own in words.items():
-            known[stretch] = b"".join([tokens[w] for w in own])
+            new.update(set(self._stretches(text)).difference(known))
+        if new:
+            self._learn(new)
         return [np.frombuffer(b"".join([known[s] for s in self._stretches(text)]), np.int32) for text in texts]
 
     def _stretches(self, text: str) -> list[str | tuple[str]]:
